@@ -1,0 +1,232 @@
+"""Named jobs over a folder of stored tables.
+
+Each function takes a ``SparkSession`` and the folder holding the stored
+tables (``race_results``, ``race_programmes``, ``payouts``, ``daily_reports``,
+``race_pages``, ``venues`` as Parquet) and returns a DataFrame. Jobs that
+keep state (stores, stream checkpoints) write below ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from laneform import tables
+from laneform.operators import backtest as B
+from laneform.operators import cleaning, scoring, split, tickets
+from laneform.session import configure
+
+
+def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    configure(spark)
+    return tables.read(spark, base_dir, name)
+
+
+def _scores(spark, base_dir, keep_finish=False) -> DataFrame:
+    return scoring.holdout_scores(_t(spark, base_dir, "race_results"),
+                                  _t(spark, base_dir, "race_programmes"), keep_finish=keep_finish)
+
+
+# ---------------------------------------------------------------- cleaning
+
+def results_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One stored result row per race and lane, keeping the first load."""
+    return cleaning.results_dedup(_t(spark, base_dir, "race_results"))
+
+
+def finish_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finishers with their win and top-3 labels."""
+    return cleaning.finish_labels(_t(spark, base_dir, "race_results"))
+
+
+def entries_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stored result row with its programme row."""
+    return cleaning.entries_join(_t(spark, base_dir, "race_results"),
+                                 _t(spark, base_dir, "race_programmes"))
+
+
+def race_urls(spark: SparkSession, base_dir: str,
+              base: str = "https://races.example.test/result") -> DataFrame:
+    """Result-page address of every stored race."""
+    return cleaning.race_urls(_t(spark, base_dir, "race_results"),
+                              tables.venue_map(spark, _t(spark, base_dir, "venues")), base)
+
+
+def payouts_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payouts pivoted to one row per race."""
+    return cleaning.payouts_wide(_t(spark, base_dir, "payouts"))
+
+
+def payout_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pool-slots of a race stored more than once."""
+    return cleaning.payout_key_check(_t(spark, base_dir, "payouts"))
+
+
+# ---------------------------------------------------------------- split and scores
+
+def time_split(spark: SparkSession, base_dir: str, test_size: float = 0.3) -> DataFrame:
+    """Chronological train/holdout split of races per venue."""
+    return split.time_split(_t(spark, base_dir, "race_results"), test_size)
+
+
+def holdout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stand-in win and top-3 scores, z-scored within each holdout race."""
+    return _scores(spark, base_dir)
+
+
+def minmax_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout z-scores rescaled to 0..1 over the whole input."""
+    return scoring.minmax_scores(_scores(spark, base_dir))
+
+
+def bet_flags(spark: SparkSession, base_dir: str, target: str = "win", threshold: float = 0.5,
+              bet_only: bool = True) -> DataFrame:
+    """Holdout entrants that are bets at a threshold on the z-score."""
+    return scoring.bet_flags(_scores(spark, base_dir), target, threshold, bet_only)
+
+
+def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of holdout z-scores in fixed-width buckets."""
+    return scoring.score_histogram(_scores(spark, base_dir))
+
+
+def stand_in_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pooled holdout ROC AUC of the stand-in z-scores."""
+    return scoring.stand_in_auc(spark, _scores(spark, base_dir, keep_finish=True))
+
+
+# ---------------------------------------------------------------- tickets
+
+def exacta_tickets(spark: SparkSession, base_dir: str, t1: float = 1.91,
+                   t3: float = 0.5) -> DataFrame:
+    """Exacta tickets pairing a win pick with a different top-3 pick."""
+    return tickets.exacta_tickets(_scores(spark, base_dir), t1, t3).drop("venue")
+
+
+def trifecta_tickets(spark: SparkSession, base_dir: str, t1: float = 1.91,
+                     t3: float = 0.5) -> DataFrame:
+    """Trifecta tickets from a win pick and two ordered top-3 picks."""
+    return tickets.trifecta_tickets(_scores(spark, base_dir), t1, t3).drop("venue")
+
+
+def top2_exacta_tickets(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
+    """One exacta ticket per race from the two best win scores."""
+    return tickets.top2_exacta_tickets(_scores(spark, base_dir), threshold)
+
+
+# ---------------------------------------------------------------- backtests
+
+def _backtest(spark, base_dir, name, threshold_r1=None) -> DataFrame:
+    strategy = B.STRATEGIES[name]
+    if threshold_r1 is not None:
+        strategy = B.with_threshold_r1(strategy, threshold_r1)
+    return B.backtest(_scores(spark, base_dir), _t(spark, base_dir, "payouts"), strategy)
+
+
+def backtest_win(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flat win bets picked by the win score, swept over the win grid."""
+    return _backtest(spark, base_dir, "win")
+
+
+def backtest_win_ex1(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Win bets as backtest_win, never on lane 1."""
+    return _backtest(spark, base_dir, "win_ex1")
+
+
+def backtest_win_top3(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Win bets picked by the top-3 score, swept over the top-3 grid."""
+    return _backtest(spark, base_dir, "win_top3")
+
+
+def backtest_exacta(spark: SparkSession, base_dir: str, threshold_r1: float = 1.9) -> DataFrame:
+    """Exacta bets: fixed win-score first leg, swept top-3 second leg."""
+    return _backtest(spark, base_dir, "exacta", threshold_r1)
+
+
+def backtest_exacta_ex1(spark: SparkSession, base_dir: str, threshold_r1: float = 0.2) -> DataFrame:
+    """Exacta bets with lane 1 barred from the first leg."""
+    return _backtest(spark, base_dir, "exacta_ex1", threshold_r1)
+
+
+def backtest_trifecta(spark: SparkSession, base_dir: str, threshold_r1: float = 1.9) -> DataFrame:
+    """Trifecta bets: fixed first leg, both other legs pass the swept threshold."""
+    return _backtest(spark, base_dir, "trifecta", threshold_r1)
+
+
+def backtest_trifecta_ex1(spark: SparkSession, base_dir: str, threshold_r1: float = 0.2) -> DataFrame:
+    """Trifecta bets with lane 1 barred from the first leg."""
+    return _backtest(spark, base_dir, "trifecta_ex1", threshold_r1)
+
+
+def backtest_place(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place bets picked by the win score, swept over the win grid."""
+    return _backtest(spark, base_dir, "place")
+
+
+def backtest_exacta_top2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exacta bets on the two best win scores, swept over the win grid."""
+    return _backtest(spark, base_dir, "exacta_top2")
+
+
+def backtest_all_venues(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All seven strategies for every venue in one result."""
+    return B.backtest_all(_scores(spark, base_dir), _t(spark, base_dir, "payouts"))
+
+
+def risk_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk columns for every curve row of all strategies."""
+    return B.risk_series(backtest_all_venues(spark, base_dir))
+
+
+def screen_curve(spark: SparkSession, base_dir: str, min_hit_rate: float = 0.3,
+                 min_return_rate: float = 1.0) -> DataFrame:
+    """Curve rows above a hit-rate or return-rate floor."""
+    return B.screen_curve(backtest_all_venues(spark, base_dir), min_hit_rate, min_return_rate)
+
+
+def race_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of holdout races each curve row bets on."""
+    scores = _scores(spark, base_dir)
+    return B.race_coverage(B.backtest_all(scores, _t(spark, base_dir, "payouts")), scores)
+
+
+LEDGER_STRATEGIES = ["win", "exacta", "trifecta"]
+
+
+def ticket_ledger(spark: SparkSession, base_dir: str,
+                  base: str = "https://races.example.test/result") -> DataFrame:
+    """Every live ticket of the win, exacta and trifecta strategies with return and URL."""
+    scores = _scores(spark, base_dir)
+    payouts = _t(spark, base_dir, "payouts")
+    parts = [B.ledger(scores, payouts, B.STRATEGIES[n]).select(F.lit(n).alias("strategy"), "*")
+             for n in LEDGER_STRATEGIES]
+    led = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    urls = race_urls(spark, base_dir, base)
+    return (led.join(urls, "race_code", "left")
+            .select("strategy", "threshold_idx", "race_code", "ticket", "paid", "url"))
+
+
+def ledger_at(spark: SparkSession, base_dir: str, strategy: str = "win", venue: str | None = None,
+              target: float = 1.0, hit_only: bool = True,
+              base: str = "https://races.example.test/result") -> DataFrame:
+    """The ledger of one strategy and venue at the first curve threshold above ``target``.
+
+    Without a venue, the first venue in code order is used.
+    """
+    scores = _scores(spark, base_dir)
+    payouts = _t(spark, base_dir, "payouts")
+    strat = B.STRATEGIES[strategy]
+    if venue is None:
+        first = _t(spark, base_dir, "venues").agg(F.min("venue")).first()[0]
+        venue = first
+    cv = B.backtest(scores.where(F.col("venue") == venue), payouts, strat)
+    pick = cv.where(F.col("threshold") > target).agg(F.min("threshold_idx")).first()[0]
+    schema = "strategy string, threshold_idx int, race_code string, ticket string, paid int, url string"
+    if pick is None:
+        return spark.createDataFrame([], schema)
+    led = B.ledger(scores.where(F.col("venue") == venue), payouts, strat, int(pick))
+    if hit_only:
+        led = led.where(F.col("paid").isNotNull())
+    urls = race_urls(spark, base_dir, base)
+    return (led.join(urls, "race_code", "left")
+            .select(F.lit(strategy).alias("strategy"), "threshold_idx", "race_code", "ticket", "paid", "url"))

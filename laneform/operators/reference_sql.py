@@ -1,0 +1,320 @@
+"""Reference SQL (DuckDB dialect) stating what the cleaning, scoring and
+backtest jobs return.
+
+The statements are written the plain way: a backtest joins every ticket to
+every grid threshold and groups, where the Spark jobs use one ``imax`` per
+ticket. Tests run them over the same tables, registered as views under their
+stored names, and compare results with the jobs.
+"""
+
+from __future__ import annotations
+
+RESULTS_DEDUP_SQL = """
+SELECT race_code, venue, race_date, round, race_ts, lane, finish_pos, finish_status, racer_id,
+       racer_name, motor_no, boat_no, exhibition_time, entry_course, start_timing, race_seconds,
+       distance_m, weather, wind_dir, wind_mps, wave_cm, technique, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY race_code, lane ORDER BY loaded_at) AS rn
+      FROM race_results) WHERE rn = 1
+"""
+
+FINISH_LABELS_SQL = f"""
+SELECT race_code, lane, venue, race_ts, CAST(finish_pos = 1 AS INT) AS rank1,
+       CAST(finish_pos <= 3 AS INT) AS rank3
+FROM ({RESULTS_DEDUP_SQL}) WHERE finish_pos IS NOT NULL
+"""
+
+ENTRIES_JOIN_SQL = f"""
+SELECT r.race_code, r.lane, r.venue, r.race_ts, r.racer_id, r.racer_name, r.motor_no, r.boat_no,
+       r.finish_pos, r.finish_status, r.exhibition_time, r.entry_course, r.start_timing,
+       r.race_seconds, r.distance_m, r.weather, r.wind_dir, r.wind_mps, r.wave_cm, r.technique,
+       p.age, p.branch, p.weight, p.grade, p.national_rating, p.national_top2, p.local_rating,
+       p.local_top2, p.motor_top2, p.boat_top2, p.meet_results
+FROM ({RESULTS_DEDUP_SQL}) r JOIN (SELECT DISTINCT * FROM race_programmes) p USING (race_code, lane)
+"""
+
+TIME_SPLIT_SQL = """
+WITH races AS (SELECT DISTINCT race_code, venue, race_ts FROM race_results),
+o AS (SELECT *, row_number() OVER (PARTITION BY venue ORDER BY race_ts, race_code) AS seq,
+             count(*) OVER (PARTITION BY venue) AS n FROM races)
+SELECT venue, race_code, race_ts, CAST(seq AS INT) AS seq,
+       CASE WHEN seq <= round_even(n * CAST(0.7 AS DOUBLE), 0) THEN 'train' ELSE 'holdout' END AS split
+FROM o
+"""
+
+HOLDOUT_SCORES_SQL = f"""
+WITH res AS ({RESULTS_DEDUP_SQL}),
+split AS ({TIME_SPLIT_SQL}),
+e AS (
+  SELECT r.race_code, r.lane, r.venue, r.race_ts, r.finish_pos,
+         p.national_rating / 10.0 AS p_win, p.national_top2 / 100.0 AS p_top3
+  FROM res r JOIN (SELECT DISTINCT * FROM race_programmes) p USING (race_code, lane)
+  WHERE r.finish_pos IS NOT NULL
+    AND r.race_code IN (SELECT race_code FROM split WHERE split = 'holdout'))
+SELECT race_code, lane, venue, race_ts, p_win, p_top3,
+  CASE WHEN stddev_samp(p_win) OVER w >= 1e-12
+       THEN (p_win - avg(p_win) OVER w) / stddev_samp(p_win) OVER w END AS z_win,
+  CASE WHEN stddev_samp(p_top3) OVER w >= 1e-12
+       THEN (p_top3 - avg(p_top3) OVER w) / stddev_samp(p_top3) OVER w END AS z_top3,
+  finish_pos
+FROM e WINDOW w AS (PARTITION BY race_code)
+"""
+
+
+def _scores_cte() -> str:
+    return f"WITH s AS ({HOLDOUT_SCORES_SQL})"
+
+
+def _grid(lo: float, hi: float) -> str:
+    return (f"SELECT CAST(i AS INT) AS threshold_idx, "
+            f"CAST({hi} AS DOUBLE) * i / 100.0 + CAST({lo} AS DOUBLE) * (1 - i / 100.0) AS threshold "
+            f"FROM range(100) t(i)")
+
+
+def _passes(z: str, t: str) -> str:
+    return f"round({z}, 9) >= round({t}, 9)"
+
+
+def _curve(tickets_at: str) -> str:
+    """Curve from a relation (venue, threshold_idx, threshold, race_code, ticket, hits, paid)."""
+    return f"""
+, bets AS ({tickets_at}),
+per_race AS (SELECT venue, threshold_idx, race_code, sum(hits) AS rh, sum(paid) AS rp
+             FROM bets GROUP BY ALL)
+SELECT b.venue, b.threshold_idx, any_value(b.threshold) AS threshold,
+       count(*) AS n_bets, count(DISTINCT b.race_code) AS n_races, sum(b.hits) AS n_hits,
+       sum(b.paid) / (100.0 * count(*)) AS return_rate,
+       sum(b.hits) / count(DISTINCT b.race_code) AS hit_rate,
+       CASE WHEN any_value(sd.sd) < 1e-12 THEN 0.0 ELSE any_value(sd.sd) END
+         * sqrt(count(DISTINCT b.race_code)) / (100.0 * count(*)) AS std
+FROM bets b LEFT JOIN (SELECT venue, threshold_idx, stddev_samp(rp) AS sd FROM per_race
+                       WHERE rh > 0 GROUP BY ALL) sd USING (venue, threshold_idx)
+GROUP BY b.venue, b.threshold_idx
+"""
+
+
+def _first_grid_value_above(x: float) -> float | None:
+    for i in range(100):
+        t = 3.5 * i / 100 + 0.5 * (1 - i / 100)
+        if t > x:
+            return t
+    return None
+
+
+def _hit(pool: str, ticket: str) -> str:
+    if pool == "win":
+        return f"((w.status = 'normal' AND w.selection = {ticket}) OR w.status = 'special')"
+    return f"(w.selection = {ticket} OR w.status IN ('special', 'void'))"
+
+
+def backtest_sql(strategy: str) -> str:
+    """Reference SQL of one strategy's curve."""
+    win_grid, top3_grid = _grid(0.5, 3.5), _grid(0.0, 2.0)
+    pays = "(SELECT DISTINCT * FROM payouts)"
+    if strategy in ("win", "win_ex1", "win_top3", "place"):
+        z = "z_top3" if strategy == "win_top3" else "z_win"
+        grid = top3_grid if strategy == "win_top3" else win_grid
+        excl = "AND s.lane <> 1" if strategy == "win_ex1" else ""
+        if strategy == "place":
+            settle = f"""
+  SELECT s.venue, g.threshold_idx, g.threshold, s.race_code, CAST(s.lane AS VARCHAR) AS ticket,
+    coalesce((SELECT count(*) FROM {pays} p WHERE p.race_code = s.race_code AND p.pool = 'place'
+              AND (p.selection = CAST(s.lane AS VARCHAR) OR (p.slot = 1 AND p.status = 'special'))), 0) AS hits,
+    coalesce((SELECT sum(amount) FROM {pays} p WHERE p.race_code = s.race_code AND p.pool = 'place'
+              AND (p.selection = CAST(s.lane AS VARCHAR) OR (p.slot = 1 AND p.status = 'special'))), 0) AS paid
+  FROM s JOIN ({grid}) g ON {_passes('s.' + z, 'g.threshold')}"""
+        else:
+            hit = _hit("win", "CAST(s.lane AS VARCHAR)")
+            settle = f"""
+  SELECT s.venue, g.threshold_idx, g.threshold, s.race_code, CAST(s.lane AS VARCHAR) AS ticket,
+         CAST(coalesce({hit}, false) AS INT) AS hits,
+         CASE WHEN coalesce({hit}, false) THEN w.amount ELSE 0 END AS paid
+  FROM s JOIN ({grid}) g ON {_passes('s.' + z, 'g.threshold')} {excl}
+  LEFT JOIN (SELECT * FROM {pays} WHERE pool = 'win') w ON w.race_code = s.race_code"""
+        return _scores_cte() + _curve(settle)
+    if strategy == "exacta_top2":
+        hit = _hit("exacta", "t.ticket")
+        settle = f"""
+  SELECT t.venue, g.threshold_idx, g.threshold, t.race_code, t.ticket,
+         CAST(coalesce({hit}, false) AS INT) AS hits,
+         CASE WHEN coalesce({hit}, false) THEN w.amount ELSE 0 END AS paid
+  FROM (SELECT venue, race_code,
+               CAST(list(lane ORDER BY z_win DESC, lane)[1] AS VARCHAR) || '-' ||
+               CAST(list(lane ORDER BY z_win DESC, lane)[2] AS VARCHAR) AS ticket,
+               list(z_win ORDER BY z_win DESC, lane)[2] AS entry
+        FROM s WHERE z_win IS NOT NULL GROUP BY venue, race_code HAVING count(*) >= 2) t
+  JOIN ({win_grid}) g ON {_passes('t.entry', 'g.threshold')}
+  LEFT JOIN (SELECT * FROM {pays} WHERE pool = 'exacta') w ON w.race_code = t.race_code"""
+        return _scores_cte() + _curve(settle)
+    r1 = 1.9 if strategy in ("exacta", "trifecta") else 0.2
+    t1 = _first_grid_value_above(r1)
+    excl = "AND a.lane <> 1" if strategy.endswith("_ex1") else ""
+    pool = "exacta" if strategy.startswith("exacta") else "trifecta"
+    if pool == "exacta":
+        legs = "CAST(a.lane AS VARCHAR) || '-' || CAST(b.lane AS VARCHAR)"
+        join_c = ""
+        entry = "b.z_top3"
+    else:
+        legs = "CAST(a.lane AS VARCHAR) || '-' || CAST(b.lane AS VARCHAR) || '-' || CAST(c.lane AS VARCHAR)"
+        join_c = "JOIN s c ON c.race_code = a.race_code AND c.lane <> a.lane AND c.lane <> b.lane"
+        entry = "least(b.z_top3, c.z_top3)"
+    hit = _hit(pool, "t.ticket")
+    settle = f"""
+  SELECT t.venue, g.threshold_idx, g.threshold, t.race_code, t.ticket,
+         CAST(coalesce({hit}, false) AS INT) AS hits,
+         CASE WHEN coalesce({hit}, false) THEN w.amount ELSE 0 END AS paid
+  FROM (SELECT a.venue, a.race_code, {legs} AS ticket, {entry} AS entry
+        FROM s a JOIN s b ON b.race_code = a.race_code AND b.lane <> a.lane {join_c}
+        WHERE {_passes('a.z_win', str(t1))} {excl}) t
+  JOIN ({top3_grid}) g ON {_passes('t.entry', 'g.threshold')}
+  LEFT JOIN (SELECT * FROM {pays} WHERE pool = '{pool}') w ON w.race_code = t.race_code"""
+    return _scores_cte() + _curve(settle)
+
+
+ALL_VENUE_STRATEGIES = ["win", "win_ex1", "win_top3", "exacta", "exacta_ex1", "trifecta",
+                        "trifecta_ex1"]
+
+BACKTEST_ALL_VENUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS strategy, * FROM ({backtest_sql(n)})" for n in ALL_VENUE_STRATEGIES)
+
+RISK_SERIES_SQL = f"""
+SELECT strategy, venue, threshold_idx, return_rate - std AS band_lo, return_rate + std AS band_hi,
+       CASE WHEN std <> 0 THEN (return_rate - 1) / std END AS sharpe, hit_rate, n_races, n_bets
+FROM ({BACKTEST_ALL_VENUES_SQL})
+"""
+
+SCREEN_CURVE_SQL = f"""
+SELECT * FROM ({BACKTEST_ALL_VENUES_SQL}) WHERE hit_rate > 0.3 OR return_rate > 1.0
+"""
+
+RACE_COVERAGE_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL}),
+a AS (SELECT venue, count(DISTINCT race_code) AS n_all_races FROM s WHERE z_win >= 0 GROUP BY venue)
+SELECT c.strategy, c.venue, c.threshold_idx, coalesce(a.n_all_races, 0) AS n_all_races,
+       CASE WHEN a.n_all_races > 0 THEN c.n_races / a.n_all_races END AS coverage
+FROM ({BACKTEST_ALL_VENUES_SQL}) c LEFT JOIN a USING (venue)
+"""
+
+HOLDOUT_SCORES_OUT_SQL = f"""
+SELECT race_code, lane, venue, race_ts, p_win, p_top3, z_win, z_top3 FROM ({HOLDOUT_SCORES_SQL})
+"""
+
+MINMAX_SCORES_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL})
+SELECT race_code, lane,
+  CASE WHEN max(z_win) OVER () > min(z_win) OVER ()
+       THEN (z_win - min(z_win) OVER ()) / (max(z_win) OVER () - min(z_win) OVER ()) END AS m_win,
+  CASE WHEN max(z_top3) OVER () > min(z_top3) OVER ()
+       THEN (z_top3 - min(z_top3) OVER ()) / (max(z_top3) OVER () - min(z_top3) OVER ()) END AS m_top3
+FROM s
+"""
+
+BET_FLAGS_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL})
+SELECT race_code, lane, z_win AS z, coalesce({_passes('z_win', '0.5')}, false) AS bet
+FROM s WHERE coalesce({_passes('z_win', '0.5')}, false)
+"""
+
+SCORE_HISTOGRAM_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL}),
+l AS (SELECT 'win' AS target, round(z_win, 9) AS z FROM s UNION ALL SELECT 'top3', round(z_top3, 9) FROM s)
+SELECT target,
+  CAST(CASE WHEN z IS NULL THEN NULL WHEN z < -2.5 THEN -1 WHEN z >= 2.5 THEN 20
+       ELSE least(greatest(floor((z + 2.5) / 0.25), 0), 19) END AS INT) AS bucket,
+  count(*) AS n
+FROM l GROUP BY ALL
+"""
+
+EXACTA_TICKETS_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL})
+SELECT a.race_code, CAST(a.lane AS VARCHAR) || '-' || CAST(b.lane AS VARCHAR) AS ticket,
+       [a.lane, b.lane] AS legs, b.z_top3 AS entry_score
+FROM s a JOIN s b ON a.race_code = b.race_code AND a.lane <> b.lane
+WHERE {_passes('a.z_win', '1.91')} AND {_passes('b.z_top3', '0.5')}
+"""
+
+TRIFECTA_TICKETS_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL})
+SELECT a.race_code,
+       CAST(a.lane AS VARCHAR) || '-' || CAST(b.lane AS VARCHAR) || '-' || CAST(c.lane AS VARCHAR) AS ticket,
+       [a.lane, b.lane, c.lane] AS legs, least(b.z_top3, c.z_top3) AS entry_score
+FROM s a JOIN s b ON a.race_code = b.race_code AND a.lane <> b.lane
+         JOIN s c ON a.race_code = c.race_code AND c.lane <> a.lane AND c.lane <> b.lane
+WHERE {_passes('a.z_win', '1.91')} AND {_passes('b.z_top3', '0.5')} AND {_passes('c.z_top3', '0.5')}
+"""
+
+TOP2_EXACTA_TICKETS_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL}),
+p AS (SELECT race_code, lane, row_number() OVER (PARTITION BY race_code ORDER BY z_win DESC, lane) AS rn
+      FROM s WHERE {_passes('z_win', '0.5')})
+SELECT race_code, CAST(max(lane) FILTER (rn = 1) AS VARCHAR) || '-' || CAST(max(lane) FILTER (rn = 2) AS VARCHAR) AS ticket,
+       max(lane) FILTER (rn = 1) AS first_lane, max(lane) FILTER (rn = 2) AS second_lane
+FROM p GROUP BY race_code HAVING count(*) >= 2
+"""
+
+STAND_IN_AUC_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL}),
+l AS (SELECT 'win' AS target, z_win AS z, CAST(finish_pos = 1 AS INT) AS y FROM s WHERE z_win IS NOT NULL
+      UNION ALL
+      SELECT 'top3', z_top3, CAST(finish_pos <= 3 AS INT) FROM s WHERE z_top3 IS NOT NULL),
+r AS (SELECT *, rank() OVER (PARTITION BY target ORDER BY z) AS lo_rank,
+             count(*) OVER (PARTITION BY target, z) AS ties FROM l)
+SELECT target, sum(y) AS n_pos, sum(1 - y) AS n_neg,
+  CASE WHEN sum(y) > 0 AND sum(1 - y) > 0 THEN
+    (sum(CASE WHEN y = 1 THEN lo_rank + (ties - 1) / 2.0 END) - sum(y) * (sum(y) + 1) / 2.0)
+    / (sum(y) * sum(1 - y)) END AS auc
+FROM r GROUP BY target
+"""
+
+RACE_URLS_SQL = """
+SELECT r.race_code, 'https://races.example.test/result?rno=' || lpad(CAST(r.round AS VARCHAR), 2, '0')
+       || '&jcd=' || lpad(CAST(v.venue_no AS VARCHAR), 2, '0') || '&hd=' || strftime(r.race_date, '%Y%m%d') AS url
+FROM (SELECT DISTINCT race_code, venue, race_date, round FROM race_results) r
+LEFT JOIN venues v USING (venue)
+"""
+
+PAYOUTS_WIDE_SQL = "SELECT race_code, " + ", ".join(
+    f"max(coalesce(selection, status)) FILTER (pool = '{p}' AND slot = {s}) AS {p}_{s}_sel, "
+    f"max(amount) FILTER (pool = '{p}' AND slot = {s}) AS {p}_{s}_amount"
+    for p, s in [("win", 1), ("place", 1), ("place", 2), ("exacta", 1), ("quinella", 1),
+                 ("wide", 1), ("wide", 2), ("wide", 3), ("trifecta", 1), ("trio", 1)]
+) + " FROM (SELECT DISTINCT * FROM payouts) GROUP BY race_code"
+
+PAYOUT_KEY_CHECK_SQL = """
+SELECT race_code, pool, slot, count(*) AS n_rows,
+       count(DISTINCT (selection, status, amount)) AS n_distinct
+FROM payouts GROUP BY ALL HAVING count(*) > 1
+"""
+
+TICKET_LEDGER_SQL_TEMPLATE = """
+WITH s AS ({scores}), u AS ({urls}),
+g1 AS ({win_grid}), g3 AS ({top3_grid}), pays AS (SELECT DISTINCT * FROM payouts)
+SELECT 'win' AS strategy, g1.threshold_idx, s.race_code, CAST(s.lane AS VARCHAR) AS ticket,
+       CASE WHEN (w.status = 'normal' AND w.selection = CAST(s.lane AS VARCHAR)) OR w.status = 'special'
+            THEN w.amount END AS paid, u.url
+FROM s JOIN g1 ON round(s.z_win, 9) >= round(g1.threshold, 9)
+LEFT JOIN (SELECT * FROM pays WHERE pool = 'win') w USING (race_code) LEFT JOIN u USING (race_code)
+UNION ALL
+SELECT 'exacta', g3.threshold_idx, a.race_code, CAST(a.lane AS VARCHAR) || '-' || CAST(b.lane AS VARCHAR),
+       CASE WHEN w.selection = CAST(a.lane AS VARCHAR) || '-' || CAST(b.lane AS VARCHAR)
+                 OR w.status IN ('special', 'void') THEN w.amount END, u.url
+FROM s a JOIN s b ON a.race_code = b.race_code AND a.lane <> b.lane
+JOIN g3 ON round(b.z_top3, 9) >= round(g3.threshold, 9)
+LEFT JOIN (SELECT * FROM pays WHERE pool = 'exacta') w ON w.race_code = a.race_code
+LEFT JOIN u ON u.race_code = a.race_code
+WHERE round(a.z_win, 9) >= round({t1}, 9)
+UNION ALL
+SELECT 'trifecta', g3.threshold_idx, a.race_code,
+       CAST(a.lane AS VARCHAR) || '-' || CAST(b.lane AS VARCHAR) || '-' || CAST(c.lane AS VARCHAR),
+       CASE WHEN w.selection = CAST(a.lane AS VARCHAR) || '-' || CAST(b.lane AS VARCHAR) || '-' || CAST(c.lane AS VARCHAR)
+                 OR w.status IN ('special', 'void') THEN w.amount END, u.url
+FROM s a JOIN s b ON a.race_code = b.race_code AND a.lane <> b.lane
+JOIN s c ON a.race_code = c.race_code AND c.lane <> a.lane AND c.lane <> b.lane
+JOIN g3 ON round(least(b.z_top3, c.z_top3), 9) >= round(g3.threshold, 9)
+LEFT JOIN (SELECT * FROM pays WHERE pool = 'trifecta') w ON w.race_code = a.race_code
+LEFT JOIN u ON u.race_code = a.race_code
+WHERE round(a.z_win, 9) >= round({t1}, 9)
+"""
+
+TICKET_LEDGER_SQL = TICKET_LEDGER_SQL_TEMPLATE.format(
+    scores=HOLDOUT_SCORES_SQL, urls=RACE_URLS_SQL, win_grid=_grid(0.5, 3.5),
+    top3_grid=_grid(0.0, 2.0), t1=_first_grid_value_above(1.9))
