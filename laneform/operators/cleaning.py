@@ -113,3 +113,51 @@ def payout_key_check(payouts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_distinct(F.to_json(F.struct(combo.alias("c")))).alias("n_distinct"))
             .where(F.col("n_rows") > 1))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs of this module return.
+# Tests run it over the same tables, registered as views under their stored
+# names, and compare the results with the Spark jobs.
+
+RESULTS_DEDUP_SQL = """
+SELECT race_code, venue, race_date, round, race_ts, lane, finish_pos, finish_status, racer_id,
+       racer_name, motor_no, boat_no, exhibition_time, entry_course, start_timing, race_seconds,
+       distance_m, weather, wind_dir, wind_mps, wave_cm, technique, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY race_code, lane ORDER BY loaded_at) AS rn
+      FROM race_results) WHERE rn = 1
+"""
+
+FINISH_LABELS_SQL = f"""
+SELECT race_code, lane, venue, race_ts, CAST(finish_pos = 1 AS INT) AS rank1,
+       CAST(finish_pos <= 3 AS INT) AS rank3
+FROM ({RESULTS_DEDUP_SQL}) WHERE finish_pos IS NOT NULL
+"""
+
+ENTRIES_JOIN_SQL = f"""
+SELECT r.race_code, r.lane, r.venue, r.race_ts, r.racer_id, r.racer_name, r.motor_no, r.boat_no,
+       r.finish_pos, r.finish_status, r.exhibition_time, r.entry_course, r.start_timing,
+       r.race_seconds, r.distance_m, r.weather, r.wind_dir, r.wind_mps, r.wave_cm, r.technique,
+       p.age, p.branch, p.weight, p.grade, p.national_rating, p.national_top2, p.local_rating,
+       p.local_top2, p.motor_top2, p.boat_top2, p.meet_results
+FROM ({RESULTS_DEDUP_SQL}) r JOIN (SELECT DISTINCT * FROM race_programmes) p USING (race_code, lane)
+"""
+
+RACE_URLS_SQL = """
+SELECT r.race_code, 'https://races.example.test/result?rno=' || lpad(CAST(r.round AS VARCHAR), 2, '0')
+       || '&jcd=' || lpad(CAST(v.venue_no AS VARCHAR), 2, '0') || '&hd=' || strftime(r.race_date, '%Y%m%d') AS url
+FROM (SELECT DISTINCT race_code, venue, race_date, round FROM race_results) r
+LEFT JOIN venues v USING (venue)
+"""
+
+PAYOUTS_WIDE_SQL = "SELECT race_code, " + ", ".join(
+    f"max(coalesce(selection, status)) FILTER (pool = '{p}' AND slot = {s}) AS {p}_{s}_sel, "
+    f"max(amount) FILTER (pool = '{p}' AND slot = {s}) AS {p}_{s}_amount"
+    for p, s in [("win", 1), ("place", 1), ("place", 2), ("exacta", 1), ("quinella", 1),
+                 ("wide", 1), ("wide", 2), ("wide", 3), ("trifecta", 1), ("trio", 1)]
+) + " FROM (SELECT DISTINCT * FROM payouts) GROUP BY race_code"
+
+PAYOUT_KEY_CHECK_SQL = """
+SELECT race_code, pool, slot, count(*) AS n_rows,
+       count(DISTINCT (selection, status, amount)) AS n_distinct
+FROM payouts GROUP BY ALL HAVING count(*) > 1
+"""

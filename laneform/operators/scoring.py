@@ -130,3 +130,76 @@ def stand_in_auc(spark: SparkSession, scores: DataFrame) -> DataFrame:
         n_pos, n_neg, auc = pooled_auc(spark, scores.withColumn("_y", cond.cast("int")), z, "_y")
         out.append((target, n_pos, n_neg, auc))
     return spark.createDataFrame(out, "target string, n_pos bigint, n_neg bigint, auc double")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs of this module return.
+# Tests run it over the same tables, registered as views under their stored
+# names, and compare the results with the Spark jobs.
+
+from laneform.operators.cleaning import RESULTS_DEDUP_SQL
+from laneform.operators.split import TIME_SPLIT_SQL
+
+def _passes(z: str, t: str) -> str:
+    return f"round({z}, 9) >= round({t}, 9)"
+
+HOLDOUT_SCORES_SQL = f"""
+WITH res AS ({RESULTS_DEDUP_SQL}),
+split AS ({TIME_SPLIT_SQL}),
+e AS (
+  SELECT r.race_code, r.lane, r.venue, r.race_ts, r.finish_pos,
+         p.national_rating / 10.0 AS p_win, p.national_top2 / 100.0 AS p_top3
+  FROM res r JOIN (SELECT DISTINCT * FROM race_programmes) p USING (race_code, lane)
+  WHERE r.finish_pos IS NOT NULL
+    AND r.race_code IN (SELECT race_code FROM split WHERE split = 'holdout'))
+SELECT race_code, lane, venue, race_ts, p_win, p_top3,
+  CASE WHEN stddev_samp(p_win) OVER w >= 1e-12
+       THEN (p_win - avg(p_win) OVER w) / stddev_samp(p_win) OVER w END AS z_win,
+  CASE WHEN stddev_samp(p_top3) OVER w >= 1e-12
+       THEN (p_top3 - avg(p_top3) OVER w) / stddev_samp(p_top3) OVER w END AS z_top3,
+  finish_pos
+FROM e WINDOW w AS (PARTITION BY race_code)
+"""
+
+HOLDOUT_SCORES_OUT_SQL = f"""
+SELECT race_code, lane, venue, race_ts, p_win, p_top3, z_win, z_top3 FROM ({HOLDOUT_SCORES_SQL})
+"""
+
+MINMAX_SCORES_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL})
+SELECT race_code, lane,
+  CASE WHEN max(z_win) OVER () > min(z_win) OVER ()
+       THEN (z_win - min(z_win) OVER ()) / (max(z_win) OVER () - min(z_win) OVER ()) END AS m_win,
+  CASE WHEN max(z_top3) OVER () > min(z_top3) OVER ()
+       THEN (z_top3 - min(z_top3) OVER ()) / (max(z_top3) OVER () - min(z_top3) OVER ()) END AS m_top3
+FROM s
+"""
+
+BET_FLAGS_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL})
+SELECT race_code, lane, z_win AS z, coalesce({_passes('z_win', '0.5')}, false) AS bet
+FROM s WHERE coalesce({_passes('z_win', '0.5')}, false)
+"""
+
+SCORE_HISTOGRAM_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL}),
+l AS (SELECT 'win' AS target, round(z_win, 9) AS z FROM s UNION ALL SELECT 'top3', round(z_top3, 9) FROM s)
+SELECT target,
+  CAST(CASE WHEN z IS NULL THEN NULL WHEN z < -2.5 THEN -1 WHEN z >= 2.5 THEN 20
+       ELSE least(greatest(floor((z + 2.5) / 0.25), 0), 19) END AS INT) AS bucket,
+  count(*) AS n
+FROM l GROUP BY ALL
+"""
+
+STAND_IN_AUC_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL}),
+l AS (SELECT 'win' AS target, z_win AS z, CAST(finish_pos = 1 AS INT) AS y FROM s WHERE z_win IS NOT NULL
+      UNION ALL
+      SELECT 'top3', z_top3, CAST(finish_pos <= 3 AS INT) FROM s WHERE z_top3 IS NOT NULL),
+r AS (SELECT *, rank() OVER (PARTITION BY target ORDER BY z) AS lo_rank,
+             count(*) OVER (PARTITION BY target, z) AS ties FROM l)
+SELECT target, sum(y) AS n_pos, sum(1 - y) AS n_neg,
+  CASE WHEN sum(y) > 0 AND sum(1 - y) > 0 THEN
+    (sum(CASE WHEN y = 1 THEN lo_rank + (ties - 1) / 2.0 END) - sum(y) * (sum(y) + 1) / 2.0)
+    / (sum(y) * sum(1 - y)) END AS auc
+FROM r GROUP BY target
+"""

@@ -42,3 +42,17 @@ def time_split(results: DataFrame, test_size: float = 0.3) -> DataFrame:
     k = F.bround(F.col("n").cast("double") * F.lit(1.0 - test_size), 0)
     return pos.select("venue", "race_code", "race_ts", "seq",
                       F.when(F.col("seq") <= k, "train").otherwise("holdout").alias("split"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs of this module return.
+# Tests run it over the same tables, registered as views under their stored
+# names, and compare the results with the Spark jobs.
+
+TIME_SPLIT_SQL = """
+WITH races AS (SELECT DISTINCT race_code, venue, race_ts FROM race_results),
+o AS (SELECT *, row_number() OVER (PARTITION BY venue ORDER BY race_ts, race_code) AS seq,
+             count(*) OVER (PARTITION BY venue) AS n FROM races)
+SELECT venue, race_code, race_ts, CAST(seq AS INT) AS seq,
+       CASE WHEN seq <= round_even(n * CAST(0.7 AS DOUBLE), 0) THEN 'train' ELSE 'holdout' END AS split
+FROM o
+"""

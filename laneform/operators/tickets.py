@@ -97,3 +97,38 @@ def top2_tickets_for_sweep(scores: DataFrame) -> DataFrame:
     return p.select("venue", "race_code",
                     ticket_string(F.col("first_lane"), F.col("second_lane")).alias("ticket"),
                     F.array("first_lane", "second_lane").alias("legs"), "entry_score")
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs of this module return.
+# Tests run it over the same tables, registered as views under their stored
+# names, and compare the results with the Spark jobs.
+
+from laneform.operators.scoring import HOLDOUT_SCORES_SQL, _passes
+
+
+EXACTA_TICKETS_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL})
+SELECT a.race_code, CAST(a.lane AS VARCHAR) || '-' || CAST(b.lane AS VARCHAR) AS ticket,
+       [a.lane, b.lane] AS legs, b.z_top3 AS entry_score
+FROM s a JOIN s b ON a.race_code = b.race_code AND a.lane <> b.lane
+WHERE {_passes('a.z_win', '1.91')} AND {_passes('b.z_top3', '0.5')}
+"""
+
+TRIFECTA_TICKETS_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL})
+SELECT a.race_code,
+       CAST(a.lane AS VARCHAR) || '-' || CAST(b.lane AS VARCHAR) || '-' || CAST(c.lane AS VARCHAR) AS ticket,
+       [a.lane, b.lane, c.lane] AS legs, least(b.z_top3, c.z_top3) AS entry_score
+FROM s a JOIN s b ON a.race_code = b.race_code AND a.lane <> b.lane
+         JOIN s c ON a.race_code = c.race_code AND c.lane <> a.lane AND c.lane <> b.lane
+WHERE {_passes('a.z_win', '1.91')} AND {_passes('b.z_top3', '0.5')} AND {_passes('c.z_top3', '0.5')}
+"""
+
+TOP2_EXACTA_TICKETS_SQL = f"""
+WITH s AS ({HOLDOUT_SCORES_SQL}),
+p AS (SELECT race_code, lane, row_number() OVER (PARTITION BY race_code ORDER BY z_win DESC, lane) AS rn
+      FROM s WHERE {_passes('z_win', '0.5')})
+SELECT race_code, CAST(max(lane) FILTER (rn = 1) AS VARCHAR) || '-' || CAST(max(lane) FILTER (rn = 2) AS VARCHAR) AS ticket,
+       max(lane) FILTER (rn = 1) AS first_lane, max(lane) FILTER (rn = 2) AS second_lane
+FROM p GROUP BY race_code HAVING count(*) >= 2
+"""
