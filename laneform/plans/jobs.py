@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from laneform import tables
 from laneform.operators import backtest as B
-from laneform.operators import cleaning, scoring, split, tickets
-from laneform.session import configure
+from laneform.operators import cleaning, form, scoring, split, tickets
+from laneform.session import configure, run_dir
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -230,3 +230,61 @@ def ledger_at(spark: SparkSession, base_dir: str, strategy: str = "win", venue:
     urls = race_urls(spark, base_dir, base)
     return (led.join(urls, "race_code", "left")
             .select(F.lit(strategy).alias("strategy"), "threshold_idx", "race_code", "ticket", "paid", "url"))
+
+
+# ---------------------------------------------------------------- form features
+
+FORM_SCHEMA = ("race_code string, lane int, "
+               + ", ".join(f"{c} double" for c in form.feature_names())
+               + ", batch_id string, race_month string")
+
+
+def form_features(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Form of every stored entrant, written as a form table partitioned by race month.
+
+    The table is overwritten at ``store`` (a fresh folder below the shared
+    checkpoint folder by default) and the result is read back from it, which
+    also cuts the lineage of the feature plan.
+    """
+    results = _t(spark, base_dir, "race_results")
+    path = store or run_dir(spark, "form")
+    batch = path.rsplit("/", 1)[-1]
+    (form.stored_form(results)
+     .withColumn("batch_id", F.lit(batch)).withColumn("race_month", tables.race_month())
+     .write.mode("overwrite").partitionBy("race_month").parquet(path))
+    return spark.read.schema(FORM_SCHEMA).parquet(path).select("race_code", "lane", *form.feature_names())
+
+
+def form_incremental(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Append form rows for races not yet in the form table at ``store``; return the appended rows.
+
+    Targets are stored entrants whose race_code is absent from the table;
+    their features use the full stored history. Stored rows are never
+    revised, so a rerun appends nothing. Without ``store`` a fresh, empty
+    table is used and the result equals ``form_features``.
+    """
+    import uuid
+
+    results = _t(spark, base_dir, "race_results")
+    path = store or run_dir(spark, "form")
+    stored = tables.read_or_empty(spark, path, FORM_SCHEMA)
+    hist = form.history_rows(results)
+    targets = hist.join(stored.select("race_code").distinct(), "race_code", "left_anti")
+    batch = uuid.uuid4().hex
+    (form.form_features(hist, targets.select(*form.TARGET_COLUMNS))
+     .withColumn("batch_id", F.lit(batch)).withColumn("race_month", tables.race_month())
+     .write.mode("append").partitionBy("race_month").parquet(path))
+    return (spark.read.schema(FORM_SCHEMA).parquet(path).where(F.col("batch_id") == batch)
+            .select("race_code", "lane", *form.feature_names()))
+
+
+def form_for_card(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Form of upcoming entrants (programme races without results) from stored results only."""
+    results = _t(spark, base_dir, "race_results")
+    targets = form.card_targets(_t(spark, base_dir, "race_programmes"), results)
+    return form.form_features(form.history_rows(results), targets)
+
+
+def racer_form_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each racer's stored rows in time order with prior row and win counts."""
+    return form.racer_form_history(_t(spark, base_dir, "race_results"))

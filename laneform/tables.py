@@ -7,6 +7,7 @@ pruning: each job selects only the columns it needs.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +34,16 @@ def venue_map(spark: SparkSession, venues: DataFrame, max_rows: int = 10_000) ->
     """The venues dimension (code, number, names, heading), broadcast when small."""
     return broadcast_if_small(
         venues.select("venue", "venue_no", "name", "alt_name", "heading"), max_rows)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a stored Parquet table, or an empty frame of ``schema`` if none is stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def race_month(race_code: str = "race_code") -> F.Column:
+    """The ``yyyyMM`` partition value of a race, taken from its key."""
+    return F.substring(F.col(race_code), 1, 6)
