@@ -47,9 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
     Stores written by the jobs and lineage cuts live below it, so that a lost
     executor never takes job state with it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return path.rstrip("/")

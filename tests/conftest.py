@@ -22,10 +22,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {"spark.driver.memory": "8g"}
+    extra = {"spark.driver.memory": "8g", "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-ckpt-")}
     session = build_session("local[4]", "laneform-tests", 4, extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="laneform-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
