@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from laneform import tables
 from laneform.operators import backtest as B
-from laneform.operators import cleaning, form, scoring, split, tickets
+from laneform.operators import cleaning, encoding, form, scoring, split, tickets
 from laneform.session import configure, run_dir
 
 
@@ -288,3 +288,42 @@ def form_for_card(spark: SparkSession, base_dir: str) -> DataFrame:
 def racer_form_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each racer's stored rows in time order with prior row and win counts."""
     return form.racer_form_history(_t(spark, base_dir, "race_results"))
+
+
+# ---------------------------------------------------------------- encoding and checks
+
+def category_vocabularies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct values of each categorical model input with level index and row count."""
+    return encoding.category_vocabularies(_t(spark, base_dir, "race_results"),
+                                          _t(spark, base_dir, "race_programmes"))
+
+
+def one_hot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicator rows per stored entrant and vocabulary level (long form)."""
+    results = _t(spark, base_dir, "race_results")
+    programmes = _t(spark, base_dir, "race_programmes")
+    vocab = encoding.category_vocabularies(results, programmes)
+    return encoding.one_hot_long(encoding.entrant_categories(results, programmes), vocab)
+
+
+def one_hot_card(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card-ready entrants encoded with the vocabulary of the stored tables."""
+    from laneform.sources import pages as P
+
+    pages = _t(spark, base_dir, "race_pages")
+    ready = P.card_ready(P.parse_cards(pages), P.parse_prerace(pages))
+    vocab = encoding.category_vocabularies(_t(spark, base_dir, "race_results"),
+                                           _t(spark, base_dir, "race_programmes"))
+    return encoding.one_hot_long(ready, vocab)
+
+
+def encode_racer_ids(spark: SparkSession, base_dir: str, existing: DataFrame | None = None) -> DataFrame:
+    """Racer ids to dense codes from 0 in numeric order (extending ``existing`` if given)."""
+    return encoding.encode_ids(_t(spark, base_dir, "race_results"), existing)
+
+
+def base_table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Races whose results, programmes, payouts and form disagree in size."""
+    return encoding.base_table_row_counts(_t(spark, base_dir, "race_results"),
+                                          _t(spark, base_dir, "race_programmes"),
+                                          _t(spark, base_dir, "payouts"))
