@@ -94,9 +94,8 @@ def encode_ids(results: DataFrame, existing: DataFrame | None = None) -> DataFra
         return dense_codes(ids)
     known = existing.select("racer_id", "code")
     unseen = ids.join(known.select("racer_id"), "racer_id", "left_anti")
-    top = known.agg(F.coalesce(F.max("code") + 1, F.lit(0)).alias("_start"))
-    fresh = dense_codes(unseen).crossJoin(F.broadcast(top)).select(
-        "racer_id", (F.col("code") + F.col("_start")).cast("int").alias("code"))
+    start = known.agg(F.coalesce(F.max("code") + 1, F.lit(0))).first()[0]
+    fresh = dense_codes(unseen).select("racer_id", (F.col("code") + F.lit(start)).cast("int").alias("code"))
     return known.unionByName(fresh)
 
 

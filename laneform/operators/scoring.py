@@ -57,18 +57,19 @@ def holdout_scores(results: DataFrame, programmes: DataFrame, test_size: float =
 def minmax_scores(scores: DataFrame) -> DataFrame:
     """Rescale z to 0..1 over the whole input, per target; NULL stays NULL.
 
-    The minimum and maximum are one global aggregate (a single small row)
-    joined back, so no window spans the whole input.
+    The minimum and maximum are one global aggregate whose four numbers are
+    applied as literals, so no window or join spans the whole input.
     """
-    bounds = scores.agg(F.min("z_win").alias("lo_w"), F.max("z_win").alias("hi_w"),
-                        F.min("z_top3").alias("lo_t"), F.max("z_top3").alias("hi_t"))
+    b = scores.agg(F.min("z_win").alias("lo_w"), F.max("z_win").alias("hi_w"),
+                   F.min("z_top3").alias("lo_t"), F.max("z_top3").alias("hi_t")).first()
 
     def scale(z, lo, hi):
-        return F.when(F.col(hi) > F.col(lo), (F.col(z) - F.col(lo)) / (F.col(hi) - F.col(lo)))
+        if lo is None or hi is None or not hi > lo:
+            return F.lit(None).cast("double")
+        return (F.col(z) - F.lit(lo)) / F.lit(hi - lo)
 
-    return (scores.crossJoin(F.broadcast(bounds))
-            .select("race_code", "lane", scale("z_win", "lo_w", "hi_w").alias("m_win"),
-                    scale("z_top3", "lo_t", "hi_t").alias("m_top3")))
+    return scores.select("race_code", "lane", scale("z_win", b["lo_w"], b["hi_w"]).alias("m_win"),
+                         scale("z_top3", b["lo_t"], b["hi_t"]).alias("m_top3"))
 
 
 def bet_flags(scores: DataFrame, target: str = "win", threshold: float = 0.5,

@@ -200,9 +200,13 @@ def model_settings_store(spark: SparkSession, base_dir: str, store: str | None =
 
 # ---------------------------------------------------------------- serving
 
-def serving_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Card-ready entrants with form features, racer codes and model input columns."""
-    pages = _t(spark, base_dir, "race_pages")
+def serving_rows(spark: SparkSession, base_dir: str, pages: DataFrame | None = None) -> DataFrame:
+    """Card-ready entrants with form features, racer codes and model input columns.
+
+    ``pages`` defaults to the stored race pages; a stream passes the pages of
+    the races it is scoring.
+    """
+    pages = pages if pages is not None else _t(spark, base_dir, "race_pages")
     results = _t(spark, base_dir, "race_results")
     ready = P.card_ready(P.parse_cards(pages), P.parse_prerace(pages))
     codes = encoding.encode_ids(results).withColumnRenamed("code", "racer_code")
@@ -214,10 +218,10 @@ def serving_rows(spark: SparkSession, base_dir: str) -> DataFrame:
                        *[F.col(c).cast("string").alias(c) for c in encoding.CATEGORIES])
 
 
-def score_upcoming_card(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_upcoming_card(spark: SparkSession, base_dir: str, pages: DataFrame | None = None) -> DataFrame:
     """Win and top-3 scores for card entrants with pre-race data; bet when z >= 0."""
     bank = trained(spark, base_dir)["bank"]
-    sc = models.score(bank, serving_rows(spark, base_dir))
+    sc = models.score(bank, serving_rows(spark, base_dir, pages))
     return sc.select("race_code", "lane", "target", "probability", "z",
                      F.coalesce(F.col("z") >= 0, F.lit(False)).alias("bet"))
 

@@ -1 +1 @@
-"""Structured Streaming forms of the refresh and card-scoring jobs."""
+"""Structured Streaming forms of the refresh and of card scoring."""

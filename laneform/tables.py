@@ -36,8 +36,11 @@ def venue_map(spark: SparkSession, venues: DataFrame, max_rows: int = 10_000) ->
         venues.select("venue", "venue_no", "name", "alt_name", "heading"), max_rows)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a stored Parquet table, or an empty frame of ``schema`` if none is stored yet."""
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a stored Parquet table, or an empty frame of ``schema`` if none is stored yet.
+
+    ``schema`` is a DDL string or a ``StructType``.
+    """
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
