@@ -1,4 +1,4 @@
-"""Shared fixtures: one Spark session, the stored tables and DuckDB views."""
+"""Shared fixtures: one Spark session, the test-data folder, DuckDB views and row comparison."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -16,7 +17,9 @@ from laneform.session import build_session
 TABLE_NAMES = ["race_results", "race_programmes", "payouts", "daily_reports", "race_pages", "venues"]
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
+    """Folder holding sf0.001, sf0.01, sf0.1 and the copy with odd rows."""
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -28,17 +31,8 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def sf_dir():
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(data_root(), "sf0.001")
-
-
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the stored tables of ``base_dir`` as views."""
     con = duckdb.connect()
     for name in TABLE_NAMES:
         path = os.path.join(base_dir, f"{name}.parquet")
@@ -48,49 +42,44 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, (int, float)) or type(v).__module__ == "numpy" and hasattr(v, "item"):
+        v = float(v)
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
+        return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
-        v = datetime.datetime(v.year, v.month, v.day)
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
-def to_rows(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    pdf = pdf[cols].astype(object).where(pdf[cols].notna(), None)
-    rows = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _rows(pdf: pd.DataFrame) -> list[tuple]:
+    pdf = pdf.astype(object).where(pdf.notna(), None)
+    rows = [tuple(_norm(x) for x in r) for r in pdf.itertuples(index=False, name=None)]
+    return sorted(rows, key=lambda r: tuple((x is None, str(round(x, 6) if isinstance(x, float) else x))
+                                             for x in r))
 
 
-def close(a, b, tol=1e-9) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        try:
-            return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
-        except (TypeError, ValueError):
-            return False
+def _same(a, b, tol=1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(close(x, y, tol) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_same(x, y, tol) for x, y in zip(a, b))
     return a == b
 
 
-def assert_same(spark_df, expected: pd.DataFrame, key: list[str], tol=1e-9):
-    """Compare a Spark result with expected rows, keyed and with float tolerance."""
-    got = spark_df.toPandas()
-    cols = list(expected.columns)
-    assert sorted(got.columns) == sorted(cols), (list(got.columns), cols)
-    g = {tuple(_norm(v) for v in r[:len(key)]): r for r in to_rows(got, key + [c for c in cols if c not in key])}
-    e = {tuple(_norm(v) for v in r[:len(key)]): r for r in to_rows(expected, key + [c for c in cols if c not in key])}
-    assert len(g) == len(got), "duplicate keys in result"
-    missing = set(e) - set(g)
-    extra = set(g) - set(e)
-    assert not missing and not extra, (f"missing {len(missing)} e.g. {sorted(missing, key=str)[:3]}; "
-                                       f"extra {len(extra)} e.g. {sorted(extra, key=str)[:3]}")
-    bad = [(k, g[k], e[k]) for k in e if not close(g[k], e[k], tol)]
+def assert_rows_equal(got: pd.DataFrame, expected: pd.DataFrame, tol: float = 1e-9) -> None:
+    """Same columns and the same multiset of rows, floats within ``tol``."""
+    assert sorted(got.columns) == sorted(expected.columns), (list(got.columns), list(expected.columns))
+    expected = expected[list(got.columns)]
+    g, e = _rows(got), _rows(expected)
+    assert len(g) == len(e), (len(g), len(e))
+    bad = [(a, b) for a, b in zip(g, e) if not _same(a, b, tol)]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:2]}"
