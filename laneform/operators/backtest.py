@@ -11,6 +11,7 @@ grid. The spread of per-race returns uses exact decimal sums of squares.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -84,6 +85,9 @@ class Strategy:
     score: str = "z_win"           # score swept by the grid for single tickets
     threshold_r1: float | None = None
     exclude: tuple = field(default=())
+    # A custom ticket builder (scores -> venue, race_code, ticket, legs,
+    # entry_score) replaces the built-in kinds when given.
+    builder: Callable[[DataFrame], DataFrame] | None = None
 
     def first_leg_threshold(self) -> float | None:
         return WIN_GRID.snap(self.threshold_r1) if self.threshold_r1 is not None else None
@@ -116,7 +120,9 @@ def with_threshold_r1(strategy: Strategy, threshold_r1: float | None) -> Strateg
 def build_tickets(scores: DataFrame, strategy: Strategy) -> DataFrame | None:
     """Tickets of a strategy with their ``imax`` on its grid; None if it bets nothing."""
     lo = strategy.grid.lo
-    if strategy.kind == "single":
+    if strategy.builder is not None:
+        t = scores.transform(strategy.builder).select(*T.TICKET_COLUMNS)
+    elif strategy.kind == "single":
         t = T.single_tickets(scores, strategy.score, strategy.exclude)
     elif strategy.kind == "top2":
         t = T.top2_tickets_for_sweep(scores)

@@ -57,6 +57,22 @@ def payouts_dedup(payouts: DataFrame) -> DataFrame:
     return payouts.dropDuplicates(["race_code", "pool", "slot"])
 
 
+def filter_venues(df: DataFrame, venues: list[str] | None = None, pattern: str | None = None,
+                  race_code: str = "race_code") -> DataFrame:
+    """Rows of some venues: by a list of 3-letter codes, or by a regex on the race code.
+
+    The venue is read from the race key (characters 9-11), so the filter works
+    on any table keyed by race and is pushed to the Parquet scan as a
+    predicate on ``race_code``'s substring.
+    """
+    venue = F.substring(F.col(race_code), 9, 3)
+    if venues is not None:
+        df = df.where(venue.isin(list(venues)))
+    if pattern is not None:
+        df = df.where(F.col(race_code).rlike(pattern))
+    return df
+
+
 def finish_labels(results: DataFrame) -> DataFrame:
     """Finishers with ``rank1`` (won) and ``rank3`` (finished top 3) labels."""
     rows = results_dedup(results, ["race_code", "lane", "venue", "race_ts", "finish_pos"])
