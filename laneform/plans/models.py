@@ -218,10 +218,22 @@ def serving_rows(spark: SparkSession, base_dir: str, pages: DataFrame | None = N
                        *[F.col(c).cast("string").alias(c) for c in encoding.CATEGORIES])
 
 
+def stored_serving_rows(spark: SparkSession, base_dir: str, pages: DataFrame | None = None) -> DataFrame:
+    """Serving rows written once to the shared folder, partitioned by venue, and read back.
+
+    Scoring runs one model per (venue, target); reading a stored table lets
+    each model read only its venue's files instead of recomputing the page
+    parsing and form features once per model.
+    """
+    path = run_dir(spark, "serving")
+    serving_rows(spark, base_dir, pages).write.mode("overwrite").partitionBy("venue").parquet(path)
+    return spark.read.parquet(path)
+
+
 def score_upcoming_card(spark: SparkSession, base_dir: str, pages: DataFrame | None = None) -> DataFrame:
     """Win and top-3 scores for card entrants with pre-race data; bet when z >= 0."""
     bank = trained(spark, base_dir)["bank"]
-    sc = models.score(bank, serving_rows(spark, base_dir, pages))
+    sc = models.score(bank, stored_serving_rows(spark, base_dir, pages))
     return sc.select("race_code", "lane", "target", "probability", "z",
                      F.coalesce(F.col("z") >= 0, F.lit(False)).alias("bet"))
 
