@@ -22,9 +22,21 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return tables.read(spark, base_dir, name)
 
 
-def _scores(spark, base_dir, keep_finish=False) -> DataFrame:
-    return scoring.holdout_scores(_t(spark, base_dir, "race_results"),
-                                  _t(spark, base_dir, "race_programmes"), keep_finish=keep_finish)
+def _scores(spark, base_dir, keep_finish=False, stored=False) -> DataFrame:
+    """Holdout stand-in scores; with ``stored`` written once and read back.
+
+    Backtests read the scores several times (each strategy, each ticket
+    leg), so they use the stored form and never recompute the split, the
+    deduplication and the race windows.
+    """
+    scores = scoring.holdout_scores(_t(spark, base_dir, "race_results"),
+                                    _t(spark, base_dir, "race_programmes"), keep_finish=keep_finish)
+    return tables.stage(scores, run_dir(spark, "scores")) if stored else scores
+
+
+def _history(spark, results: DataFrame) -> DataFrame:
+    """Deduplicated form history, written once: every scope and horizon reads it."""
+    return tables.stage(form.history_rows(results), run_dir(spark, "history"))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -100,13 +112,13 @@ def stand_in_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 def exacta_tickets(spark: SparkSession, base_dir: str, t1: float = 1.91,
                    t3: float = 0.5) -> DataFrame:
     """Exacta tickets pairing a win pick with a different top-3 pick."""
-    return tickets.exacta_tickets(_scores(spark, base_dir), t1, t3).drop("venue")
+    return tickets.exacta_tickets(_scores(spark, base_dir, stored=True), t1, t3).drop("venue")
 
 
 def trifecta_tickets(spark: SparkSession, base_dir: str, t1: float = 1.91,
                      t3: float = 0.5) -> DataFrame:
     """Trifecta tickets from a win pick and two ordered top-3 picks."""
-    return tickets.trifecta_tickets(_scores(spark, base_dir), t1, t3).drop("venue")
+    return tickets.trifecta_tickets(_scores(spark, base_dir, stored=True), t1, t3).drop("venue")
 
 
 def top2_exacta_tickets(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -120,7 +132,7 @@ def _backtest(spark, base_dir, name, threshold_r1=None) -> DataFrame:
     strategy = B.STRATEGIES[name]
     if threshold_r1 is not None:
         strategy = B.with_threshold_r1(strategy, threshold_r1)
-    return B.backtest(_scores(spark, base_dir), _t(spark, base_dir, "payouts"), strategy)
+    return B.backtest(_scores(spark, base_dir, stored=True), _t(spark, base_dir, "payouts"), strategy)
 
 
 def backtest_win(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,7 +182,7 @@ def backtest_exacta_top2(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def backtest_all_venues(spark: SparkSession, base_dir: str) -> DataFrame:
     """All seven strategies for every venue in one result."""
-    return B.backtest_all(_scores(spark, base_dir), _t(spark, base_dir, "payouts"))
+    return B.backtest_all(_scores(spark, base_dir, stored=True), _t(spark, base_dir, "payouts"))
 
 
 def risk_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,7 +198,7 @@ def screen_curve(spark: SparkSession, base_dir: str, min_hit_rate: float = 0.3,
 
 def race_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of holdout races each curve row bets on."""
-    scores = _scores(spark, base_dir)
+    scores = _scores(spark, base_dir, stored=True)
     return B.race_coverage(B.backtest_all(scores, _t(spark, base_dir, "payouts")), scores)
 
 
@@ -196,7 +208,7 @@ LEDGER_STRATEGIES = ["win", "exacta", "trifecta"]
 def ticket_ledger(spark: SparkSession, base_dir: str,
                   base: str = "https://races.example.test/result") -> DataFrame:
     """Every live ticket of the win, exacta and trifecta strategies with return and URL."""
-    scores = _scores(spark, base_dir)
+    scores = _scores(spark, base_dir, stored=True)
     payouts = _t(spark, base_dir, "payouts")
     parts = [B.ledger(scores, payouts, B.STRATEGIES[n]).select(F.lit(n).alias("strategy"), "*")
              for n in LEDGER_STRATEGIES]
@@ -213,7 +225,7 @@ def ledger_at(spark: SparkSession, base_dir: str, strategy: str = "win", venue:
 
     Without a venue, the first venue in code order is used.
     """
-    scores = _scores(spark, base_dir)
+    scores = _scores(spark, base_dir, stored=True)
     payouts = _t(spark, base_dir, "payouts")
     strat = B.STRATEGIES[strategy]
     if venue is None:
@@ -249,7 +261,8 @@ def form_features(spark: SparkSession, base_dir: str, store: str | None = None)
     results = _t(spark, base_dir, "race_results")
     path = store or run_dir(spark, "form")
     batch = path.rsplit("/", 1)[-1]
-    (form.stored_form(results)
+    hist = _history(spark, results)
+    (form.form_features(hist, hist.select(*form.TARGET_COLUMNS))
      .withColumn("batch_id", F.lit(batch)).withColumn("race_month", tables.race_month())
      .write.mode("overwrite").partitionBy("race_month").parquet(path))
     return spark.read.schema(FORM_SCHEMA).parquet(path).select("race_code", "lane", *form.feature_names())
@@ -268,7 +281,7 @@ def form_incremental(spark: SparkSession, base_dir: str, store: str | None = Non
     results = _t(spark, base_dir, "race_results")
     path = store or run_dir(spark, "form")
     stored = tables.read_or_empty(spark, path, FORM_SCHEMA)
-    hist = form.history_rows(results)
+    hist = _history(spark, results)
     targets = hist.join(stored.select("race_code").distinct(), "race_code", "left_anti")
     batch = uuid.uuid4().hex
     (form.form_features(hist, targets.select(*form.TARGET_COLUMNS))
@@ -282,7 +295,7 @@ def form_for_card(spark: SparkSession, base_dir: str) -> DataFrame:
     """Form of upcoming entrants (programme races without results) from stored results only."""
     results = _t(spark, base_dir, "race_results")
     targets = form.card_targets(_t(spark, base_dir, "race_programmes"), results)
-    return form.form_features(form.history_rows(results), targets)
+    return form.form_features(_history(spark, results), targets)
 
 
 def racer_form_history(spark: SparkSession, base_dir: str) -> DataFrame:

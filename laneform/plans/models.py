@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from laneform import tables
 from laneform.operators import backtest as B
-from laneform.operators import encoding, models
+from laneform.operators import encoding, form, models
 from laneform.operators.scoring import holdout_scores
 from laneform.plans.pages import card_features
 from laneform.session import configure, run_dir
@@ -35,7 +35,10 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def _training(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training rows of the stored tables, written once per run and read back by venue."""
     path = run_dir(spark, "training")
-    rows = models.training_rows(_t(spark, base_dir, "race_results"), _t(spark, base_dir, "race_programmes"))
+    results = _t(spark, base_dir, "race_results")
+    hist = tables.stage(form.history_rows(results), run_dir(spark, "history"))
+    feats = form.form_features(hist, hist.select(*form.TARGET_COLUMNS))
+    rows = models.training_rows(results, _t(spark, base_dir, "race_programmes"), feats)
     rows.write.mode("overwrite").partitionBy("venue").parquet(path)
     return spark.read.parquet(path)
 

@@ -50,3 +50,17 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 def race_month(race_code: str = "race_code") -> F.Column:
     """The ``yyyyMM`` partition value of a race, taken from its key."""
     return F.substring(F.col(race_code), 1, 6)
+
+
+def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` once to ``path`` (shared storage) and return it read back.
+
+    Used where a plan feeds several consumers: they read the written table
+    instead of recomputing its shuffles, and the lineage is cut, so a lost
+    executor never forces the upstream stages to rerun.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
