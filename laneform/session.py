@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,11 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
     Stores written by the jobs and lineage cuts live below it, so that a lost
     executor never takes job state with it.
     """
-    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        # A single-machine session has no cluster storage to name; give it a
+        # scratch folder of its own, as tests do.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-ckpt-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -100,7 +100,8 @@ def ingest_batch(spark: SparkSession, base_dir: str, store: str, reports: DataFr
     cs = RP.java_charset(charset)
     h0 = RP.high_water_mark(spark, base_dir, store)
     races = R.result_races(reports, venues, cs)
-    files = F.broadcast(_kept_files(reports, races, h0))
+    # One row per landed file of the batch; broadcast only below the checked bound.
+    files = tables.broadcast_if_small(_kept_files(reports, races, h0))
     prog_races = R.programme_races(reports, venues, cs)
 
     res_races = races.join(_first_file(races, files), ["path", "race_code"], "left_semi")
