@@ -82,18 +82,25 @@ def finish_labels(results: DataFrame) -> DataFrame:
                     (F.col("finish_pos") <= 3).cast("int").alias("rank3")))
 
 
+# Output columns of an entry: result fields, then the programme's additions.
+ENTRY_RESULT_COLUMNS = ["race_code", "lane", "venue", "race_ts", "racer_id", "racer_name", "motor_no",
+                        "boat_no", "finish_pos", "finish_status", "exhibition_time", "entry_course",
+                        "start_timing", "race_seconds", "distance_m", "weather", "wind_dir", "wind_mps",
+                        "wave_cm", "technique"]
+ENTRY_PROGRAMME_COLUMNS = ["age", "branch", "weight", "grade", "national_rating", "national_top2",
+                           "local_rating", "local_top2", "motor_top2", "boat_top2", "meet_results"]
+
+
 def entries_join(results: DataFrame, programmes: DataFrame) -> DataFrame:
     """Each stored result row beside its programme row, keyed by race and lane.
 
     Racer id, name, motor and boat come from the results; the programme adds
     the profile, the six published rates and the meet results.
     """
-    res = results_dedup(results).drop("race_date", "round", "loaded_at")
-    prog = programmes_dedup(programmes).select(
-        "race_code", "lane", "age", "branch", "weight", "grade", "national_rating",
-        "national_top2", "local_rating", "local_top2", "motor_top2", "boat_top2",
-        "meet_results")
-    return res.join(prog, ["race_code", "lane"], "inner")
+    res = results_dedup(results, ENTRY_RESULT_COLUMNS)
+    prog = programmes_dedup(programmes).select("race_code", "lane", *ENTRY_PROGRAMME_COLUMNS)
+    return (res.join(prog, ["race_code", "lane"], "inner")
+            .select(*ENTRY_RESULT_COLUMNS, *ENTRY_PROGRAMME_COLUMNS))
 
 
 def race_urls(results: DataFrame, venues: DataFrame,
