@@ -8,7 +8,6 @@ Fitted models are saved under the store and reload to identical scores.
 
 from __future__ import annotations
 
-import itertools
 import json
 
 from pyspark.ml import PipelineModel
@@ -119,12 +118,14 @@ def feature_importance(spark: SparkSession, base_dir: str, n: int = 20) -> DataF
     return models.importances(spark, t["bank"], t["labels"], n)
 
 
-# Settings searched per (venue, target).
-TUNING_GRID = {"max_depth": [3, 5], "step_size": [0.1, 0.3]}
+# Settings searched per (venue, target): shallow trees with a large step and
+# deeper trees with a small one. Every setting costs one fit per venue and
+# target, so the grid is kept short; pass ``grid`` to search more.
+TUNING_GRID = [{"max_depth": 3, "step_size": 0.3}, {"max_depth": 5, "step_size": 0.1}]
 
 
 def tune_models(spark: SparkSession, base_dir: str, store: str | None = None,
-                validation_share: float = 0.2) -> DataFrame:
+                validation_share: float = 0.2, grid: list[dict] | None = None) -> DataFrame:
     """Search classifier settings per venue and target, validating inside the training period.
 
     The latest ``validation_share`` of each venue's training races validate
@@ -143,8 +144,7 @@ def tune_models(spark: SparkSession, base_dir: str, store: str | None = None,
     rows = spark.read.parquet(f"{path}/rows")
     feat = models.featurizer(rows.where(F.col("split") == "train"))
     results = []
-    grid = [dict(zip(TUNING_GRID, v)) for v in itertools.product(*TUNING_GRID.values())]
-    for g in grid:
+    for g in grid or TUNING_GRID:
         bank = models.fit_bank(rows, feat, _uniform(rows, models.Settings(**g)))
         hold = rows.where(F.col("split") == "holdout")
         sc = models.score(bank, hold)
