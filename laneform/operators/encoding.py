@@ -17,10 +17,6 @@ CATEGORY_SOURCES = [("branch", "programmes"), ("grade", "programmes"),
                     ("weather", "results"), ("wind_dir", "results")]
 CATEGORIES = [c for c, _ in CATEGORY_SOURCES]
 
-# Ids are ranked inside buckets of this many consecutive values, so no
-# ranking window ever holds the whole id set.
-ID_BUCKET = 1024
-
 
 def _long(df: DataFrame, columns: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
@@ -68,15 +64,20 @@ def entrant_categories(results: DataFrame, programmes: DataFrame) -> DataFrame:
     return res.join(prog, ["race_code", "lane"], "inner")
 
 
-def dense_codes(ids: DataFrame, col: str = "racer_id", start: F.Column | None = None) -> DataFrame:
+def dense_codes(ids: DataFrame, col: str = "racer_id", start: F.Column | None = None,
+                partitions: int | None = None) -> DataFrame:
     """Dense 0-based codes for the distinct values of ``col``, in ascending order.
 
-    Values are counted per bucket of ``ID_BUCKET`` consecutive ids; a running
-    sum over the bucket counts gives each bucket's offset and a window inside
-    the bucket gives the rest. ``start`` shifts every code.
+    The distinct values are range-partitioned; each partition's count gives
+    its offset (a running sum over one row per partition) and a window inside
+    the partition numbers the rest. The only unpartitioned step runs over the
+    partition counts, whatever the number or spread of the values. ``start``
+    shifts every code.
     """
-    d = ids.select(col).where(F.col(col).isNotNull()).distinct().withColumn(
-        "_b", F.floor(F.col(col) / F.lit(ID_BUCKET)))
+    spark = ids.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    d = (ids.select(col).where(F.col(col).isNotNull()).distinct()
+         .repartitionByRange(n, col).withColumn("_b", F.spark_partition_id()))
     counts = d.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offs = counts.select("_b", F.coalesce(F.sum("_n").over(
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))

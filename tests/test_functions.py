@@ -87,3 +87,14 @@ def test_imax_equals_brute_force(spark):
         return max(live) if live else -1
 
     assert got == [brute(z) for z in scores]
+
+
+def test_dense_codes_on_sparse_ids(spark):
+    from laneform.operators.encoding import dense_codes
+
+    rng = random.Random(5)
+    ids = [rng.randrange(-2**62, 2**62) for _ in range(500)]
+    rows = [(i,) for i in ids + ids[:50] + [None]]
+    got = {r["racer_id"]: r["code"] for r in dense_codes(
+        spark.createDataFrame(rows, "racer_id bigint"), partitions=7).collect()}
+    assert got == {v: k for k, v in enumerate(sorted(set(ids)))}
