@@ -7,10 +7,14 @@ pruning: each job selects only the columns it needs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laneform.session import shared_dir
+
 RACE_TABLES = ("race_results", "race_programmes", "payouts", "daily_reports",
                "race_pages", "venues")
 
@@ -64,3 +68,32 @@ def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Scratch:
+    """Tables one job writes for itself below the shared folder.
+
+    ``remove`` deletes a table as soon as nothing reads it any more; whatever is
+    left goes when the application ends, because a returned DataFrame may still
+    read it until then.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._root = f"{shared_dir(spark)}/laneform/{job}/{uuid.uuid4().hex}"
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self._root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs.mkdirs(self._path(self._root))
+        self._fs.deleteOnExit(self._path(self._root))
+
+    def path(self, name: str) -> str:
+        return f"{self._root}/{name}"
+
+    def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` once as ``name`` and return it read back."""
+        return stage(df, self.path(name), partition_by)
+
+    def remove(self, name: str) -> None:
+        """Delete a table this object wrote."""
+        self._fs.delete(self._path(self.path(name)), True)
