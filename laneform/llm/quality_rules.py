@@ -140,8 +140,10 @@ def judge(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeat_p
             F.greatest(lost, F.lit(0)).cast("long").alias("lost_chars"),
             (~failed & (100 * lost <= max_lost_pct * F.length(whole))).alias("kept"))
 
-    return docs.withColumn(into, let(let(
-        pieces_of(F.col(text)), with_words), lambda w: let(with_lines(F.split(whole, "\n")), lambda x: verdict(w, x))))
+    # As the output of a generator the struct is computed once, whatever reads or filters it.
+    found = let(let(
+        pieces_of(F.col(text)), with_words), lambda w: let(with_lines(F.split(whole, "\n")), lambda x: verdict(w, x)))
+    return docs.select(*(c for c in docs.columns if c != into), F.explode(F.array(found)).alias(into))
 
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
