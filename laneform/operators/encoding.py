@@ -77,7 +77,8 @@ def dense_codes(ids: DataFrame, col: str = "racer_id", start: F.Column | None =
     spark = ids.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     d = (ids.select(col).where(F.col(col).isNotNull()).distinct()
-         .repartitionByRange(n, col).withColumn("_b", F.spark_partition_id()))
+         .repartitionByRange(n, col).withColumn("_b", F.spark_partition_id())
+         .checkpoint())  # both uses below must see the same partitions
     counts = d.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offs = counts.select("_b", F.coalesce(F.sum("_n").over(
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))

@@ -128,7 +128,9 @@ def stand_in_auc(spark: SparkSession, scores: DataFrame) -> DataFrame:
     out = []
     for target, z, cond in (("win", "z_win", F.col("finish_pos") == 1),
                             ("top3", "z_top3", F.col("finish_pos") <= 3)):
-        n_pos, n_neg, auc = pooled_auc(spark, scores.withColumn("_y", cond.cast("int")), z, "_y")
+        # Equal scores of different races differ in the last bits; rounding makes them ties.
+        rows = scores.select(F.round(z, 9).alias("_z"), cond.cast("int").alias("_y"))
+        n_pos, n_neg, auc = pooled_auc(spark, rows, "_z", "_y")
         out.append((target, n_pos, n_neg, auc))
     return spark.createDataFrame(out, "target string, n_pos bigint, n_neg bigint, auc double")
 
@@ -193,9 +195,9 @@ FROM l GROUP BY ALL
 
 STAND_IN_AUC_SQL = f"""
 WITH s AS ({HOLDOUT_SCORES_SQL}),
-l AS (SELECT 'win' AS target, z_win AS z, CAST(finish_pos = 1 AS INT) AS y FROM s WHERE z_win IS NOT NULL
+l AS (SELECT 'win' AS target, round(z_win, 9) AS z, CAST(finish_pos = 1 AS INT) AS y FROM s WHERE z_win IS NOT NULL
       UNION ALL
-      SELECT 'top3', z_top3, CAST(finish_pos <= 3 AS INT) FROM s WHERE z_top3 IS NOT NULL),
+      SELECT 'top3', round(z_top3, 9), CAST(finish_pos <= 3 AS INT) FROM s WHERE z_top3 IS NOT NULL),
 r AS (SELECT *, rank() OVER (PARTITION BY target ORDER BY z) AS lo_rank,
              count(*) OVER (PARTITION BY target, z) AS ties FROM l)
 SELECT target, sum(y) AS n_pos, sum(1 - y) AS n_neg,

@@ -118,10 +118,8 @@ def feature_importance(spark: SparkSession, base_dir: str, n: int = 20) -> DataF
     return models.importances(spark, t["bank"], t["labels"], n)
 
 
-# Settings searched per (venue, target): shallow trees with a large step and
-# deeper trees with a small one. Every setting costs one fit per venue and
-# target, so the grid is kept short; pass ``grid`` to search more.
-TUNING_GRID = [{"max_depth": 3, "step_size": 0.3}, {"max_depth": 5, "step_size": 0.1}]
+# Settings searched per (venue, target).
+TUNING_GRID = [{"max_depth": d, "n_trees": n} for d in (4, 8) for n in (20, 60)]
 
 
 def tune_models(spark: SparkSession, base_dir: str, store: str | None = None,
@@ -154,13 +152,14 @@ def tune_models(spark: SparkSession, base_dir: str, store: str | None = None,
         ll = (sc.join(lab, ["race_code", "lane", "target"]).groupBy("venue", "target")
               .agg(F.avg(-(F.col("y") * F.log(p) + (1 - F.col("y")) * F.log(1 - p))).alias("logloss")))
         results.append(ll.select("venue", "target", F.lit(g["max_depth"]).alias("max_depth"),
-                                 F.lit(g["step_size"]).alias("step_size"), "logloss"))
+                                 F.lit(g["n_trees"]).alias("n_trees"), "logloss"))
     allr = results[0]
     for r in results[1:]:
         allr = allr.unionByName(r)
     best = (allr.groupBy("venue", "target")
-            .agg(F.min_by(F.struct("max_depth", "step_size", "logloss"), F.col("logloss")).alias("b"))
-            .select("venue", "target", "b.*", F.lit(models.Settings().max_iter).alias("max_iter")))
+            .agg(F.min_by(F.struct("max_depth", "n_trees", "logloss"),
+                          F.struct("logloss", "max_depth", "n_trees")).alias("b"))
+            .select("venue", "target", "b.*"))
     best.write.mode("overwrite").parquet(f"{path}/params")
     return spark.read.parquet(f"{path}/params")
 
@@ -170,7 +169,7 @@ def _uniform(rows: DataFrame, s: models.Settings) -> dict:
     return {(v, t): s for v in venues for t in models.TARGETS}
 
 
-PARAMS_SCHEMA = "venue string, target string, max_depth int, step_size double, max_iter int, logloss double"
+PARAMS_SCHEMA = "venue string, target string, max_depth int, n_trees int, logloss double"
 
 
 def model_settings_store(spark: SparkSession, base_dir: str, store: str | None = None,
@@ -184,15 +183,13 @@ def model_settings_store(spark: SparkSession, base_dir: str, store: str | None =
     params = tune_models(spark, base_dir, f"{root}/tuning")
     params.write.mode("overwrite").parquet(f"{root}/params")
     loaded = spark.read.schema(PARAMS_SCHEMA).parquet(f"{root}/params")
-    settings = {(r["venue"], r["target"]): models.Settings(max_depth=int(r["max_depth"]),
-                                                           step_size=float(r["step_size"]),
-                                                           max_iter=int(r["max_iter"]))
+    settings = {(r["venue"], r["target"]): models.Settings(r["max_depth"], r["n_trees"])
                 for r in loaded.collect()}
     t = trained(spark, base_dir, settings)
     save_bank(t["bank"], f"{root}/models")
     again = load_bank(spark, f"{root}/models", sorted(t["bank"]))
     hold = t["rows"].where(F.col("split") == "holdout")
-    a = models.score(t["bank"], hold).select("race_code", "lane", "target", F.col("probability").alias("p1"))
+    a = t["scores"].select("race_code", "lane", "target", F.col("probability").alias("p1"))
     b = models.score(again, hold).select("race_code", "lane", "target", F.col("probability").alias("p2"))
     same = (a.join(b, ["race_code", "lane", "target"], "full").join(
         hold.select("race_code", "lane", "venue"), ["race_code", "lane"], "left")
