@@ -38,16 +38,22 @@ def _training(spark: SparkSession, base_dir: str) -> DataFrame:
     hist = tables.stage(form.history_rows(results), run_dir(spark, "history"))
     feats = form.form_features(hist, hist.select(*form.TARGET_COLUMNS))
     rows = models.training_rows(results, _t(spark, base_dir, "race_programmes"), feats)
-    rows.write.mode("overwrite").partitionBy("venue").parquet(path)
-    return spark.read.parquet(path)
+    return _by_venue(rows, path)
 
 
-def trained(spark: SparkSession, base_dir: str, settings: dict | None = None) -> dict:
+def _by_venue(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows by venue, each venue in as few files as its size asks for, and read them back."""
+    rows.hint("rebalance", "venue").write.mode("overwrite").partitionBy("venue").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def trained(spark: SparkSession, base_dir: str, settings: dict | None = None,
+            rows: DataFrame | None = None) -> dict:
     """Training rows, featurizer and fitted bank for the tables in ``base_dir`` (fitted once)."""
     key = (spark.sparkContext.applicationId, base_dir, json.dumps(
         {f"{k[0]}|{k[1]}": vars(v) for k, v in (settings or {}).items()}, sort_keys=True))
     if key not in _BANKS:
-        rows = _training(spark, base_dir)
+        rows = rows if rows is not None else _training(spark, base_dir)
         feat = models.featurizer(rows.where(F.col("split") == "train"))
         bank = models.fit_bank(rows, feat, settings)
         path = run_dir(spark, "scores")
@@ -123,14 +129,15 @@ TUNING_GRID = [{"max_depth": d, "n_trees": n} for d in (4, 8) for n in (20, 60)]
 
 
 def tune_models(spark: SparkSession, base_dir: str, store: str | None = None,
-                validation_share: float = 0.2, grid: list[dict] | None = None) -> DataFrame:
+                validation_share: float = 0.2, grid: list[dict] | None = None,
+                rows: DataFrame | None = None) -> DataFrame:
     """Search classifier settings per venue and target, validating inside the training period.
 
     The latest ``validation_share`` of each venue's training races validate
     fits made on the earlier ones; the setting with the lowest validation
     log loss is stored as a parameter row under ``{store}/params``.
     """
-    rows = _training(spark, base_dir).where(F.col("split") == "train")
+    rows = (rows if rows is not None else _training(spark, base_dir)).where(F.col("split") == "train")
     from laneform.operators.split import race_positions
 
     races = race_positions(rows.select("venue", "race_code", "race_ts").dropDuplicates(["race_code"]))
@@ -138,8 +145,7 @@ def tune_models(spark: SparkSession, base_dir: str, store: str | None = None,
     part = races.select("race_code", F.when(F.col("seq") <= k, "train").otherwise("holdout").alias("split"))
     rows = rows.drop("split").join(part, "race_code")
     path = f"{store or run_dir(spark, 'tuning')}"
-    rows.write.mode("overwrite").partitionBy("venue").parquet(f"{path}/rows")
-    rows = spark.read.parquet(f"{path}/rows")
+    rows = _by_venue(rows, f"{path}/rows")
     feat = models.featurizer(rows.where(F.col("split") == "train"))
     results = []
     for g in grid or TUNING_GRID:
@@ -180,12 +186,13 @@ def model_settings_store(spark: SparkSession, base_dir: str, store: str | None =
     reloaded model reproduces the saved model's holdout probabilities.
     """
     root = f"{store or run_dir(spark, 'settings')}/{'scratch' if scratch else 'main'}"
-    params = tune_models(spark, base_dir, f"{root}/tuning")
+    rows = _training(spark, base_dir)
+    params = tune_models(spark, base_dir, f"{root}/tuning", rows=rows)
     params.write.mode("overwrite").parquet(f"{root}/params")
     loaded = spark.read.schema(PARAMS_SCHEMA).parquet(f"{root}/params")
     settings = {(r["venue"], r["target"]): models.Settings(r["max_depth"], r["n_trees"])
                 for r in loaded.collect()}
-    t = trained(spark, base_dir, settings)
+    t = trained(spark, base_dir, settings, rows)
     save_bank(t["bank"], f"{root}/models")
     again = load_bank(spark, f"{root}/models", sorted(t["bank"]))
     hold = t["rows"].where(F.col("split") == "holdout")
@@ -226,8 +233,7 @@ def stored_serving_rows(spark: SparkSession, base_dir: str, pages: DataFrame | N
     parsing and form features once per model.
     """
     path = run_dir(spark, "serving")
-    serving_rows(spark, base_dir, pages).write.mode("overwrite").partitionBy("venue").parquet(path)
-    return spark.read.parquet(path)
+    return _by_venue(serving_rows(spark, base_dir, pages), path)
 
 
 def score_upcoming_card(spark: SparkSession, base_dir: str, pages: DataFrame | None = None) -> DataFrame:
