@@ -128,7 +128,10 @@ def write_shards(docs: DataFrame, ranks_path: str, path: str, doc_id: str = "doc
             raise RuntimeError(f"partition {task} changed between counting and writing; store the input first")
 
     laid = rows.mapInArrow(laid_out, "slot long, record binary").withColumn("shard", F.floor(F.col("slot") / per_shard))
-    laid.repartitionByRange("shard").sortWithinPartitions("shard", "slot").select(
+    # Slots are dense, so the ranges follow from their number; sampling them would tokenize everything once more.
+    shards = max(1, -(-total // per_shard))
+    tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    laid.repartitionById(tasks, F.floor(F.col("shard") * tasks / shards).cast("int")).sortWithinPartitions("shard", "slot").select(
         "shard", F.col("record").cast("string").alias("value")).write.partitionBy("shard").text(path)
     return total
 
