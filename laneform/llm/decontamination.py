@@ -69,13 +69,12 @@ def anchors(terms: DataFrame, index: DataFrame, window: int) -> DataFrame:
         second["t"].alias("t2"), second["o"].alias("o2")).distinct()
 
 
-def passages(index: DataFrame, terms: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
+def passages(index: DataFrame, terms: DataFrame, two: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
     """(doc, item, first, last): runs of document words that match ``window`` item words or more in a row.
 
-    An item with fewer words must match whole. With ``slack`` 0 matches are exact
+    ``two`` holds the ``anchors``. An item with fewer words must match whole. With ``slack`` 0 matches are exact
     phrases; otherwise each word may lie up to ``slack`` places off.
     """
-    two = anchors(terms, index, window)
     shifts = F.explode(F.sequence(F.lit(-slack), F.lit(slack))) if slack else F.lit(0)
     one = index.join(broadcast_if_small(two, 200_000), index.term == two.t1).select(
         "doc", "item", "item_words", "o1", "o2", "t2", (F.col("pos") - F.col("o1")).alias("start"))
@@ -110,8 +109,9 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     terms = item_terms(rows).withColumn("term", F.xxhash64("word"))
     terms = scratch.stage(terms, "terms")
     index = scratch.stage(build_index(docs, terms.select("word", "term").distinct()), "index")
-    exact = passages(index, terms, window).select("*", F.lit(True).alias("exact"))
-    near = passages(index, terms, window, slack).select("*", F.lit(False).alias("exact"))
+    two = scratch.stage(anchors(terms, index, window), "anchors")
+    exact = passages(index, terms, two, window).select("*", F.lit(True).alias("exact"))
+    near = passages(index, terms, two, window, slack).select("*", F.lit(False).alias("exact"))
     found = scratch.stage(exact.union(near), "found")
     scratch.remove("index")
     ids = found.join(broadcast_if_small(rows.select("item", "item_id")), "item").groupBy("doc").agg(
