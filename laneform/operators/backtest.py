@@ -291,7 +291,7 @@ def race_coverage(curves: DataFrame, scores: DataFrame) -> DataFrame:
 # names, and compare the results with the Spark jobs.
 
 from laneform.operators.cleaning import RACE_URLS_SQL
-from laneform.operators.scoring import HOLDOUT_SCORES_SQL, _passes
+from laneform.operators.scoring import ALL_HOLDOUT_SCORES_SQL, HOLDOUT_SCORES_SQL, _passes
 
 
 def _scores_cte() -> str:
@@ -397,6 +397,8 @@ def backtest_sql(strategy: str) -> str:
 BACKTEST_ALL_VENUES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS strategy, * FROM ({backtest_sql(n)})" for n in ALL_VENUE_STRATEGIES)
 
+BACKTEST_WITH_NON_FINISHERS_SQL = BACKTEST_ALL_VENUES_SQL.replace(HOLDOUT_SCORES_SQL, ALL_HOLDOUT_SCORES_SQL)
+
 RISK_SERIES_SQL = f"""
 SELECT strategy, venue, threshold_idx, return_rate - std AS band_lo, return_rate + std AS band_hi,
        CASE WHEN std <> 0 THEN (return_rate - 1) / std END AS sharpe, hit_rate, n_races, n_bets

@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneform.operators.cleaning import results_dedup
+from laneform.tables import broadcast_if_small
 
 # Sums of the 2-decimal timings are kept exact as decimals.
 EXACT = "decimal(18,4)"
@@ -172,6 +173,15 @@ def history_rows(results: DataFrame) -> DataFrame:
     return results_dedup(results, HISTORY_COLUMNS)
 
 
+def history_of(results: DataFrame, targets: DataFrame) -> DataFrame:
+    """Form history of the target racers alone, so that a card of few racers costs little.
+
+    Repeated loads are settled first: a later load may name another racer.
+    """
+    racers = targets.select("racer_id").distinct()
+    return history_rows(results).join(broadcast_if_small(racers), "racer_id", "left_semi")
+
+
 def stored_form(results: DataFrame) -> DataFrame:
     """Form features of every stored result row against all stored results."""
     hist = history_rows(results)

@@ -24,10 +24,11 @@ def race_z(score: str, by: list[str] | None = None) -> F.Column:
     return F.when(sd >= MIN_STD, (F.col(score) - F.avg(score).over(w)) / sd)
 
 
-def scored_entrants(results: DataFrame, programmes: DataFrame) -> DataFrame:
-    """Finishers joined to their programme rows: the rows that get scores."""
-    res = (results_dedup(results, ["race_code", "lane", "venue", "race_ts", "finish_pos", "racer_id"])
-           .where(F.col("finish_pos").isNotNull()))
+def scored_entrants(results: DataFrame, programmes: DataFrame, finishers: bool = True) -> DataFrame:
+    """Entrants joined to their programme rows: the rows that get scores. With ``finishers`` only those."""
+    res = results_dedup(results, ["race_code", "lane", "venue", "race_ts", "finish_pos", "racer_id"])
+    if finishers:
+        res = res.where(F.col("finish_pos").isNotNull())
     prog = programmes_dedup(programmes).select("race_code", "lane", "national_rating", "national_top2")
     return res.join(prog, ["race_code", "lane"], "inner")
 
@@ -38,13 +39,13 @@ def holdout_races(results: DataFrame, test_size: float = 0.3) -> DataFrame:
 
 
 def holdout_scores(results: DataFrame, programmes: DataFrame, test_size: float = 0.3,
-                   keep_finish: bool = False) -> DataFrame:
+                   keep_finish: bool = False, finishers: bool = True) -> DataFrame:
     """Stand-in win and top-3 scores of holdout entrants, z-scored within each race.
 
     The stand-in probabilities are the published ratings rescaled:
     ``p_win = national_rating / 10`` and ``p_top3 = national_top2 / 100``.
     """
-    rows = scored_entrants(results, programmes).join(
+    rows = scored_entrants(results, programmes, finishers).join(
         holdout_races(results, test_size), "race_code", "left_semi")
     rows = (rows.withColumn("p_win", F.col("national_rating") / 10.0)
             .withColumn("p_top3", F.col("national_top2") / 100.0)
@@ -145,15 +146,14 @@ from laneform.operators.split import TIME_SPLIT_SQL
 def _passes(z: str, t: str) -> str:
     return f"round({z}, 9) >= round({t}, 9)"
 
-HOLDOUT_SCORES_SQL = f"""
+ALL_HOLDOUT_SCORES_SQL = f"""
 WITH res AS ({RESULTS_DEDUP_SQL}),
 split AS ({TIME_SPLIT_SQL}),
 e AS (
   SELECT r.race_code, r.lane, r.venue, r.race_ts, r.finish_pos,
          p.national_rating / 10.0 AS p_win, p.national_top2 / 100.0 AS p_top3
   FROM res r JOIN (SELECT DISTINCT * FROM race_programmes) p USING (race_code, lane)
-  WHERE r.finish_pos IS NOT NULL
-    AND r.race_code IN (SELECT race_code FROM split WHERE split = 'holdout'))
+  WHERE r.race_code IN (SELECT race_code FROM split WHERE split = 'holdout'))
 SELECT race_code, lane, venue, race_ts, p_win, p_top3,
   CASE WHEN stddev_samp(p_win) OVER w >= 1e-12
        THEN (p_win - avg(p_win) OVER w) / stddev_samp(p_win) OVER w END AS z_win,
@@ -163,6 +163,10 @@ SELECT race_code, lane, venue, race_ts, p_win, p_top3,
 FROM e WINDOW w AS (PARTITION BY race_code)
 """
 
+# The same over finishers alone.
+HOLDOUT_SCORES_SQL = ALL_HOLDOUT_SCORES_SQL.replace(
+    "WHERE r.race_code IN", "WHERE r.finish_pos IS NOT NULL AND r.race_code IN")
+
 HOLDOUT_SCORES_OUT_SQL = f"""
 SELECT race_code, lane, venue, race_ts, p_win, p_top3, z_win, z_top3 FROM ({HOLDOUT_SCORES_SQL})
 """

@@ -22,7 +22,7 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return tables.read(spark, base_dir, name)
 
 
-def _scores(spark, base_dir, keep_finish=False, stored=False) -> DataFrame:
+def _scores(spark, base_dir, keep_finish=False, stored=False, finishers=True) -> DataFrame:
     """Holdout stand-in scores; with ``stored`` written once and read back.
 
     Backtests read the scores several times (each strategy, each ticket
@@ -30,13 +30,15 @@ def _scores(spark, base_dir, keep_finish=False, stored=False) -> DataFrame:
     deduplication and the race windows.
     """
     scores = scoring.holdout_scores(_t(spark, base_dir, "race_results"),
-                                    _t(spark, base_dir, "race_programmes"), keep_finish=keep_finish)
+                                    _t(spark, base_dir, "race_programmes"), keep_finish=keep_finish,
+                                    finishers=finishers)
     return tables.stage(scores, run_dir(spark, "scores")) if stored else scores
 
 
-def _history(spark, results: DataFrame) -> DataFrame:
-    """Deduplicated form history, written once: every scope and horizon reads it."""
-    return tables.stage(form.history_rows(results), run_dir(spark, "history"))
+def _history(spark, results: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Deduplicated form history, of the target racers if given, written once: every scope and horizon reads it."""
+    rows = form.history_rows(results) if targets is None else form.history_of(results, targets)
+    return tables.stage(rows, run_dir(spark, "history"))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -185,6 +187,33 @@ def backtest_all_venues(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.backtest_all(_scores(spark, base_dir, stored=True), _t(spark, base_dir, "payouts"))
 
 
+def backtest_including_non_finishers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All seven strategies for all venues, with bets on entrants that did not finish.
+
+    Nobody knows before the start who will finish, so these are the returns a
+    bettor would have seen; stakes on non-finishers are lost.
+    """
+    return B.backtest_all(_scores(spark, base_dir, stored=True, finishers=False), _t(spark, base_dir, "payouts"))
+
+
+def refresh(spark: SparkSession, base_dir: str, store: str | None = None) -> tables.Refreshed:
+    """Append landed races, and their form features, under ``store``; return the tables that include them.
+
+    A second refresh of the same store appends nothing.
+    """
+    from laneform.plans import reports
+
+    now = tables.Refreshed(base_dir, store or run_dir(spark, "tables"))
+    reports.append_reports(spark, base_dir, now.store, _t(spark, base_dir, "daily_reports"))
+    form_incremental(spark, now, f"{now.store}/form")
+    return now
+
+
+def refreshed_backtest(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Bring the tables up to date from the landed reports, then run all seven strategies over them."""
+    return backtest_all_venues(spark, refresh(spark, base_dir, store))
+
+
 def risk_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk columns for every curve row of all strategies."""
     return B.risk_series(backtest_all_venues(spark, base_dir))
@@ -295,7 +324,7 @@ def form_for_card(spark: SparkSession, base_dir: str) -> DataFrame:
     """Form of upcoming entrants (programme races without results) from stored results only."""
     results = _t(spark, base_dir, "race_results")
     targets = form.card_targets(_t(spark, base_dir, "race_programmes"), results)
-    return form.form_features(_history(spark, results), targets)
+    return form.form_features(_history(spark, results, targets), targets)
 
 
 def racer_form_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -63,13 +63,20 @@ def trained(spark: SparkSession, base_dir: str, settings: dict | None = None,
     return _BANKS[key]
 
 
-def save_bank(bank: dict, path: str) -> None:
+BANK_KEYS = "venue string, target string"
+
+
+def save_bank(spark: SparkSession, bank: dict, path: str) -> None:
+    """Save every model below ``path``, with a table of their venues and targets."""
     for (venue, target), model in bank.items():
         model.write().overwrite().save(f"{path}/{venue}_{target}")
+    spark.createDataFrame(sorted(bank), BANK_KEYS).coalesce(1).write.mode("overwrite").parquet(f"{path}/keys")
 
 
-def load_bank(spark: SparkSession, path: str, keys: list) -> dict:
-    return {k: PipelineModel.load(f"{path}/{k[0]}_{k[1]}") for k in keys}
+def load_bank(spark: SparkSession, path: str) -> dict:
+    """The models that ``save_bank`` left below ``path``."""
+    keys = [tuple(r) for r in spark.read.schema(BANK_KEYS).parquet(f"{path}/keys").collect()]
+    return {k: PipelineModel.load(f"{path}/{k[0]}_{k[1]}") for k in sorted(keys)}
 
 
 def training_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,7 +91,7 @@ def train_models(spark: SparkSession, base_dir: str, store: str | None = None) -
     """
     t = trained(spark, base_dir)
     rows, bank = t["rows"], t["bank"]
-    save_bank(bank, f"{store or run_dir(spark, 'models')}/models")
+    save_bank(spark, bank, f"{store or run_dir(spark, 'models')}/models")
     hold = rows.where(F.col("split") == "holdout")
     auc = models.holdout_auc(t["scores"], hold)
     counts = rows.groupBy("venue", "split").agg(*[F.sum(tg).alias(tg) for tg in models.TARGETS],
@@ -193,8 +200,8 @@ def model_settings_store(spark: SparkSession, base_dir: str, store: str | None =
     settings = {(r["venue"], r["target"]): models.Settings(r["max_depth"], r["n_trees"])
                 for r in loaded.collect()}
     t = trained(spark, base_dir, settings, rows)
-    save_bank(t["bank"], f"{root}/models")
-    again = load_bank(spark, f"{root}/models", sorted(t["bank"]))
+    save_bank(spark, t["bank"], f"{root}/models")
+    again = load_bank(spark, f"{root}/models")
     hold = t["rows"].where(F.col("split") == "holdout")
     a = t["scores"].select("race_code", "lane", "target", F.col("probability").alias("p1"))
     b = models.score(again, hold).select("race_code", "lane", "target", F.col("probability").alias("p2"))
@@ -236,9 +243,13 @@ def stored_serving_rows(spark: SparkSession, base_dir: str, pages: DataFrame | N
     return _by_venue(serving_rows(spark, base_dir, pages), path)
 
 
-def score_upcoming_card(spark: SparkSession, base_dir: str, pages: DataFrame | None = None) -> DataFrame:
-    """Win and top-3 scores for card entrants with pre-race data; bet when z >= 0."""
-    bank = trained(spark, base_dir)["bank"]
+def score_upcoming_card(spark: SparkSession, base_dir: str, pages: DataFrame | None = None,
+                        store: str | None = None) -> DataFrame:
+    """Win and top-3 scores for card entrants with pre-race data; bet when z >= 0.
+
+    Uses the models that ``train_models`` saved under ``store``; without one they are fitted.
+    """
+    bank = load_bank(spark, f"{store}/models") if store else trained(spark, base_dir)["bank"]
     sc = models.score(bank, stored_serving_rows(spark, base_dir, pages))
     return sc.select("race_code", "lane", "target", "probability", "z",
                      F.coalesce(F.col("z") >= 0, F.lit(False)).alias("bet"))
@@ -246,8 +257,17 @@ def score_upcoming_card(spark: SparkSession, base_dir: str, pages: DataFrame | N
 
 def train_serve_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Differences between training and serving inputs: columns, types, order and levels."""
-    train = models.model_inputs(_training(spark, base_dir))
-    serve = models.model_inputs(serving_rows(spark, base_dir))
+    vocab = encoding.category_vocabularies(_t(spark, base_dir, "race_results"),
+                                           _t(spark, base_dir, "race_programmes"))
+    return input_problems(_training(spark, base_dir).drop("race_ts", "split", *models.TARGETS),
+                          serving_rows(spark, base_dir), vocab)
+
+
+def input_problems(train: DataFrame, serve: DataFrame, vocab: DataFrame) -> DataFrame:
+    """One row per way in which ``serve`` departs from ``train``, or from the levels in ``vocab``."""
+    spark = train.sparkSession
+    key = ["race_code", "lane", "venue"]
+    train, serve = train.drop(*key), serve.drop(*key)
     problems = []
     tcols = [(f.name, f.dataType.simpleString()) for f in train.schema.fields]
     scols = [(f.name, f.dataType.simpleString()) for f in serve.schema.fields]
@@ -261,10 +281,11 @@ def train_serve_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     problems += [("order", a, f"position {i} holds {b} when serving")
                  for i, (a, b) in enumerate(zip(common_t, common_s)) if a != b]
     checks = spark.createDataFrame(problems, "kind string, column_name string, detail string")
-    vocab = encoding.category_vocabularies(_t(spark, base_dir, "race_results"),
-                                           _t(spark, base_dir, "race_programmes"))
-    served = serve.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in encoding.CATEGORIES])))
+    levels = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+              for c in encoding.CATEGORIES if c in sn]
+    if not levels:
+        return checks
+    served = serve.select(F.inline(F.array(*levels)))
     unseen = (served.where(F.col("value").isNotNull()).distinct()
               .join(vocab.select("column_name", "value"), ["column_name", "value"], "left_anti")
               .groupBy("column_name").agg(F.concat_ws(", ", F.sort_array(F.collect_set("value"))).alias("v"))
@@ -273,12 +294,17 @@ def train_serve_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.unionByName(unseen)
 
 
-def score_audit(spark: SparkSession, base_dir: str, target: str = "win", threshold: float = 0.5) -> DataFrame:
-    """Every scored holdout entrant beside the bet table at ``threshold``, with ``bet`` per row."""
+def score_audit(spark: SparkSession, base_dir: str, target: str = "win", threshold: float = 0.5,
+                bets: DataFrame | None = None) -> DataFrame:
+    """Every scored holdout entrant with ``bet``: whether it is in ``bets`` (race_code, lane).
+
+    Without a bet table those count whose z for ``target`` passes ``threshold``.
+    """
     from laneform.operators.scoring import bet_flags
 
     scores = holdout_scores(_t(spark, base_dir, "race_results"), _t(spark, base_dir, "race_programmes"))
-    bets = bet_flags(scores, target, threshold, True).select("race_code", "lane", F.lit(True).alias("_b"))
+    bets = bets if bets is not None else bet_flags(scores, target, threshold, True)
+    bets = bets.select("race_code", "lane", F.lit(True).alias("_b")).distinct()
     return (scores.join(bets, ["race_code", "lane"], "left")
             .select("race_code", "lane", "venue", "race_ts", "z_win", "z_top3",
                     F.coalesce(F.col("_b"), F.lit(False)).alias("bet")))

@@ -8,6 +8,7 @@ pruning: each job selects only the columns it needs.
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,28 @@ RACE_TABLES = ("race_results", "race_programmes", "payouts", "daily_reports",
                "race_pages", "venues")
 
 
-def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one stored table by name from ``base_dir``."""
+class Refreshed(NamedTuple):
+    """Stored tables together with the races appended to them under ``store``.
+
+    Every job takes one in place of a folder and then sees both.
+    """
+
+    base: str
+    store: str
+
+
+#: Where a refresh keeps the rows it appends to each table.
+APPENDED = {"race_results": "results", "payouts": "payouts", "race_programmes": "programmes"}
+
+
+def read(spark: SparkSession, base_dir: str | Refreshed, name: str) -> DataFrame:
+    """Read one stored table by name from ``base_dir``, with the rows appended to it if that is ``Refreshed``."""
+    if isinstance(base_dir, Refreshed):
+        stored = read(spark, base_dir.base, name)
+        if name not in APPENDED:
+            return stored
+        added = read_or_empty(spark, f"{base_dir.store}/{APPENDED[name]}", stored.schema)
+        return stored.unionByName(added.select(*stored.columns))
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
