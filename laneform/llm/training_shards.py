@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,26 +37,29 @@ _WORDS: dict[str, "WordTokens"] = {}
 
 
 class WordTokens(dict):
-    """Token bytes of a word with the space before it, kept for the next time it comes up."""
+    """Token bytes of each word when a space stands before it, kept for the next time it comes up."""
 
     def __init__(self, ranks: bytes, most: int = 1_000_000):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self._encode = tiktoken.Encoding("shards", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
         self._most = most
 
+    def _bytes(self, text: str) -> bytes:
+        return array("H", self._encode(text)).tobytes()
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self._most:
             self.clear()
-        self[word] = found = np.array(self._encode(word), "<u2").tobytes()
+        self[word] = found = self._bytes(" " + word)
         return found
 
     def tokens(self, text: str) -> bytes:
         """Two bytes for each token. Words never share a token across a single space."""
         if "  " in text or " \n" in text or " \t" in text or not text.isprintable() and any(
                 c.isspace() and c not in " \n\t\r" for c in set(text)):
-            return np.array(self._encode(text), "<u2").tobytes()
+            return self._bytes(text)
         first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + w] for w in rest]) if first or rest else b""
+        return self._bytes(first) + b"".join(map(self.__getitem__, rest))
 
 
 def _words(ranks: bytes) -> WordTokens:
