@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from laneform.functions.columns import PASS_DECIMALS
 from laneform.operators.cleaning import payouts_dedup
 from laneform.operators.scoring import MIN_STD
+from laneform.operators.split import race_positions
 from laneform.operators import tickets as T
 
 STAKE = 100
@@ -165,6 +167,45 @@ def settle(tickets: DataFrame, payouts: DataFrame, pool: str) -> DataFrame:
             .agg(F.sum(hit.cast("int")).alias("hits"), F.sum(paid).alias("paid")))
 
 
+#: Pools whose selections have no order, and the strategy whose tickets name their lanes.
+UNORDERED_POOLS = {"quinella": "exacta", "wide": "exacta", "trio": "trifecta"}
+
+
+def unordered_tickets(tickets: DataFrame) -> DataFrame:
+    """One ticket for each set of lanes, live wherever any order of them is."""
+    lanes = F.array_join(F.array_sort("legs"), "-")
+    return tickets.groupBy("venue", "race_code", lanes.alias("ticket")).agg(F.max("imax").alias("imax"))
+
+
+def settle_unordered(tickets: DataFrame, payouts: DataFrame, pool: str) -> DataFrame:
+    """Add ``hits`` and ``paid``: the pool's row for the ticket's lanes in any order, else its refund.
+
+    If several rows qualify, the lowest slot counts. A race has a few rows in a
+    pool, so they travel as one array.
+    """
+    row = F.struct("slot", "amount", F.array_join(F.array_sort(F.split("selection", "-")), "-").alias("lanes"), "status")
+    rows = (payouts.where(F.col("pool") == pool).groupBy("race_code").agg(F.collect_set(row).alias("rows")))
+
+    def lowest(qualifies: Callable[[F.Column], F.Column]) -> F.Column:
+        return F.array_min(F.filter("rows", qualifies))["amount"]
+
+    paid = F.coalesce(lowest(lambda r: r["lanes"] == F.col("ticket")),
+                      lowest(lambda r: r["status"].isin("special", "void")))
+    return tickets.join(rows, "race_code", "left").select(
+        *tickets.columns, paid.isNotNull().cast("int").alias("hits"), F.coalesce(paid, F.lit(0)).cast("long").alias("paid"))
+
+
+def backtest_unordered(scores: DataFrame, payouts: DataFrame, threshold_r1: float = 1.1) -> DataFrame:
+    """Curves of quinella, wide and trio bets, tagged with ``pool``."""
+    parts = []
+    for pool, strategy in UNORDERED_POOLS.items():
+        bets = build_tickets(scores, with_threshold_r1(STRATEGIES[strategy], threshold_r1))
+        part = empty_curve(scores.sparkSession) if bets is None else curve(
+            settle_unordered(unordered_tickets(bets), payouts, pool), TOP3_GRID)
+        parts.append(part.select(F.lit(pool).alias("pool"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def curve(settled: DataFrame, grid: Grid) -> DataFrame:
     """Per (venue, threshold_idx) counts, return rate, hit rate and spread.
 
@@ -241,6 +282,34 @@ def backtest_all(scores: DataFrame, payouts: DataFrame,
     return out
 
 
+def by_half(scores: DataFrame) -> DataFrame:
+    """``scores`` with ``venue`` as (venue, late): whether a race is in the later half of its venue's races."""
+    races = race_positions(scores.select("venue", "race_code", "race_ts").dropDuplicates(["race_code"]))
+    late = races.select("race_code", (F.col("seq") > F.floor(F.col("n") / 2)).alias("late"))
+    return scores.join(late, "race_code").withColumn("venue", F.struct("venue", "late"))
+
+
+def chosen_thresholds(curves: DataFrame, lower: int = 0) -> DataFrame:
+    """Per venue and strategy the threshold that returned most in the early half, and its return in the late one.
+
+    ``curves`` come from scores prepared with ``by_half``. Only thresholds with more
+    than ``lower`` early bets are considered; ties go to more bets, then to the lower
+    threshold.
+    """
+    rank = F.struct(F.round("return_rate", 9), "n_bets", -F.col("threshold_idx"))
+    best = (curves.where(~F.col("venue.late") & (F.col("n_bets") > lower))
+            .groupBy(F.col("venue.venue").alias("venue"), "strategy")
+            .agg(F.max_by(F.struct("threshold_idx", "threshold", F.col("n_bets").alias("early_n_bets"),
+                                   F.col("return_rate").alias("early_return_rate")), rank).alias("best"))
+            .select("venue", "strategy", "best.*"))
+    late = curves.where("venue.late").select(
+        F.col("venue.venue").alias("venue"), "strategy", "threshold_idx",
+        *[F.col(c).alias(f"late_{c}") for c in ("n_bets", "n_races", "hit_rate", "return_rate")])
+    return best.join(late, ["venue", "strategy", "threshold_idx"], "left").select(
+        *best.columns, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("late_n_bets", "late_n_races")],
+        "late_hit_rate", "late_return_rate")
+
+
 def ledger(scores: DataFrame, payouts: DataFrame, strategy: Strategy,
            threshold_idx: int | None = None) -> DataFrame:
     """Every live ticket per threshold index with its return (NULL on a loss).
@@ -399,6 +468,43 @@ BACKTEST_ALL_VENUES_SQL = "\nUNION ALL\n".join(
 
 BACKTEST_WITH_NON_FINISHERS_SQL = BACKTEST_ALL_VENUES_SQL.replace(HOLDOUT_SCORES_SQL, ALL_HOLDOUT_SCORES_SQL)
 
+def _unordered_sql(pool: str) -> str:
+    more = "JOIN s c ON c.race_code = a.race_code AND c.lane <> a.lane AND c.lane <> b.lane" if pool == "trio" else ""
+    lanes, entry = ("[a.lane, b.lane, c.lane]", "least(b.z_top3, c.z_top3)") if more else ("[a.lane, b.lane]", "b.z_top3")
+    pay = f"""SELECT arg_min(amount, slot) FROM payouts p WHERE p.race_code = t.race_code AND p.pool = '{pool}'"""
+    return _scores_cte() + _curve(f"""
+  SELECT venue, threshold_idx, threshold, race_code, ticket, CAST(pay IS NOT NULL AS INT) AS hits, coalesce(pay, 0) AS paid
+  FROM (SELECT t.*, coalesce(
+          ({pay} AND array_to_string(list_sort(string_split(p.selection, '-')), '-') = t.ticket),
+          ({pay} AND p.status IN ('special', 'void'))) AS pay
+        FROM (SELECT DISTINCT a.venue, g.threshold_idx, g.threshold, a.race_code,
+                     array_to_string(list_sort({lanes}), '-') AS ticket
+              FROM s a JOIN s b ON b.race_code = a.race_code AND b.lane <> a.lane {more}
+              JOIN ({_grid(0.0, 2.0)}) g ON {_passes(entry, 'g.threshold')}
+              WHERE {_passes('a.z_win', str(_first_grid_value_above(1.1)))}) t)""")
+
+UNORDERED_POOLS_SQL = "\nUNION ALL\n".join(f"SELECT '{p}' AS pool, * FROM ({_unordered_sql(p)})" for p in UNORDERED_POOLS)
+
+def _half_sql(which: str) -> str:
+    """The curves of all strategies over the races of one half."""
+    return BACKTEST_ALL_VENUES_SQL.replace(HOLDOUT_SCORES_SQL, f"""
+SELECT * FROM ({HOLDOUT_SCORES_SQL}) WHERE race_code IN (
+  SELECT race_code FROM (
+    SELECT race_code, row_number() OVER (PARTITION BY venue ORDER BY race_ts, race_code) AS seq,
+           count(*) OVER (PARTITION BY venue) AS n
+    FROM (SELECT DISTINCT venue, race_code, race_ts FROM ({HOLDOUT_SCORES_SQL})))
+  WHERE {which})""")
+
+CHOSEN_THRESHOLDS_SQL = f"""
+WITH early AS ({_half_sql('seq <= n // 2')}), late AS ({_half_sql('seq > n // 2')}),
+best AS (SELECT * FROM early WHERE n_bets > 0 QUALIFY row_number() OVER (
+  PARTITION BY venue, strategy ORDER BY round(return_rate, 9) DESC, n_bets DESC, threshold_idx) = 1)
+SELECT b.venue, b.strategy, b.threshold_idx, b.threshold, b.n_bets AS early_n_bets, b.return_rate AS early_return_rate,
+       coalesce(l.n_bets, 0) AS late_n_bets, coalesce(l.n_races, 0) AS late_n_races,
+       l.hit_rate AS late_hit_rate, l.return_rate AS late_return_rate
+FROM best b LEFT JOIN late l USING (venue, strategy, threshold_idx)
+"""
+
 RISK_SERIES_SQL = f"""
 SELECT strategy, venue, threshold_idx, return_rate - std AS band_lo, return_rate + std AS band_hi,
        CASE WHEN std <> 0 THEN (return_rate - 1) / std END AS sharpe, hit_rate, n_races, n_bets

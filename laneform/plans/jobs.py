@@ -196,6 +196,18 @@ def backtest_including_non_finishers(spark: SparkSession, base_dir: str) -> Data
     return B.backtest_all(_scores(spark, base_dir, stored=True, finishers=False), _t(spark, base_dir, "payouts"))
 
 
+def settle_quinella_wide_trio(spark: SparkSession, base_dir: str, threshold_r1: float = 1.1) -> DataFrame:
+    """Quinella, wide and trio bets on the lanes of exacta and trifecta tickets, swept over the top-3 grid."""
+    return B.backtest_unordered(_scores(spark, base_dir, stored=True), _t(spark, base_dir, "payouts"), threshold_r1)
+
+
+def choose_thresholds(spark: SparkSession, base_dir: str, lower: int = 0) -> DataFrame:
+    """The threshold of each venue and strategy that was best in early holdout races, and how it did in later ones."""
+    scores = tables.stage(B.by_half(_scores(spark, base_dir)), run_dir(spark, "scores"))
+    curves = tables.stage(B.backtest_all(scores, _t(spark, base_dir, "payouts")), run_dir(spark, "curves"))
+    return B.chosen_thresholds(curves, lower)
+
+
 def refresh(spark: SparkSession, base_dir: str, store: str | None = None) -> tables.Refreshed:
     """Append landed races, and their form features, under ``store``; return the tables that include them.
 
