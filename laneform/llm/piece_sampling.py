@@ -19,7 +19,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +62,7 @@ class Pieces:
         keys = np.zeros(len(plain), np.uint64)
         for k, (_, p) in enumerate(plain):
             for c in p:
-                keys[k:k + 1] = keys[k:k + 1] * STEP + np.uint64(ord(c))
+                keys[k:k + 1] = keys[k:k + 1] * STEP + np.uint64(ord(c) + 1)  # no character adds 0, so U+0000 counts
         # Vocabularies list their pieces from the most to the least frequent.
         self.weight = np.zeros(len(ids) + 1)
         self.weight[[i for i, _ in plain]] = (np.arange(len(plain)) + 10.0) ** -sharpness / 10
@@ -95,7 +94,7 @@ class Pieces:
         """Lengths, piece ids by (unit, end, length) and cumulated shares of the ways to reach each end."""
         codes = np.array(units).view(np.uint32).reshape(len(units), -1)
         size = np.fromiter(map(len, units), np.int64, len(units))
-        codes = np.where(codes == MARK, LOST, np.where(codes == 32, MARK, codes)).astype(np.uint64)
+        codes = np.where(codes == MARK, LOST, np.where(codes == 32, MARK, codes)).astype(np.uint64) + np.uint64(1)
         n, width = codes.shape
         most = min(width, self.longest)
         piece = np.full((n, width + 1, most), -1, np.int32)
@@ -121,7 +120,9 @@ class Pieces:
         """The piece ids drawn for each text."""
         found = [UNIT.findall(" " + t) for t in texts]
         count = np.fromiter(map(len, found), np.int64, len(found))
-        code, units = pd.factorize(np.array([u for f in found for u in f], object))
+        known: dict[str, int] = {}  # pandas would take strings that differ after U+0000 for equal
+        code = np.fromiter((known.setdefault(u, len(known)) for f in found for u in f), np.int64, int(count.sum()))
+        units = list(known)
         row = np.repeat(np.arange(len(texts)), count)
         place = np.arange(len(code)) - np.repeat(np.cumsum(count) - count, count)
         seed = _mix(seeds[row] + place.astype(np.uint64) * STEP)

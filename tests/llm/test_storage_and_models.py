@@ -67,6 +67,13 @@ def test_sampled_pieces_are_lossless_and_repeatable(docs, texts, empty):
     assert piece_sampling.encode(empty, model).count() == 0
 
 
+def test_null_characters_before_letters_are_kept():
+    with open(piece_sampling.default_model(), "rb") as f:
+        pieces = piece_sampling.Pieces(f.read())
+    texts = ["\x00a", "x \x00the \x00\x00and", "a\x00b\x00"]
+    assert [pieces.decode(x) for x in pieces.sample(texts, np.arange(3, dtype=np.uint64))] == texts
+
+
 def test_pieces_are_drawn_by_weight():
     with open(piece_sampling.default_model(), "rb") as f:
         pieces = piece_sampling.Pieces(f.read(), sharpness=0.2)
