@@ -13,6 +13,8 @@ running the batch refresh once per file, in file order ``(file_date, path)``:
 * Per table, a race is appended from the first file (in file order) that
   holds it, and only if the table holds no row of that race yet. A race
   partly stored counts as done.
+* Malformed lines and undecodable files among the parsed ones are listed in
+  the rejects table, once however often a file is replayed.
 * Form features of the appended result races are computed against the full
   stored history and appended to the form store.
 
@@ -106,12 +108,9 @@ def ingest_batch(spark: SparkSession, base_dir: str, store: str, reports: DataFr
 
     res_races = races.join(_first_file(races, files), ["path", "race_code"], "left_semi")
     prg_races = prog_races.join(_first_file(prog_races, files), ["path", "race_code"], "left_semi")
-    parsed = {
-        "results": R.parse_results(R.result_entrant_lines(res_races)),
-        "payouts": R.parse_payouts(R.payout_lines(res_races)).where("ok").select(*R.PAYOUT_COLUMNS),
-        "programmes": R.parse_programmes(R.programme_entrant_lines(prg_races)),
-    }
-    for name, df in parsed.items():
+    RP.append_rejects(spark, store, RP.rejected(*(x.join(files, "path", "left_semi") for x in (
+        reports, races, R.programme_entrant_lines(prog_races))), cs))
+    for name, df in RP.parsed_tables(res_races, R.programme_entrant_lines(prg_races)).items():
         known = RP.stored_race_codes(spark, base_dir, store, name)
         new = df.join(known, "race_code", "left_anti")
         (RP._stored_form(name, new).withColumn("batch_id", F.lit(tag))
