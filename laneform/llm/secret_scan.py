@@ -6,6 +6,10 @@ guesses an attacker needs: the cheapest way to cut it into words, dates, repeats
 keyboard walks and spans to be tried by brute force. Values that cost enough are
 reported as spans of their own, of kind ``guess``.
 
+Words are ranked by how many of the texts have them, so the ordinary words of any
+language that the texts are written in are cheap. What stands in a credential
+context is not counted: a credential does not make itself a word.
+
 A null text holds no secrets. Repeated rows are scanned alike; texts of any length
 are scanned whole.
 """
@@ -15,10 +19,12 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laneform.llm.batches import slices
 from laneform.tables import read
@@ -36,7 +42,8 @@ COMMON = """password admin welcome login letmein monkey dragon master secret sha
 baseball superman batman trustno test guest user root changeme default hello freedom whatever summer winter spring
 autumn love money computer internet server example sample dummy token your my the none null true false key""".split()
 RANK = {w: i + 1 for i, w in enumerate(COMMON)}
-LONGEST = max(map(len, COMMON))
+WORD = re.compile(r"[^\W\d_]{3,}")
+LONGEST = 32  # letters of a word
 ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 NEXT = {a + b for row in ROWS for a, b in zip(row, row[1:])} | {b + a for row in ROWS for a, b in zip(row, row[1:])}
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
@@ -44,7 +51,33 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[1
 BRUTE = 1.0  # powers of ten for each character that fits no pattern
 
 
-def guess_cost(value: str) -> float:
+def word_ranks(docs: DataFrame, text: str = "text", most: int = 100_000, least: int = 3) -> dict[str, int]:
+    """Ranks, from 1, of the ``most`` words that the most texts have, and at least ``least``; passwords' words keep a better rank.
+
+    Only these words, a few megabytes at most, reach the driver.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count: Counter[str] = Counter()
+
+        def flush() -> pa.RecordBatch:
+            out = pa.RecordBatch.from_arrays([pa.array(count.keys(), pa.string()), pa.array(count.values(), pa.int64())], ["word", "n"])
+            count.clear()
+            return out
+
+        for batch in slices(batches, "text"):
+            for x in batch.column("text").to_pylist():
+                count.update({w for w in WORD.findall(CONTEXT.sub(" ", x or "").lower()) if len(w) <= LONGEST})
+            if len(count) > 500_000:
+                yield flush()
+        yield flush()
+
+    counts = docs.selectExpr(f"`{text}` text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(most).collect()
+    ranks = {row.word: i + 1 for i, row in enumerate(top)}
+    return ranks | {w: min(i, ranks.get(w, i)) for w, i in RANK.items()}
+
+
+def guess_cost(value: str, ranks: dict[str, int] = RANK) -> float:
     """The log10 of the guesses that the cheapest segmentation of ``value`` needs.
 
     Repeats and keyboard walks extend from the state before them, so the time is
@@ -59,7 +92,7 @@ def guess_cost(value: str) -> float:
     for i in range(1, n + 1):
         cost = best[i - 1] + BRUTE
         for k in range(max(0, i - LONGEST), i - 1):
-            rank = RANK.get(low[k:i])
+            rank = ranks.get(low[k:i])
             if rank:
                 cost = min(cost, best[k] + math.log10(rank) + (0.0 if low[k:i] == value[k:i] else 0.3) + 0.3)
         for k, price in ends.get(i, ()):
@@ -76,13 +109,13 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def spans_of(text: str | None, min_cost: float = 8.0) -> list[tuple[int, int, int]]:
+def spans_of(text: str | None, min_cost: float = 8.0, ranks: dict[str, int] = RANK) -> list[tuple[int, int, int]]:
     """(start, index into KINDS, end) of every secret, by start and then kind, in characters."""
     text = text or ""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1]) >= min_cost]
+    found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1], ranks) >= min_cost]
     return sorted(found)
 
 
@@ -94,12 +127,13 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_cost:
     """Per row: counts by kind, a digest of the spans the patterns found, and all spans as ``kind:start:end``."""
     schema = pa.schema([("n_assign", pa.int64()), ("n_access", pa.int64()), ("n_hex", pa.int64()),
                         ("base_sha256", pa.string()), ("spans", pa.string()), ("n_guess", pa.int64())])
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows = []
             for x in batch.column("text").to_pylist():
-                spans = spans_of(x, min_cost)
+                spans = spans_of(x, min_cost, ranks.value)
                 count = [sum(k == kind for _, k, _ in spans) for kind in range(4)]
                 base = _joined([s for s in spans if s[1] < 3])
                 rows.append((*count[:3], hashlib.sha256(base.encode()).hexdigest(), _joined(spans), count[3]))
