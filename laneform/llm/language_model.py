@@ -1,17 +1,18 @@
 """A hierarchical Pitman-Yor language model that rates whole corpora.
 
-Every word is a dish served in the restaurant of the word before it. Contexts are
-hashed into a fixed number of restaurants, which all share one parent, the
-restaurant of words without context; its own parent is the uniform distribution
-over the vocabulary and one unknown word. How many tables serve a dish decides how
-much of its count reaches the parent. Gibbs sweeps draw these numbers in turn from
-their distribution given everything else, and scores average the predictive
-probabilities over the sweeps.
+Every word is a dish served in the restaurant of the word before it. All these
+restaurants share one parent, the restaurant of words without context; its own
+parent is the uniform distribution over the vocabulary and one unknown word. How
+many tables serve a dish decides how much of its count reaches the parent. Gibbs
+sweeps draw these numbers in turn from their distribution given everything else;
+scores average the predictive probabilities over the sweeps after a burn-in.
 
 Words are spread over buckets by hash. Each chunk of documents sends a bucket only
 its distinct (word, context) pairs with their counts and gets their probabilities
 back, so a word that makes up a third of the corpus weighs no more than others.
-Only the sums of the restaurants, a few hundred numbers, pass through the driver.
+The customers and tables of each restaurant are summed over the buckets in Spark,
+by parts of the contexts' hashes, and sent back to the buckets that serve it. Only
+four sums of the parent pass through the driver.
 
 A null text is an empty one, which is its end alone; a null id counts as training
 text; repeated rows each count and are rated alike.
@@ -20,10 +21,11 @@ text; repeated rows each count and are rated alike.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,6 @@ from pyspark.sql import functions as F
 from laneform.llm.batches import slices
 from laneform.tables import Scratch, read
 
-CONTEXTS = 256
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 END = np.uint64(0x5851F42D4C957F00)
@@ -52,18 +53,23 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (the low byte free) of the words and ends of all texts, and how many each text has."""
+    """Hashes of the words and ends of all texts, and how many each text has."""
     raw = [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
     data = np.frombuffer(b"\n" + b"\n".join(raw) + b"\n", np.uint8)
     space = SPACE[data]
     start, stop = np.flatnonzero(space[:-1] & ~space[1:]) + 1, np.flatnonzero(~space[:-1] & space[1:]) + 1
     room = 1 << (len(data)).bit_length()
     total = np.r_[np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(int(BASE), room)[:len(data)])]
-    words = _mix((total[stop] - total[start]) * _powers(int(BACK), room)[start]) & ~np.uint64(255)
+    words = _mix((total[stop] - total[start]) * _powers(int(BACK), room)[start])
     last = np.searchsorted(start, np.cumsum([len(x) + 1 for x in raw]))
     return np.insert(words, last, END), np.diff(np.r_[0, last]) + 1
 
 
+def _cuts(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Where each of ``parts`` equal ranges begins among sorted hashes, and the end."""
+    return np.searchsorted((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+
+
 def chunks(docs: DataFrame, buckets: int, size: int = 2_000_000) -> DataFrame:
     """One row for each chunk of documents and bucket of words.
 
@@ -77,26 +83,26 @@ def chunks(docs: DataFrame, buckets: int, size: int = 2_000_000) -> DataFrame:
 
         def flush() -> pa.RecordBatch:
             word, count = np.concatenate(words), np.concatenate(counts)
-            context = _mix(np.r_[END, word[:-1]]) >> np.uint64(56)
             doc = np.repeat(np.arange(len(count), dtype=np.uint32), count)
-            key = word | context
+            code, names = pd.factorize(word, sort=True)
+            key = code << 32 | np.r_[np.searchsorted(names, END), code[:-1]]
             order = np.argsort(key, kind="stable")
             key, doc = key[order], doc[order]
             first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             taught = np.add.reduceat(~np.array(held)[doc], first, dtype=np.uint32)
             seen = np.diff(np.r_[first, len(key)]).astype(np.uint32)
-            pair = key[first]
-            cut = np.searchsorted((pair >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
+            dish, context = names[key[first] >> 32], names[key[first] & 0xFFFFFFFF]
+            cut = _cuts(dish, buckets)
             rows = [{"chunk": number, "bucket": -1, "docs": np.array([-1 if i is None else i for i in ids], "<i8").tobytes(),
                      "seen": count.astype("<u4").tobytes(), "taught": np.array(held, np.uint8).tobytes(),
                      "runs": np.array([i is None for i in ids], np.uint8).tobytes()}]
             for b, (i, j) in enumerate(zip(cut[:-1].tolist(), cut[1:].tolist(), strict=True)):
                 if i < j:
-                    own = pair[i:j] & ~np.uint64(255)
+                    own = dish[i:j]
                     new = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
                     rows.append({"chunk": number, "bucket": b, "words": own[new].tobytes(),
-                                 "runs": np.diff(np.r_[new, len(own)]).astype("<u2").tobytes(),
-                                 "contexts": (pair[i:j] & np.uint64(255)).astype(np.uint8).tobytes(),
+                                 "runs": np.diff(np.r_[new, len(own)]).astype("<u4").tobytes(),
+                                 "contexts": context[i:j].tobytes(),
                                  "taught": taught[i:j].tobytes(), "seen": seen[i:j].tobytes(),
                                  "docs": doc[first[i]:(first[j] if j < len(first) else len(doc))].astype(
                                      "<u2" if len(count) < 1 << 16 else "<u4").tobytes()})
@@ -160,92 +166,106 @@ class Seating:
 class Model:
     """Strengths and discounts of the context restaurants and of their parent."""
 
-    def __init__(self, strength: float = 200.0, discount: float = 0.6, top_strength: float = 100.0, top_discount: float = 0.7):
+    def __init__(self, strength: float = 5.0, discount: float = 0.6, top_strength: float = 100.0, top_discount: float = 0.7):
         self.strength, self.discount = strength, discount
         self.top_strength, self.top_discount = top_strength, top_discount
 
-    def sweeps(self, pair: np.ndarray, count: np.ndarray, sums: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
-        """The states of a bucket's dishes: (word by pair, tables by pair, customers and tables above by word).
+    def draw(self, dishes: Dishes, tables: np.ndarray, top: np.ndarray, total: np.ndarray, parent: np.ndarray,
+             sweep: int) -> tuple[np.ndarray, np.ndarray]:
+        """New tables of the dishes with several customers and of the parent's; ``total`` has the tables of those dishes' restaurants."""
+        rng = np.random.default_rng([int(dishes.names[0]), sweep])
+        chance = self.parent(dishes.above(tables), top, parent)[dishes.word[dishes.several]]
+        tables = Seating(self.discount).draw(rng, dishes.count[dishes.several], (self.strength + self.discount * total) * chance)
+        above = dishes.above(tables)
+        return tables, Seating(self.top_discount).draw(rng, above, np.full(len(above), self.new(parent)))
 
-        The first state has one table for each dish; each later one is drawn with the
-        sums over all buckets of the state before.
-        """
-        word = np.cumsum(np.r_[False, pair[1:] >> np.uint64(8) != pair[:-1] >> np.uint64(8)])
-        n_words, context = (int(word[-1]) + 1 if len(word) else 0), (pair & np.uint64(255)).astype(np.int64)
-        tables = np.minimum(count, 1)
-        above = np.bincount(word, tables, n_words).astype(np.int64)
-        top = np.minimum(above, 1)
-        yield word, tables, above, top
-        low, high = Seating(self.discount), Seating(self.top_discount)
-        for k, total in enumerate(sums):
-            rng = np.random.default_rng([int(pair[0]) if len(pair) else 0, k])
-            parent = self.parent(above, top, total)
-            tables = low.draw(rng, count, (self.strength + self.discount * total[1][context]) * parent[word])
-            above = np.bincount(word, tables, n_words).astype(np.int64)
-            top = high.draw(rng, above, np.full(n_words, (self.top_strength + self.top_discount * total[3][0]) / (total[3][1] + 1)))
-            yield word, tables, above, top
-
-    def parent(self, above: np.ndarray, top: np.ndarray, total: np.ndarray) -> np.ndarray:
+    def new(self, parent: np.ndarray) -> float:
+        """The weight of a new table for one word in the parent; ``parent`` holds its customers, tables and vocabulary."""
+        return (self.top_strength + self.top_discount * parent[1]) / (parent[2] + 1)
+
+    def parent(self, above: np.ndarray, top: np.ndarray, parent: np.ndarray) -> np.ndarray:
         """The probability of each word without context."""
-        new = (self.top_strength + self.top_discount * total[3][0]) / (total[3][1] + 1)
-        return (above - self.top_discount * top + new) / (self.top_strength + total[2][0])
+        return (above - self.top_discount * top + self.new(parent)) / (self.top_strength + parent[0])
+
+    def predict(self, dishes: Dishes, tables: np.ndarray, top: np.ndarray, customers: np.ndarray, total: np.ndarray,
+                parent: np.ndarray) -> np.ndarray:
+        """The probability of each pair's word after its context, from the customers and tables by context."""
+        own = np.minimum(dishes.count, 1)
+        own[dishes.several] = tables
+        back = (self.strength + self.discount * total[dishes.context]) * self.parent(dishes.above(tables), top, parent)[dishes.word]
+        return (dishes.count - self.discount * own + back) / (self.strength + customers[dishes.context])
+
+
+class Dishes:
+    """The distinct pairs of a bucket: places of word and context among the sorted ``names`` and ``contexts``, and training counts."""
+
+    def __init__(self, rows: list[dict]):
+        own = np.concatenate([np.repeat(np.frombuffer(r["words"], "<u8"), np.frombuffer(r["runs"], "<u4")) for r in rows])
+        word, self.names = pd.factorize(own, sort=True)
+        context, self.contexts = pd.factorize(np.concatenate([np.frombuffer(r["contexts"], "<u8") for r in rows]), sort=True)
+        pair, self.at = np.unique(word << 32 | context, return_inverse=True)
+        self.word, self.context = pair >> 32, pair & 0xFFFFFFFF
+        self.count = np.bincount(self.at, np.concatenate([np.frombuffer(r["taught"], "<u4") for r in rows])).astype(np.int64)
+        self.several = np.flatnonzero(self.count > 1)
+        self.shared = np.unique(self.context[self.several])  # contexts whose tables can change here
+
+    def above(self, tables: np.ndarray) -> np.ndarray:
+        """Customers that each word sends to the parent, given the tables of dishes with several customers."""
+        one = np.bincount(self.word, self.count == 1, len(self.names))
+        return (one + np.bincount(self.word[self.several], tables, len(self.names))).astype(np.int64)
+
+
+STATE = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("sweep", pa.int32()), ("contexts", pa.binary()), ("values", pa.binary()),
+                   ("tables", pa.binary()), ("top", pa.binary()), ("sums", pa.list_(pa.int64()))])
+STATE_SQL = "bucket int, part int, sweep int, contexts binary, values binary, tables binary, top binary, sums array<long>"
+
+
+def _state(bucket: int, sweep: int, dishes: Dishes, tables: np.ndarray, top: np.ndarray, kinds: np.ndarray, contexts: np.ndarray,
+           values: np.ndarray, parts: int) -> pa.Table:
+    """A bucket's state (part -1, with ``kinds``, the dishes of each shared restaurant) and, by part, ``values`` to be summed by context."""
+    rows = [{"bucket": bucket, "part": -1, "sweep": sweep, "values": kinds.astype("<i8").tobytes(), "tables": tables.astype("<u4").tobytes(),
+             "top": top.astype("<u4").tobytes(),
+             "sums": [int(dishes.above(tables).sum()), int(top.sum()), int((top > 0).sum()), int(dishes.count.sum())]}]
+    cut = _cuts(contexts, parts).tolist()
+    rows += [{"bucket": bucket, "part": p, "sweep": sweep, "contexts": contexts[i:j].tobytes(), "values": values[:, i:j].astype("<i8").tobytes()}
+             for p, (i, j) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if i < j]
+    return pa.Table.from_pylist(rows, STATE)
+
+
+def _totals(found: list[DataFrame], sweeps: list[int]) -> DataFrame:
+    """The sums over all buckets of what ``sweeps`` found, sent to each bucket for its contexts in the first of them."""
+    begin = dict(zip(sweeps, np.cumsum([0, *(2 if k == 0 else 1 for k in sweeps[:-1])]).tolist(), strict=True))
+    height = sum(2 if k == 0 else 1 for k in sweeps)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        rows = table.select(["bucket", "part", "sweep", "contexts", "values"]).to_pylist()
+        at, names = pd.factorize(np.concatenate([np.frombuffer(r["contexts"], "<u8") for r in rows]))
+        total, start, asked = np.zeros((height, len(names)), np.int64), 0, []
+        for r in rows:
+            values = np.frombuffer(r["values"], "<i8").reshape(2 if r["sweep"] == 0 else 1, -1)
+            own = at[start:start + values.shape[1]]
+            start += len(own)
+            total[begin[r["sweep"]]:begin[r["sweep"]] + len(values), own] += values
+            if r["sweep"] == sweeps[0]:
+                asked.append((r, own))
+        return pa.Table.from_pylist([{"bucket": r["bucket"], "part": r["part"], "sweep": r["sweep"], "values": total[:, own].tobytes()}
+                                     for r, own in asked], STATE)
 
-    def predict(self, pair: np.ndarray, count: np.ndarray, state: tuple, total: np.ndarray) -> np.ndarray:
-        """The probability of each pair's word after its context."""
-        word, tables, above, top = state
-        context = (pair & np.uint64(255)).astype(np.int64)
-        back = (self.strength + self.discount * total[1][context]) * self.parent(above, top, total)[word]
-        return (count - self.discount * tables + back) / (self.strength + total[0][context])
+    return reduce(DataFrame.unionAll, found).where("part >= 0").groupBy("part").applyInArrow(add_up, STATE_SQL)
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each bucket its rows, the distinct pairs, their counts and where each row's pairs are among them."""
-    def merged(rows: list[dict]) -> tuple:
-        keys, taught = [], []
-        for r in rows:
-            own = np.repeat(np.frombuffer(r["words"], "<u8"), np.frombuffer(r["runs"], "<u2"))
-            keys.append(own | np.frombuffer(r["contexts"], np.uint8))
-            taught.append(np.frombuffer(r["taught"], "<u4"))
-        pair, at = np.unique(np.concatenate(keys), return_inverse=True)
-        return rows, pair, np.bincount(at, np.concatenate(taught), len(pair)).astype(np.int64), at
-
-    held: list[dict] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if held and held[0]["bucket"] != row["bucket"]:
-                yield merged(held)
-                held = []
-            held.append(row)
-    if held:
-        yield merged(held)
-
-
-def _sums(stats: DataFrame, model: Model, before: list[np.ndarray]) -> np.ndarray:
-    """Over all buckets, after as many sweeps as there are ``before``: rows customers and tables by context, then customers
-    of the parent, then its tables, the vocabulary and all training tokens."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((4, CONTEXTS))
-        for _, pair, count, _ in _by_bucket(batches):
-            context = (pair & np.uint64(255)).astype(np.int64)
-            *_, (word, tables, above, top) = model.sweeps(pair, count, before)
-            total[0] += np.bincount(context, count, CONTEXTS)
-            total[1] += np.bincount(context, tables, CONTEXTS)
-            total[2, 0] += above.sum()
-            total[3, :3] += top.sum(), (above > 0).sum(), count.sum()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(4 * CONTEXTS)), pa.array(total.ravel())], ["at", "value"])
-
-    out = np.zeros(4 * CONTEXTS)
-    for at, value in stats.mapInArrow(run, "at long, value double").groupBy("at").sum("value").collect():
-        out[at] = value
-    return out.reshape(4, CONTEXTS)
-
-
-def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Model | None = None, sweeps: int = 2,
-          bucket_bytes: int = 12 << 20) -> DataFrame:
+def _received(rows: list[dict], height: int) -> np.ndarray:
+    """What :func:`_totals` sent to a bucket, by context."""
+    parts = sorted((r for r in rows if r["part"] >= 0), key=lambda r: r["part"])
+    return np.concatenate([np.zeros((height, 0), np.int64), *(np.frombuffer(r["values"], "<i8").reshape(height, -1) for r in parts)], 1)
+
+
+def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Model | None = None, sweeps: int = 4,
+          burn_in: int = 3, bucket_bytes: int = 12 << 20) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, perplexity) for every row.
 
     Documents whose id has a CRC-32 with remainder 2 by 7 are held out from
-    learning. ``base_score`` is that of single words with one added to every count.
+    learning. ``score`` averages ``sweeps`` states after ``burn_in`` others. ``base_score`` is that of single words with one added to every count.
     """
     model = model or Model()
     rows = docs.selectExpr(f"cast(`{doc_id}` as long) doc_id", f"`{text}` text")
@@ -254,27 +274,66 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Mo
     scratch = Scratch(docs.sparkSession, "language_model")
     cut = scratch.stage(chunks(rows, buckets), "chunks")
     stats = cut.where("bucket >= 0").select("chunk", "bucket", "words", "runs", "contexts", "taught")
-    stats = stats.repartition(buckets, "bucket").sortWithinPartitions("bucket", "chunk").checkpoint()
-    sums: list[np.ndarray] = []
-    for _ in range(sweeps + 1):
-        sums.append(_sums(stats, model, sums))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, pair, count, at in _by_bucket(batches):
-            states = model.sweeps(pair, count, sums[:-1])
-            next(states)
-            chance = sum(model.predict(pair, count, s, t) for s, t in zip(states, sums[1:], strict=True)) / sweeps
-            word = np.cumsum(np.r_[False, pair[1:] >> np.uint64(8) != pair[:-1] >> np.uint64(8)])
-            known = np.bincount(word, count)[word].astype("<u4")
-            log, start = np.log10(chance).astype("<f4"), 0
-            for r in rows:
-                own = at[start:start + len(r["contexts"])]
-                start += len(own)
-                yield pa.RecordBatch.from_pylist([{"chunk": r["chunk"], "bucket": r["bucket"], "log": log[own].tobytes(),
-                                                   "known": known[own].tobytes()}], pa.schema(
-                    [("chunk", pa.int64()), ("bucket", pa.int32()), ("log", pa.binary()), ("known", pa.binary())]))
-
-    n, vocabulary = int(sums[0][3, 2]), int(sums[0][3, 1])
+    # Only a plan that is not adaptive hands its partitioning on, which saves a shuffle of all pairs in every sweep.
+    adaptive = docs.sparkSession.conf.get("spark.sql.adaptive.enabled")
+    docs.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stats = stats.repartition(buckets, "bucket").checkpoint()
+    finally:
+        docs.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+    def seat(rows: pa.Table) -> pa.Table:
+        """The first state has one table for each dish."""
+        dishes = Dishes(rows.to_pylist())
+        tables = np.ones(len(dishes.several), np.int64)
+        values = np.stack([np.bincount(dishes.context, x, len(dishes.contexts)) for x in (dishes.count, dishes.count > 0)])
+        return _state(rows["bucket"][0].as_py(), 0, dishes, tables, np.minimum(dishes.above(tables), 1), np.zeros(0), dishes.contexts, values, buckets)
+
+    def sweep(number: int, parent: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def run(rows: pa.Table, back: pa.Table) -> pa.Table:
+            dishes, got = Dishes(rows.to_pylist()), back.to_pylist()
+            old = next(r for r in got if r["part"] < 0)
+            if number == 1:
+                kinds = total = _received(got, 2)[1][dishes.shared]
+            else:
+                kinds = np.frombuffer(old["values"], "<i8")
+                total = kinds + _received(got, 1)[0]
+            place = np.searchsorted(dishes.shared, dishes.context[dishes.several])
+            tables, top = model.draw(dishes, np.frombuffer(old["tables"], "<u4"), np.frombuffer(old["top"], "<u4"), total[place], parent, number)
+            more = np.bincount(place, tables - 1, len(dishes.shared))[None]
+            return _state(old["bucket"], number, dishes, tables, top, kinds, dishes.contexts[dishes.shared], more, buckets)
+        return run
+
+    def sums(found: DataFrame) -> np.ndarray:
+        return np.array([x or 0 for x in found.where("part < 0").select(*(F.sum(F.col("sums")[k]) for k in range(4))).first()], float)
+
+    states = [scratch.stage(stats.groupBy("bucket").applyInArrow(seat, STATE_SQL), "sweep0")]
+    parents = [sums(states[0])]
+    for k in range(1, burn_in + sweeps + 1):
+        back = _totals(states[-1:], [k - 1]).unionAll(states[-1].where("part < 0"))
+        states.append(scratch.stage(stats.groupBy("bucket").cogroup(back.groupBy("bucket")).applyInArrow(
+            sweep(k, parents[-1]), STATE_SQL), f"sweep{k}"))
+        parents.append(sums(states[-1]))
+        if 1 < k <= burn_in + 1:
+            scratch.remove(f"sweep{k - 1}")
+    kept = list(range(burn_in + 1, burn_in + sweeps + 1))
+
+    def answer(table: pa.Table, back: pa.Table) -> pa.Table:
+        rows, got = table.to_pylist(), back.to_pylist()
+        dishes = Dishes(rows)
+        customers, kinds, *more = _received(got, 2 + sweeps)
+        state = {r["sweep"]: r for r in got if r["part"] < 0}
+        chance = sum(model.predict(dishes, np.frombuffer(state[k]["tables"], "<u4"), np.frombuffer(state[k]["top"], "<u4"), customers,
+                                   kinds + x, parents[k]) for k, x in zip(kept, more, strict=True)) / sweeps
+        known = np.bincount(dishes.word, dishes.count)[dishes.word].astype("<u4")
+        log, start, out = np.log10(chance).astype("<f4"), 0, []
+        for r in rows:
+            own = dishes.at[start:start + len(r["contexts"]) // 8]
+            start += len(own)
+            out.append({"chunk": r["chunk"], "bucket": r["bucket"], "log": log[own].tobytes(), "known": known[own].tobytes()})
+        return pa.Table.from_pylist(out, pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("log", pa.binary()), ("known", pa.binary())]))
+
+    n, vocabulary = int(parents[0][3]), int(parents[0][2])
 
     def add_up(asked: pa.Table, answers: pa.Table) -> pa.Table:
         asked = {r["bucket"]: r for r in asked.to_pylist()}
@@ -294,7 +353,10 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Mo
             "n_known": totals[2].astype(np.int64), "train_tokens": np.full(len(ids), n), "base_score": totals[1],
             "score": totals[0], "perplexity": 10 ** (-totals[0] / lengths)})
 
-    answers = stats.mapInArrow(answer, "chunk long, bucket int, log binary, known binary")
+    back = _totals([states[0], *(states[k] for k in kept)], [0, *kept])
+    back = reduce(DataFrame.unionAll, (states[k].where("part < 0") for k in kept), back)
+    answers = stats.groupBy("bucket").cogroup(back.groupBy("bucket")).applyInArrow(
+        answer, "chunk long, bucket int, log binary, known binary")
     asked = cut.select("chunk", "bucket", "seen", "docs", F.when(F.col("bucket") < 0, F.col("taught")).alias("taught"),
                        F.when(F.col("bucket") < 0, F.col("runs")).alias("runs"))
     return asked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(

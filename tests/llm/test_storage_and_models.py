@@ -106,6 +106,18 @@ def test_language_model_beats_single_words(spark, docs, texts, empty):
     assert language_model.score(empty).count() == 0
 
 
+def test_each_previous_word_is_a_context_of_its_own(spark):
+    rng = np.random.default_rng(4)
+    after, rows = rng.permutation(3000), []
+    for i in range(600):  # each of 3,000 words has one next word
+        words = [int(rng.integers(0, 3000))]
+        while len(words) < 60:
+            words.append(int(after[words[-1]]))
+        rows.append((i, " ".join(f"w{w}" for w in words)))
+    held = [r for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.held_out]
+    assert sum(r.score for r in held) > -0.5 * sum(r.n_tokens for r in held)
+
+
 def test_table_counts_follow_their_distribution():
     seating, rng = language_model.Seating(0.5), np.random.default_rng(1)
     # Two customers share a table with weight 1 - 0.5 against the weight of a new one.
