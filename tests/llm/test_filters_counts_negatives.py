@@ -3,12 +3,14 @@
 import random
 import re
 from itertools import permutations
+from math import floor, isfinite
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from laneform.llm import filter_audit, token_counts
+from laneform.llm import filter_audit, hard_negatives, token_counts
 
 
 def brute_audit(rows, labels):
@@ -87,3 +89,57 @@ def test_token_counts_of_odd_strings():
 def test_token_counts_refuse_other_tokenizers(spark, docs):
     with pytest.raises(ValueError, match="byte-level"):
         token_counts.count_tokens(docs, token_counts.default_tokenizer().replace("byte_bpe_50k", "word_bpe_49k"))
+
+
+def brute_negatives(rows, every, positives, negatives):
+    """Scores of all pairs, sorted. ``rows``: (id, components, label)."""
+    rows = sorted({(i, label, tuple(floor(256 * x) for x in v)) for i, v, label in rows
+                   if None not in (i, v, label) and all(x is not None and isfinite(x) for x in v)})
+    anchors = {}
+    for i, label, v in rows:
+        if i % every == 0:
+            anchors.setdefault(i, (label, v))
+    out = []
+    for i, (label, v) in anchors.items():
+        scored = sorted((-sum(a * b for a, b in zip(v, w)), j, k) for j, k, w in rows if j != i)
+        for p, j, _ in [x for x in scored if x[2] == label][:positives]:
+            hits = [x for x in scored if x[2] != label and -30 * p <= -100 * x[0] <= -90 * p]
+            out += [(i, j, r, h, -p, -n) for r, (n, h, _) in enumerate(hits[:negatives], 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("sample", [40, 4096])
+def test_hard_negatives_equal_brute_force(spark, sample):
+    rnd = random.Random(8)
+    centres = [[rnd.gauss(0, 1) for _ in range(6)] for _ in range(7)]
+    rows = []
+    for i in range(900):
+        c = rnd.randrange(7)
+        rows.append((i, [x + rnd.gauss(0, 0.3) for x in centres[c]], c if i % 5 else rnd.randrange(7)))
+    rows += [(i, rows[3][1], 2) for i in range(900, 1200)]  # one very common vector
+    rows += [rows[20], (40, rows[41][1], 3), (1201, None, 1), (1202, [1.0, None, 0.0, 0.0, 0.0, 0.0], 1), (1203, [float("nan")] * 6, 1),
+             (1204, rows[5][1], None), (None, rows[5][1], 1), (1220, [0.0] * 6, 1), (1240, [0.5], 2), (1241, [float("inf")], 2)]
+    table = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, label int, id string").repartition(3)
+    found = hard_negatives.mine(table, F.col("id") % 20 == 0, positives=3, negatives=4, sample=sample, batch=25)
+    assert sorted(map(tuple, found.collect())) == brute_negatives(rows, 20, 3, 4)
+
+
+def test_hard_negatives_of_nothing(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    assert hard_negatives.mine(none, F.col("id") % 2 == 0).count() == 0
+    alone = spark.createDataFrame([(0, [1.0], 1), (1, [1.0], 2)], none.schema)
+    assert hard_negatives.mine(alone, F.col("id") % 2 == 0).count() == 0
+
+
+def test_tree_leaves_subtrees_out():
+    """Clusters far apart: an anchor reaches few leaves, and all rows in its window are in them."""
+    rnd = np.random.default_rng(4)
+    rows = np.round(np.repeat(rnd.normal(0, 900, (20, 8)), 100, 0) + rnd.normal(0, 9, (2000, 8)))
+    tree = hard_negatives.Tree(rows[::4])
+    leaves = tree.place(rows, widen=True)
+    length = (rows * rows).sum(1)
+    scores = rows[:50] @ rows.T
+    low, high = np.sort(scores, 1)[:, [-40, -1]].T
+    reach = tree.reach(rows[:50], low, high, length.min(), length.max())
+    assert all(a in reach[leaves[x]] for a, x in zip(*np.nonzero(scores >= low[:, None])))
+    assert sum(map(len, reach.values())) < 0.8 * 50 * tree.leaves
