@@ -18,9 +18,10 @@ running the batch refresh once per file, in file order ``(file_date, path)``:
 * Form features of the appended result races are computed against the full
   stored history and appended to the form store.
 
-All state lives in tables below ``store``; every append is an anti-join on
-``race_code`` against what is stored, so a replayed batch appends nothing and a
-restart from the checkpoint resumes without duplicates.
+All state lives in tables below ``store``. A batch first records the high-water
+mark it starts from and then writes its rows into folders of its own, so a batch
+that was stopped and is replayed leaves what one clean run leaves. A batch that
+was finished is not run again.
 """
 
 from __future__ import annotations
@@ -98,9 +99,15 @@ def ingest_batch(spark: SparkSession, base_dir: str, store: str, reports: DataFr
     """Append the races of one batch of landed files to the tables and form store under ``store``."""
     configure(spark)
     reports = reports.persist()
+    # A new checkpoint numbers its batches from 0 again, so the files are part of the name.
+    files_key = reports.agg(F.coalesce(F.sum(F.xxhash64("path", "length").cast("decimal(38,0)")), F.lit(0))).first()[0]
+    tag = f"{tag}-{int(files_key) % (1 << 64):016x}"
+    if RP.batch_ended(spark, store, tag):
+        reports.unpersist()
+        return
     venues = tables.read(spark, base_dir, "venues")
     cs = RP.java_charset(charset)
-    h0 = RP.high_water_mark(spark, base_dir, store)
+    h0 = RP.begin_batch(spark, base_dir, store, reports, tag)
     races = R.result_races(reports, venues, cs)
     # One row per landed file of the batch; broadcast only below the checked bound.
     files = tables.broadcast_if_small(_kept_files(reports, races, h0))
@@ -110,13 +117,9 @@ def ingest_batch(spark: SparkSession, base_dir: str, store: str, reports: DataFr
     prg_races = prog_races.join(_first_file(prog_races, files), ["path", "race_code"], "left_semi")
     RP.append_rejects(spark, store, RP.rejected(*(x.join(files, "path", "left_semi") for x in (
         reports, races, R.programme_entrant_lines(prog_races))), cs))
-    for name, df in RP.parsed_tables(res_races, R.programme_entrant_lines(prg_races)).items():
-        known = RP.stored_race_codes(spark, base_dir, store, name)
-        new = df.join(known, "race_code", "left_anti")
-        (RP._stored_form(name, new).withColumn("batch_id", F.lit(tag))
-         .select(*[c.split(" ")[0] for c in RP.APPEND_SCHEMAS[name].split(", ")])
-         .write.mode("append").partitionBy("race_month").parquet(f"{store}/{name}"))
+    RP.write_batch(spark, base_dir, store, tag, RP.parsed_tables(res_races, R.programme_entrant_lines(prg_races)))
     _append_form(spark, base_dir, store, tag)
+    RP.end_batch(spark, store, tag)
     reports.unpersist()
 
 

@@ -30,12 +30,26 @@ class Refreshed(NamedTuple):
     store: str
 
 
+class Rebuilt(NamedTuple):
+    """Stored tables of which those rebuilt from the landed reports under ``store`` take the place of the old ones.
+
+    Every job takes one in place of a folder.
+    """
+
+    base: str
+    store: str
+
+
 #: Where a refresh keeps the rows it appends to each table.
 APPENDED = {"race_results": "results", "payouts": "payouts", "race_programmes": "programmes"}
 
 
-def read(spark: SparkSession, base_dir: str | Refreshed, name: str) -> DataFrame:
+def read(spark: SparkSession, base_dir: str | Refreshed | Rebuilt, name: str) -> DataFrame:
     """Read one stored table by name from ``base_dir``, with the rows appended to it if that is ``Refreshed``."""
+    if isinstance(base_dir, Rebuilt):
+        if name not in APPENDED:
+            return read(spark, base_dir.base, name)
+        return spark.read.parquet(f"{base_dir.store}/{APPENDED[name]}").drop("race_month")
     if isinstance(base_dir, Refreshed):
         stored = read(spark, base_dir.base, name)
         if name not in APPENDED:
