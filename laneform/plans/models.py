@@ -1,29 +1,39 @@
 """Model jobs: training table, per-venue classifiers, tuning, scores, card scoring and checks.
 
-Training rows are written once to the shared folder, partitioned by venue,
-and read back: every per-venue fit and every per-venue scoring pass then
-reads only its venue's files, and the long feature plan is cut from lineage.
-Fitted models are saved under the store and reload to identical scores.
+Training rows are written once to the shared folder and read back, which cuts the long
+feature plan from lineage. A model store holds the fitted trees, the encoding of their
+inputs and the racer codes they were trained with, so any later session scores alike.
 """
 
 from __future__ import annotations
 
-import json
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneform import tables
 from laneform.operators import backtest as B
-from laneform.operators import encoding, form, models
+from laneform.operators import boosting, encoding, form, models
+from laneform.operators.cleaning import results_dedup
 from laneform.operators.scoring import holdout_scores
-from laneform.plans.pages import card_features
+from laneform.operators.split import race_positions
+from laneform.plans.pages import PAGE_REJECT_SCHEMA, card_features
 from laneform.session import configure, run_dir
 from laneform.sources import pages as P
 
-# Fitted banks of this process, per Spark application and table folder.
-_BANKS: dict = {}
+
+class Trained(NamedTuple):
+    """Fitted models with the racer codes they know, their training table and their holdout scores."""
+
+    bank: models.Bank
+    racers: DataFrame
+    rows: DataFrame
+    scores: DataFrame
+
+
+# Fits of this process, by Spark application and what the tables held.
+_FITS: dict[tuple, Trained] = {}
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -31,57 +41,51 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return tables.read(spark, base_dir, name)
 
 
-def _training(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Training rows of the stored tables, written once per run and read back by venue."""
-    path = run_dir(spark, "training")
-    results = _t(spark, base_dir, "race_results")
+def _training(spark: SparkSession, results: DataFrame, programmes: DataFrame, test_size: float = 0.3) -> tuple[DataFrame, DataFrame]:
+    """Training rows of the given tables and the racer codes used in them, each written once and read back."""
+    racers = tables.stage(encoding.encode_ids(results), run_dir(spark, "racers"))
     hist = tables.stage(form.history_rows(results), run_dir(spark, "history"))
     feats = form.form_features(hist, hist.select(*form.TARGET_COLUMNS))
-    rows = models.training_rows(results, _t(spark, base_dir, "race_programmes"), feats)
-    return _by_venue(rows, path)
+    rows = models.training_rows(results, programmes, feats, racers, test_size)
+    return tables.stage(rows, run_dir(spark, "training")), racers
 
 
-def _by_venue(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows by venue, each venue in as few files as its size asks for, and read them back."""
-    rows.hint("rebalance", "venue").write.mode("overwrite").partitionBy("venue").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+def _stored_training(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _training(spark, _t(spark, base_dir, "race_results"), _t(spark, base_dir, "race_programmes"))
 
 
-def trained(spark: SparkSession, base_dir: str, settings: dict | None = None,
-            rows: DataFrame | None = None) -> dict:
-    """Training rows, featurizer and fitted bank for the tables in ``base_dir`` (fitted once)."""
-    key = (spark.sparkContext.applicationId, base_dir, json.dumps(
-        {f"{k[0]}|{k[1]}": vars(v) for k, v in (settings or {}).items()}, sort_keys=True))
-    if key not in _BANKS:
-        rows = rows if rows is not None else _training(spark, base_dir)
-        feat = models.featurizer(rows.where(F.col("split") == "train"))
-        bank = models.fit_bank(rows, feat, settings)
-        path = run_dir(spark, "scores")
-        models.score(bank, rows.where(F.col("split") == "holdout")).write.mode("overwrite").parquet(path)
-        _BANKS[key] = {"rows": rows, "feat": feat, "bank": bank, "scores": spark.read.parquet(path),
-                       "labels": models.feature_labels(feat, rows)}
-    return _BANKS[key]
+def _content(df: DataFrame) -> tuple:
+    """Number of rows and a sum of their hashes: alike for tables with the same rows."""
+    hashes = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    return tuple(df.agg(F.count(F.lit(1)), hashes).first())
 
 
-BANK_KEYS = "venue string, target string"
+def trained(spark: SparkSession, base_dir: str) -> Trained:
+    """Models for the tables in ``base_dir``, fitted once for as long as the tables hold the same rows."""
+    results, programmes = _t(spark, base_dir, "race_results"), _t(spark, base_dir, "race_programmes")
+    key = (spark.sparkContext.applicationId, _content(results), _content(programmes))
+    if key not in _FITS:
+        rows, racers = _training(spark, results, programmes)
+        bank = models.fit_bank(rows, run_dir(spark, "bins"))
+        scores = tables.stage(models.score(bank, rows.where(F.col("split") == "holdout")), run_dir(spark, "scores"))
+        _FITS[key] = Trained(bank, racers, rows, scores)
+    return _FITS[key]
 
 
-def save_bank(spark: SparkSession, bank: dict, path: str) -> None:
-    """Save every model below ``path``, with a table of their venues and targets."""
-    for (venue, target), model in bank.items():
-        model.write().overwrite().save(f"{path}/{venue}_{target}")
-    spark.createDataFrame(sorted(bank), BANK_KEYS).coalesce(1).write.mode("overwrite").parquet(f"{path}/keys")
+def save_models(spark: SparkSession, bank: models.Bank, racers: DataFrame, path: str) -> None:
+    """Store models with the racer codes they know below ``path``."""
+    models.save_bank(spark, bank, path)
+    racers.write.mode("overwrite").parquet(f"{path}/racers")
 
 
-def load_bank(spark: SparkSession, path: str) -> dict:
-    """The models that ``save_bank`` left below ``path``."""
-    keys = [tuple(r) for r in spark.read.schema(BANK_KEYS).parquet(f"{path}/keys").collect()]
-    return {k: PipelineModel.load(f"{path}/{k[0]}_{k[1]}") for k in sorted(keys)}
+def load_models(spark: SparkSession, path: str) -> tuple[models.Bank, DataFrame]:
+    """What :func:`save_models` stored below ``path``."""
+    return models.load_bank(spark, path), spark.read.parquet(f"{path}/racers")
 
 
 def training_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model-ready rows: finishers with programme, pre-race, form, racer code, categories, labels."""
-    return _training(spark, base_dir)
+    return _stored_training(spark, base_dir)[0]
 
 
 def train_models(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
@@ -90,31 +94,25 @@ def train_models(spark: SparkSession, base_dir: str, store: str | None = None) -
     Models are saved under ``{store}/models``.
     """
     t = trained(spark, base_dir)
-    rows, bank = t["rows"], t["bank"]
-    save_bank(spark, bank, f"{store or run_dir(spark, 'models')}/models")
-    hold = rows.where(F.col("split") == "holdout")
-    auc = models.holdout_auc(t["scores"], hold)
-    counts = rows.groupBy("venue", "split").agg(*[F.sum(tg).alias(tg) for tg in models.TARGETS],
-                                                F.count(F.lit(1)).alias("n"))
-    n = counts.groupBy("venue").agg(
-        F.sum(F.when(F.col("split") == "train", F.col("n"))).alias("n_train"),
-        F.coalesce(F.sum(F.when(F.col("split") == "holdout", F.col("n"))), F.lit(0)).alias("n_holdout"))
-    keys = spark.createDataFrame(sorted(bank), "venue string, target string")
+    save_models(spark, t.bank, t.racers, f"{store or run_dir(spark, 'models')}/models")
+    auc = models.holdout_auc(t.scores, t.rows.where(F.col("split") == "holdout"))
+    n = t.rows.groupBy("venue").agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                                    F.count_if(F.col("split") == "holdout").alias("n_holdout"))
+    keys = spark.createDataFrame(sorted(t.bank.models), "venue string, target string")
     return (keys.join(n, "venue", "left").join(auc, ["venue", "target"], "left")
-            .select("venue", "target", F.col("n_train").cast("long").alias("n_train"),
-                    F.col("n_holdout").cast("long").alias("n_holdout"), "auc"))
+            .select("venue", "target", "n_train", "n_holdout", "auc"))
 
 
 def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Holdout probabilities of each venue model and their within-race z-scores."""
-    return trained(spark, base_dir)["scores"].select("race_code", "lane", "target", "probability", "z")
+    return trained(spark, base_dir).scores.select("race_code", "lane", "target", "probability", "z")
 
 
 def model_score_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model z-scores in the layout the backtests read (one row per entrant)."""
     t = trained(spark, base_dir)
-    hold = t["rows"].where(F.col("split") == "holdout")
-    wide = t["scores"].groupBy("race_code", "lane", "venue").agg(
+    hold = t.rows.where(F.col("split") == "holdout")
+    wide = t.scores.groupBy("race_code", "lane", "venue").agg(
         F.max(F.when(F.col("target") == "rank1", F.col("z"))).alias("z_win"),
         F.max(F.when(F.col("target") == "rank3", F.col("z"))).alias("z_top3"))
     return wide.join(hold.select("race_code", "lane", "race_ts"), ["race_code", "lane"])
@@ -127,62 +125,35 @@ def backtest_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most important inputs of each venue model."""
-    t = trained(spark, base_dir)
-    return models.importances(spark, t["bank"], t["labels"], n)
+    return models.importances(spark, trained(spark, base_dir).bank, n)
 
 
-# Settings searched per (venue, target).
-TUNING_GRID = [{"max_depth": d, "n_trees": n} for d in (4, 8) for n in (20, 60)]
+# Settings searched per (venue, target). The number of trees follows from the early stop.
+TUNING_GRID = [boosting.Settings(depth, rate, 40) for depth in (2, 4) for rate in (0.1, 0.3)]
+PARAMS_SCHEMA = "venue string, target string, max_depth int, learning_rate double, n_trees int, logloss double"
 
 
-def tune_models(spark: SparkSession, base_dir: str, store: str | None = None,
-                validation_share: float = 0.2, grid: list[dict] | None = None,
-                rows: DataFrame | None = None) -> DataFrame:
+def tune_models(spark: SparkSession, base_dir: str, store: str | None = None, validation_share: float = 0.2,
+                grid: list[boosting.Settings] | None = None, patience: int = 10, rows: DataFrame | None = None) -> DataFrame:
     """Search classifier settings per venue and target, validating inside the training period.
 
-    The latest ``validation_share`` of each venue's training races validate
-    fits made on the earlier ones; the setting with the lowest validation
-    log loss is stored as a parameter row under ``{store}/params``.
+    The latest ``validation_share`` of each venue's training races judge models grown on the
+    earlier ones. A model stops once ``patience`` trees have brought no lower loss. The setting with
+    the lowest log loss is stored, with its number of trees, under ``{store}/params``.
     """
-    rows = (rows if rows is not None else _training(spark, base_dir)).where(F.col("split") == "train")
-    from laneform.operators.split import race_positions
-
+    rows = (rows if rows is not None else _stored_training(spark, base_dir)[0]).where(F.col("split") == "train")
     races = race_positions(rows.select("venue", "race_code", "race_ts").dropDuplicates(["race_code"]))
-    k = F.bround(F.col("n").cast("double") * F.lit(1.0 - validation_share), 0)
-    part = races.select("race_code", F.when(F.col("seq") <= k, "train").otherwise("holdout").alias("split"))
-    rows = rows.drop("split").join(part, "race_code")
-    path = f"{store or run_dir(spark, 'tuning')}"
-    rows = _by_venue(rows, f"{path}/rows")
-    feat = models.featurizer(rows.where(F.col("split") == "train"))
-    results = []
-    for g in grid or TUNING_GRID:
-        bank = models.fit_bank(rows, feat, _uniform(rows, models.Settings(**g)))
-        hold = rows.where(F.col("split") == "holdout")
-        sc = models.score(bank, hold)
-        lab = hold.select("race_code", "lane", F.inline(F.array(*[
-            F.struct(F.lit(t).alias("target"), F.col(t).alias("y")) for t in models.TARGETS])))
-        p = F.least(F.greatest(F.col("probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
-        ll = (sc.join(lab, ["race_code", "lane", "target"]).groupBy("venue", "target")
-              .agg(F.avg(-(F.col("y") * F.log(p) + (1 - F.col("y")) * F.log(1 - p))).alias("logloss")))
-        results.append(ll.select("venue", "target", F.lit(g["max_depth"]).alias("max_depth"),
-                                 F.lit(g["n_trees"]).alias("n_trees"), "logloss"))
-    allr = results[0]
-    for r in results[1:]:
-        allr = allr.unionByName(r)
-    best = (allr.groupBy("venue", "target")
-            .agg(F.min_by(F.struct("max_depth", "n_trees", "logloss"),
-                          F.struct("logloss", "max_depth", "n_trees")).alias("b"))
-            .select("venue", "target", "b.*"))
-    best.write.mode("overwrite").parquet(f"{path}/params")
-    return spark.read.parquet(f"{path}/params")
-
-
-def _uniform(rows: DataFrame, s: models.Settings) -> dict:
+    late = F.col("seq") > F.bround(F.col("n").cast("double") * F.lit(1.0 - validation_share), 0)
+    rows = rows.join(races.select("race_code", late.alias("valid")), "race_code")
+    path = store or run_dir(spark, "tuning")
     venues = [r[0] for r in rows.select("venue").distinct().collect()]
-    return {(v, t): s for v in venues for t in models.TARGETS}
-
-
-PARAMS_SCHEMA = "venue string, target string, max_depth int, n_trees int, logloss double"
+    settings = {(v, t, k): s for v in venues for t in models.TARGETS for k, s in enumerate(grid or TUNING_GRID)}
+    _, found, loss = models.fit_many(rows, settings, f"{path}/bins", patience)
+    best = {k[:2]: k for k in sorted(found, key=lambda k: (loss[k], k[2]), reverse=True)}
+    params = [(*k[:2], settings[k].max_depth, settings[k].learning_rate, max(1, len(found[k].inputs)),
+               loss[k] if loss[k] < float("inf") else None) for k in sorted(best.values())]
+    spark.createDataFrame(params, PARAMS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
+    return spark.read.schema(PARAMS_SCHEMA).parquet(f"{path}/params")
 
 
 def model_settings_store(spark: SparkSession, base_dir: str, store: str | None = None,
@@ -190,40 +161,37 @@ def model_settings_store(spark: SparkSession, base_dir: str, store: str | None =
     """Save tuned settings and the refitted models in the main or scratch store, then load them.
 
     Returns the loaded settings with the store they came from and whether the
-    reloaded model reproduces the saved model's holdout probabilities.
+    reloaded models reproduce the saved models' holdout probabilities.
     """
     root = f"{store or run_dir(spark, 'settings')}/{'scratch' if scratch else 'main'}"
-    rows = _training(spark, base_dir)
-    params = tune_models(spark, base_dir, f"{root}/tuning", rows=rows)
-    params.write.mode("overwrite").parquet(f"{root}/params")
-    loaded = spark.read.schema(PARAMS_SCHEMA).parquet(f"{root}/params")
-    settings = {(r["venue"], r["target"]): models.Settings(r["max_depth"], r["n_trees"])
-                for r in loaded.collect()}
-    t = trained(spark, base_dir, settings, rows)
-    save_bank(spark, t["bank"], f"{root}/models")
-    again = load_bank(spark, f"{root}/models")
-    hold = t["rows"].where(F.col("split") == "holdout")
-    a = t["scores"].select("race_code", "lane", "target", F.col("probability").alias("p1"))
-    b = models.score(again, hold).select("race_code", "lane", "target", F.col("probability").alias("p2"))
-    same = (a.join(b, ["race_code", "lane", "target"], "full").join(
-        hold.select("race_code", "lane", "venue"), ["race_code", "lane"], "left")
-        .groupBy("venue", "target").agg(F.bool_and(F.col("p1") == F.col("p2")).alias("reload_identical")))
+    rows, racers = _stored_training(spark, base_dir)
+    loaded = tune_models(spark, base_dir, root, rows=rows)
+    settings = {(r["venue"], r["target"]): boosting.Settings(r["max_depth"], r["learning_rate"], r["n_trees"]) for r in loaded.collect()}
+    bank = models.fit_bank(rows, run_dir(spark, "bins"), settings)
+    save_models(spark, bank, racers, f"{root}/models")
+    hold = rows.where(F.col("split") == "holdout")
+    key = ["race_code", "lane", "venue", "target"]
+    now, again = (models.score(b, hold).select(*key, F.col("probability").alias(p))
+                  for b, p in ((bank, "saved"), (load_models(spark, f"{root}/models")[0], "loaded")))
+    same = now.join(again, key, "full").groupBy("venue", "target").agg(
+        F.bool_and(F.col("saved").eqNullSafe(F.col("loaded"))).alias("reload_identical"))
     return (loaded.join(same, ["venue", "target"], "left")
             .withColumn("store", F.lit("scratch" if scratch else "main")))
 
 
 # ---------------------------------------------------------------- serving
 
-def serving_rows(spark: SparkSession, base_dir: str, pages: DataFrame | None = None) -> DataFrame:
+def serving_rows(spark: SparkSession, base_dir: str, pages: DataFrame | None = None, racers: DataFrame | None = None) -> DataFrame:
     """Card-ready entrants with form features, racer codes and model input columns.
 
     ``pages`` defaults to the stored race pages; a stream passes the pages of
-    the races it is scoring.
+    the races it is scoring. ``racers`` are the codes that the models were trained
+    with (those of the stored results by default); an unknown racer has none.
     """
     pages = pages if pages is not None else _t(spark, base_dir, "race_pages")
     results = _t(spark, base_dir, "race_results")
     ready = P.card_ready(P.parse_cards(pages), P.parse_prerace(pages))
-    codes = encoding.encode_ids(results).withColumnRenamed("code", "racer_code")
+    codes = (racers if racers is not None else encoding.encode_ids(results)).withColumnRenamed("code", "racer_code")
     rows = card_features(ready, results).join(codes, "racer_id", "left")
     rows = models.with_derived_inputs(rows).withColumn("venue", F.substring("race_code", 9, 3))
     return rows.select("race_code", "lane", "venue",
@@ -232,34 +200,46 @@ def serving_rows(spark: SparkSession, base_dir: str, pages: DataFrame | None = N
                        *[F.col(c).cast("string").alias(c) for c in encoding.CATEGORIES])
 
 
-def stored_serving_rows(spark: SparkSession, base_dir: str, pages: DataFrame | None = None) -> DataFrame:
-    """Serving rows written once to the shared folder, partitioned by venue, and read back.
-
-    Scoring runs one model per (venue, target); reading a stored table lets
-    each model read only its venue's files instead of recomputing the page
-    parsing and form features once per model.
-    """
-    path = run_dir(spark, "serving")
-    return _by_venue(serving_rows(spark, base_dir, pages), path)
-
-
 def score_upcoming_card(spark: SparkSession, base_dir: str, pages: DataFrame | None = None,
                         store: str | None = None) -> DataFrame:
     """Win and top-3 scores for card entrants with pre-race data; bet when z >= 0.
 
     Uses the models that ``train_models`` saved under ``store``; without one they are fitted.
     """
-    bank = load_bank(spark, f"{store}/models") if store else trained(spark, base_dir)["bank"]
-    sc = models.score(bank, stored_serving_rows(spark, base_dir, pages))
-    return sc.select("race_code", "lane", "target", "probability", "z",
-                     F.coalesce(F.col("z") >= 0, F.lit(False)).alias("bet"))
+    bank, racers = load_models(spark, f"{store}/models") if store else trained(spark, base_dir)[:2]
+    return models.score(bank, serving_rows(spark, base_dir, pages, racers)).select(
+        "race_code", "lane", "target", "probability", "z", F.coalesce(F.col("z") >= 0, F.lit(False)).alias("bet"))
+
+
+def score_archived_cards(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Score every archived card as on its day, beside the finish that followed.
+
+    The models are fitted on the races before the first archived one and stored under
+    ``{store}/models``; if that folder has models, they are used as they are. Form counts only
+    races before the entrant's own, so later results never change a score. Unreadable
+    pages are listed in ``{store}/rejects``.
+    """
+    path = store or run_dir(spark, "archive")
+    pages, results = _t(spark, base_dir, "page_archive"), _t(spark, base_dir, "race_results")
+    rejects = P.card_rejects(pages).unionByName(P.prerace_rejects(pages)).distinct()
+    known = tables.read_or_empty(spark, f"{path}/rejects", PAGE_REJECT_SCHEMA).select("fetch_id")
+    rejects.join(known, "fetch_id", "left_anti").write.mode("append").parquet(f"{path}/rejects")
+    if tables.read_or_empty(spark, f"{path}/models/trees", models.BANK_SCHEMA).isEmpty():
+        first = pages.agg(F.min(F.substring("race_code", 1, 8))).first()[0]
+        before = F.substring("race_code", 1, 8) < F.lit(first)
+        rows, racers = _training(spark, results.where(before), _t(spark, base_dir, "race_programmes").where(before), test_size=0.0)
+        save_models(spark, models.fit_bank(rows, run_dir(spark, "bins")), racers, f"{path}/models")
+    bank, racers = load_models(spark, f"{path}/models")
+    finish = results_dedup(results, ["race_code", "lane", "finish_pos"])
+    return models.score(bank, serving_rows(spark, base_dir, pages, racers)).join(finish, ["race_code", "lane"], "left").select(
+        "race_code", "lane", "target", "probability", "z", "finish_pos")
 
 
 def train_serve_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Differences between training and serving inputs: columns, types, order and levels."""
     vocab = encoding.category_vocabularies(_t(spark, base_dir, "race_results"),
                                            _t(spark, base_dir, "race_programmes"))
-    return input_problems(_training(spark, base_dir).drop("race_ts", "split", *models.TARGETS),
+    return input_problems(training_table(spark, base_dir).drop("race_ts", "split", *models.TARGETS),
                           serving_rows(spark, base_dir), vocab)
 
 
