@@ -15,12 +15,15 @@ racer may hold a large share of all rows. Instead:
 2. A running sum over the groups of each scope key (ordered by time) gives,
    for every group, the totals strictly before it and the row count ``P``
    before it. A key has at most one group per race slot of the calendar.
-3. Each history row gets its global position inside its scope key and the
-   running totals up to itself, from its group's offset plus a window over
-   the small group.
-4. The latest N rows before a group are positions ``P-N+1 .. P``, so their
-   totals are ``before(P) - running(P-N)``, found with an equi-join on
-   (scope key, position).
+3. Each history row gets its global position inside its scope key, from its
+   group's offset plus a window over the small group.
+4. Positions are cut into segments. A row near the end of one also enters the
+   next, so a window over one segment sees the latest N rows up to every position.
+   The latest N rows before a group are those up to position ``P``, found with
+   one equi-join on (scope key, position).
+
+A measure says how the values of two stretches of history join (sum, minimum or
+maximum), so every measure works over every scope and horizon.
 
 Every step is a hash aggregate, a window over bounded groups or an
 equi-join, so skewed racers spread over many tasks.
@@ -28,6 +31,7 @@ equi-join, so skewed racers spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,33 +44,50 @@ from laneform.tables import broadcast_if_small
 EXACT = "decimal(18,4)"
 
 
+MERGES = {"sum": F.sum, "min": F.min, "max": F.max}
+# Positions in one segment.
+SEGMENT = 4096
+
+
 @dataclass(frozen=True)
 class Measure:
-    """A form measure: ``sum(value) / sum(count)`` over the history window.
+    """A form measure over any columns of the history rows.
 
-    ``empty`` is the value when the window holds no counted row (0 for rates,
-    NULL for means).
+    Each part is an expression of one row and the way its values join: ``sum``, ``min``
+    or ``max``. ``value`` makes the measure from the joined parts, which are NULL without history.
     """
 
     name: str
-    value: Column
-    count: Column
-    empty: float | None
+    parts: list[tuple[Column, str]]
+    value: Callable[..., Column]
+
+
+def mean(name: str, value: Column, counted: Column, empty: float | None = None) -> Measure:
+    """Sum of ``value`` over the number of ``counted`` rows; ``empty`` where there are none."""
+    return Measure(name, [(F.when(counted, value), "sum"), (F.when(counted, 1).otherwise(0), "sum")],
+                   lambda v, n: F.when(n > 0, v.cast("double") / n.cast("double")).otherwise(F.lit(empty).cast("double")))
 
 
 def default_measures() -> list[Measure]:
     """Win rate, top-3 rate, mean finish (non-finishes as 0), mean start, mean exhibition."""
-    fp = F.col("finish_pos")
+    fp, every = F.col("finish_pos"), F.lit(True)
     st, ex = F.col("start_timing"), F.col("exhibition_time")
-    one = F.lit(1)
     return [
-        Measure("win_rate", F.when(fp == 1, 1).otherwise(0), one, 0.0),
-        Measure("top3_rate", F.when(fp <= 3, 1).otherwise(0), one, 0.0),
-        Measure("avg_finish", F.coalesce(fp, F.lit(0)), one, None),
-        Measure("avg_start", F.coalesce(st.cast(EXACT), F.lit(0).cast(EXACT)),
-                F.when(st.isNotNull(), 1).otherwise(0), None),
-        Measure("avg_exhibition", F.coalesce(ex.cast(EXACT), F.lit(0).cast(EXACT)),
-                F.when(ex.isNotNull(), 1).otherwise(0), None),
+        mean("win_rate", F.when(fp == 1, 1).otherwise(0), every, 0.0),
+        mean("top3_rate", F.when(fp <= 3, 1).otherwise(0), every, 0.0),
+        mean("avg_finish", F.coalesce(fp, F.lit(0)), every),
+        mean("avg_start", st.cast(EXACT), st.isNotNull()),
+        mean("avg_exhibition", ex.cast(EXACT), ex.isNotNull()),
+    ]
+
+
+def running_measures() -> list[Measure]:
+    """How often a racer does not finish, speed in metres a second, and lanes gained before the start."""
+    seconds, course = F.col("race_seconds"), F.col("entry_course")
+    return [
+        mean("status_rate", F.when(F.col("finish_status").isNotNull(), 1).otherwise(0), F.lit(True), 0.0),
+        mean("avg_speed", F.col("distance_m") / seconds, F.coalesce(seconds > 0, F.lit(False))),
+        mean("avg_course_shift", F.col("lane") - course, course.isNotNull()),
     ]
 
 
@@ -91,79 +112,57 @@ def feature_names(measures: list[Measure] | None = None, scopes=None, horizons=N
             for h in (horizons or HORIZONS) for s, _ in (scopes or SCOPES) for m in names]
 
 
-def _sums(measures: list[Measure]) -> list[tuple[str, Column]]:
-    out = [("_n", F.lit(1).cast("long"))]
-    for i, m in enumerate(measures):
-        out.append((f"_v{i}", m.value))
-        out.append((f"_c{i}", m.count.cast("long")))
-    return out
-
-
 def _scope_features(history: DataFrame, targets: DataFrame, scope: str, extra: list[str],
                     measures: list[Measure], horizons: list) -> DataFrame:
     """Features of one scope per target group (scope key, race_ts)."""
     key = ["racer_id", *extra]
-    sums = _sums(measures)
-    names = [n for n, _ in sums]
+    parts = {f"_p{i}_{j}": part for i, m in enumerate(measures) for j, part in enumerate(m.parts)}
+
+    def merged(prefix: str = "", over: Window | None = None) -> list[Column]:
+        found = {n: MERGES[how](n) for n, (_, how) in parts.items()}
+        return [(c if over is None else c.over(over)).alias(f"{prefix}{n}") for n, c in found.items()]
+
     ids = list(dict.fromkeys([*key, "race_ts", "race_code", "lane"]))
-    rows = history.select(*ids, *[c.alias(n) for n, c in sums])
+    rows = history.select(*ids, F.lit(1).alias("_n"), *[c.alias(n) for n, (c, _) in parts.items()])
     # Targets contribute empty groups so that every target time has a group.
-    marks = targets.select(*key, "race_ts", *[F.lit(0).cast(rows.schema[n].dataType).alias(n)
-                                               for n in names])
-    groups = (rows.select(*key, "race_ts", *names).unionByName(marks)
-              .groupBy(*key, "race_ts").agg(*[F.sum(n).alias(n) for n in names]))
+    marks = targets.select(*key, "race_ts", F.lit(0).alias("_n"),
+                           *[F.lit(None).cast(rows.schema[n].dataType).alias(n) for n in parts])
+    groups = (rows.select(*key, "race_ts", "_n", *parts).unionByName(marks)
+              .groupBy(*key, "race_ts").agg(F.sum("_n").alias("_n"), *merged()))
     w_key = Window.partitionBy(*key).orderBy("race_ts").rowsBetween(Window.unboundedPreceding, -1)
-    before = groups.select(*key, "race_ts", *[
-        F.coalesce(F.sum(n).over(w_key), F.lit(0).cast(groups.schema[n].dataType)).alias(f"b{n}")
-        for n in names])
+    out = groups.select(*key, "race_ts", F.coalesce(F.sum("_n").over(w_key), F.lit(0)).alias("_pos"), *merged("all", w_key))
 
     lagged = [h for h in horizons if h is not None]
     if lagged:
-        # Global position and running totals (inclusive) of every history row.
-        w_grp = (Window.partitionBy(*key, "race_ts").orderBy("race_code", "lane")
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        ranked = (rows.join(before, [*key, "race_ts"], "inner")
-                  .select(*key, *[(F.col(f"b{n}") + F.sum(n).over(w_grp)).alias(f"r{n}") for n in names]))
-        ranked = ranked.withColumnRenamed("r_n", "_pos")
-    out = before
-    for h in lagged:
-        # Totals of positions <= P - h; positions below 1 hold nothing.
-        at = ranked.select(*key, F.col("_pos").alias(f"_q{h}"),
-                           *[F.col(f"r{n}").alias(f"a{h}{n}") for n in names if n != "_n"])
-        out = (out.withColumn(f"_q{h}", F.col("b_n") - F.lit(h))
-               .join(at, [*key, f"_q{h}"], "left"))
-    cols = []
-    for h in horizons:
-        for i, m in enumerate(measures):
-            v, c = f"b_v{i}", f"b_c{i}"
-            if h is None:
-                val, cnt = F.col(v), F.col(c)
-            else:
-                val = F.col(v) - F.coalesce(F.col(f"a{h}_v{i}"), F.lit(0))
-                cnt = F.col(c) - F.coalesce(F.col(f"a{h}_c{i}"), F.lit(0))
-            mean = (val.cast("double") / cnt.cast("double"))
-            default = F.lit(m.empty).cast("double")
-            cols.append(F.when(cnt > 0, mean).otherwise(default)
-                        .alias(f"{scope}_{m.name}_{'all' if h is None else h}"))
-    return out.select(*key, "race_ts", *cols)
+        in_group = Window.partitionBy(*key, "race_ts").orderBy("race_code", "lane")
+        placed = rows.join(out.select(*key, "race_ts", F.col("_pos").alias("_before")), [*key, "race_ts"]).select(
+            *key, (F.col("_before") + F.row_number().over(in_group)).alias("_pos"), *parts)
+        own = F.floor((F.col("_pos") - 1) / SEGMENT)
+        reach = F.floor((F.col("_pos") + max(lagged) - 2) / SEGMENT)
+        cut = placed.withColumn("_segment", F.explode(F.sequence(own, reach)))
+        near = Window.partitionBy(*key, "_segment").orderBy("_pos")
+        latest = cut.select(*key, "_pos", "_segment", *[c for h in lagged for c in merged(str(h), near.rowsBetween(1 - h, 0))])
+        out = out.join(latest.where(F.col("_segment") == own).drop("_segment"), [*key, "_pos"], "left")
+    return out.select(*key, "race_ts", *[
+        m.value(*[F.col(f"{h or 'all'}_p{i}_{j}") for j in range(len(m.parts))]).alias(f"{scope}_{m.name}_{h or 'all'}")
+        for h in horizons for i, m in enumerate(measures)])
 
 
 def form_features(history: DataFrame, targets: DataFrame, measures: list[Measure] | None = None,
                   scopes=None, horizons=None) -> DataFrame:
     """Form features of every target row against ``history``.
 
-    ``history`` holds one row per (race_code, lane) with ``HISTORY_COLUMNS``;
+    ``history`` holds one row per (race_code, lane) with ``TARGET_COLUMNS`` and what the measures read;
     ``targets`` holds one row per (race_code, lane) with ``TARGET_COLUMNS``.
     Targets never count as history unless they are also history rows.
     """
     ms = measures or default_measures()
     sc = scopes or SCOPES
     hz = horizons or HORIZONS
-    hist = history.select(*HISTORY_COLUMNS)
     tgt = targets.select(*TARGET_COLUMNS)
     out = tgt
     for scope, extra in sc:
-        feats = _scope_features(hist, tgt, scope, extra, ms, hz)
+        feats = _scope_features(history, tgt, scope, extra, ms, hz)
         out = out.join(feats, ["racer_id", *extra, "race_ts"], "left")
     return out.select("race_code", "lane", *feature_names(ms, sc, hz))
 
@@ -278,6 +277,25 @@ FROM race_programmes WHERE race_code NOT IN (SELECT race_code FROM race_results)
 
 FORM_FOR_CARD_SQL = _form_sql(CARD_TARGETS_SQL, HISTORY_SQL)
 
+CUSTOM_FORM_SQL = """
+WITH h AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY race_code, lane ORDER BY loaded_at) AS rn FROM race_results)
+           WHERE rn = 1),
+p AS (SELECT t.race_code, t.lane, x.finish_status, x.distance_m, x.race_seconds, x.lane - x.entry_course AS shift, s.scope,
+             row_number() OVER (PARTITION BY t.race_code, t.lane, s.scope
+                                ORDER BY x.race_ts DESC, x.race_code DESC, x.lane DESC) AS r
+      FROM h t JOIN h x ON x.racer_id = t.racer_id AND x.race_ts < t.race_ts
+      JOIN (VALUES ('all'), ('venue'), ('lane')) s(scope)
+        ON s.scope = 'all' OR s.scope = 'venue' AND x.venue = t.venue OR s.scope = 'lane' AND x.lane = t.lane)
+SELECT h.race_code, h.lane, f.* EXCLUDE (race_code, lane) FROM h LEFT JOIN (
+  SELECT race_code, lane, """ + ", ".join(
+    f"coalesce(count(finish_status) FILTER ({w}) / nullif(count(*) FILTER ({w}), 0), 0.0) AS {s}_status_rate_{h}, "
+    f"avg(distance_m / race_seconds) FILTER ({w} AND race_seconds > 0) AS {s}_avg_speed_{h}, "
+    f"avg(shift) FILTER ({w}) AS {s}_avg_course_shift_{h}"
+    for h in ("all", 10, 5) for s in ("all", "venue", "lane")
+    for w in [f"scope = '{s}'" + ("" if h == "all" else f" AND r <= {h}")]) + """
+  FROM p GROUP BY race_code, lane) f USING (race_code, lane)
+"""
+
 RACER_FORM_HISTORY_SQL = f"""
 WITH h AS ({HISTORY_SQL})
 SELECT a.race_code, a.lane, a.racer_id, a.race_ts,

@@ -339,6 +339,57 @@ def form_for_card(spark: SparkSession, base_dir: str) -> DataFrame:
     return form.form_features(_history(spark, results, targets), targets)
 
 
+def custom_form_measures(spark: SparkSession, base_dir: str, measures: list[form.Measure] | None = None) -> DataFrame:
+    """Form of every stored entrant for ``measures`` over any result columns.
+
+    By default how often the racer did not finish, their speed and the lanes they gain before the start.
+    """
+    chosen = measures or form.running_measures()
+    hist = tables.stage(cleaning.results_dedup(_t(spark, base_dir, "race_results")), run_dir(spark, "history"))
+    return tables.stage(form.form_features(hist, hist.select(*form.TARGET_COLUMNS), chosen), run_dir(spark, "form"))
+
+
+def repair_form_table(spark: SparkSession, base_dir: str, store: str | None = None, as_of: str = "2024-11-01 00:00") -> DataFrame:
+    """Bring the form table at ``store`` up to date with results that came late; return the rows added or revised.
+
+    A late row enters the history of the same racer's later races only, so only those are computed
+    again, and only months in which a row changed are written. Without ``store`` the table is
+    first built from what had been loaded by ``as_of``. A stopped run is completed by the next one.
+    """
+    results = _t(spark, base_dir, "race_results")
+    path = store or run_dir(spark, "form")
+    names = form.feature_names()
+    if store is None:
+        known = _history(spark, results.where(F.col("loaded_at") <= F.lit(as_of).cast("timestamp_ntz")))
+        _write_form(form.form_features(known, known.select(*form.TARGET_COLUMNS)), path)
+    stored = tables.read_or_empty(spark, path, FORM_SCHEMA)
+    hist = _history(spark, results)
+    new = hist.join(stored, ["race_code", "lane"], "left_anti")
+    late = tables.stage(new.groupBy("racer_id").agg(F.min("race_ts").alias("_since")), run_dir(spark, "late"))
+    theirs = hist.join(late, "racer_id")
+    targets = theirs.where(F.col("race_ts") >= F.col("_since"))
+    fresh = form.form_features(theirs.drop("_since"), targets.select(*form.TARGET_COLUMNS))
+    old = stored.select("race_code", "lane", F.struct(*names).alias("_old"))
+
+    def moved(c: str) -> F.Column:
+        was, now = F.col(f"_old.{c}"), F.col(c)
+        return F.coalesce(F.abs(was - now) > 1e-9, was.isNull() != now.isNull())
+
+    change = F.when(F.col("_old").isNull(), "added").when(F.exists(F.array(*map(moved, names)), lambda x: x), "revised")
+    changes = tables.stage(fresh.join(old, ["race_code", "lane"], "left").select("race_code", "lane", change.alias("change"), *names)
+                           .where("change IS NOT NULL"), run_dir(spark, "form_changes"))
+    months = [r[0] for r in changes.select(tables.race_month()).distinct().collect()]
+    kept = stored.where(F.col("race_month").isin(months)).join(changes, ["race_code", "lane"], "left_anti")
+    _write_form(tables.stage(kept.select("race_code", "lane", *names).unionByName(changes.drop("change")), run_dir(spark, "form_months")), path)
+    return changes
+
+
+def _write_form(rows: DataFrame, path: str) -> None:
+    """Write form rows, replacing the months they cover and no others."""
+    (rows.withColumn("batch_id", F.lit(path.rsplit("/", 1)[-1])).withColumn("race_month", tables.race_month())
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("race_month").parquet(path))
+
+
 def racer_form_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each racer's stored rows in time order with prior row and win counts."""
     return form.racer_form_history(_t(spark, base_dir, "race_results"))

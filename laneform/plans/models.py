@@ -18,7 +18,7 @@ from laneform.operators import boosting, encoding, form, models
 from laneform.operators.cleaning import results_dedup
 from laneform.operators.scoring import holdout_scores
 from laneform.operators.split import race_positions
-from laneform.plans.pages import PAGE_REJECT_SCHEMA, card_features
+from laneform.plans.pages import card_features, write_page_rejects
 from laneform.session import configure, run_dir
 from laneform.sources import pages as P
 
@@ -221,9 +221,7 @@ def score_archived_cards(spark: SparkSession, base_dir: str, store: str | None =
     """
     path = store or run_dir(spark, "archive")
     pages, results = _t(spark, base_dir, "page_archive"), _t(spark, base_dir, "race_results")
-    rejects = P.card_rejects(pages).unionByName(P.prerace_rejects(pages)).distinct()
-    known = tables.read_or_empty(spark, f"{path}/rejects", PAGE_REJECT_SCHEMA).select("fetch_id")
-    rejects.join(known, "fetch_id", "left_anti").write.mode("append").parquet(f"{path}/rejects")
+    write_page_rejects(spark, P.card_rejects(pages).unionByName(P.prerace_rejects(pages)), f"{path}/rejects")
     if tables.read_or_empty(spark, f"{path}/models/trees", models.BANK_SCHEMA).isEmpty():
         first = pages.agg(F.min(F.substring("race_code", 1, 8))).first()[0]
         before = F.substring("race_code", 1, 8) < F.lit(first)

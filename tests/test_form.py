@@ -11,7 +11,16 @@ from __future__ import annotations
 import datetime
 import math
 
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from laneform import tables
 from laneform.operators import form
+from laneform.plans import jobs
+
+from .conftest import assert_rows_equal, duck
 
 HISTORY_SCHEMA = ("race_code string, lane int, racer_id bigint, venue string, race_ts timestamp_ntz, "
                   "finish_pos int, start_timing double, exhibition_time double")
@@ -113,3 +122,50 @@ def test_future_rows_do_not_change_past_features(spark):
              form.stored_form(spark.createDataFrame(later, HISTORY_SCHEMA)).collect()}
     for k, v in base.items():
         assert all(_close(v[c], again[k][c]) for c in form.feature_names())
+
+
+def test_measures_that_cannot_be_subtracted(spark, monkeypatch):
+    """Best exhibition time and worst finish over every horizon, with windows that cross segments."""
+    monkeypatch.setattr(form, "SEGMENT", 4)
+    rows = _rows()
+    own = [form.Measure("best_time", [(F.col("exhibition_time"), "min")], lambda x: x),
+           form.Measure("worst", [(F.col("finish_pos"), "max"), (F.lit(1), "sum")], lambda x, n: x * 100 + n)]
+    hist = form.history_rows(spark.createDataFrame(rows, HISTORY_SCHEMA))
+    got = {(r.race_code, r.lane): r for r in form.form_features(hist, hist.select(*form.TARGET_COLUMNS), own).collect()}
+    uniq = list({(r[0], r[1]): r for r in rows}.values())
+    for t in uniq:
+        prior = sorted((h for h in uniq if h[2] == t[2] and h[4] < t[4]), key=lambda h: (h[4], h[0], h[1]))
+        for scope, own_rows in {"all": prior, "venue": [h for h in prior if h[3] == t[3]], "lane": [h for h in prior if h[1] == t[1]]}.items():
+            for horizon in (None, 10, 5):
+                last = own_rows[-(horizon or 99):]
+                times, places = [h[7] for h in last if h[7]], [h[5] for h in last if h[5]]
+                r = got[t[0], t[1]]
+                assert r[f"{scope}_best_time_{horizon or 'all'}"] == min(times, default=None)
+                assert r[f"{scope}_worst_{horizon or 'all'}"] == (max(places) * 100 + len(last) if places else None)
+
+
+def test_measures_over_other_result_columns(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    assert_rows_equal(jobs.custom_form_measures(spark, folder).toPandas(),
+                      duck(folder).execute(form.CUSTOM_FORM_SQL).df().fillna({
+                          f"{s}_status_rate_{h}": 0.0 for s in ("all", "venue", "lane") for h in ("all", 10, 5)}))
+
+
+def test_repaired_form_equals_form_computed_anew(spark, data_root):
+    folder, store = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-form-") + "/form"
+    results = tables.read(spark, folder, "race_results")
+    # Two deliveries come late: one race of the middle of the time, and the last month.
+    codes = sorted(r[0] for r in results.select("race_code").distinct().collect())
+    late = F.col("race_code").isin(codes[len(codes) // 2]) | (F.col("race_code") >= codes[-30])
+    known = form.history_rows(results.where(~late))
+    jobs._write_form(form.form_features(known, known.select(*form.TARGET_COLUMNS)), store)
+    files = lambda: {os.path.join(d, f) for d, _, fs in os.walk(store) for f in fs if f.endswith(".parquet")}
+    before = files()
+    changes = jobs.repair_form_table(spark, folder, store).collect()
+    kinds = {(r.race_code, r.lane): r.change for r in changes}
+    assert {k for k, v in kinds.items() if v == "added"} == {tuple(r) for r in results.where(late).select("race_code", "lane").collect()}
+    assert "revised" in kinds.values()
+    assert_rows_equal(spark.read.parquet(store).drop("batch_id", "race_month").toPandas(), form.stored_form(results).toPandas())
+    assert len(before & files()) == len({d for d in os.listdir(store) if d.startswith("race_month=")}) - len({k[0][:6] for k in kinds})
+    now = files()
+    assert jobs.repair_form_table(spark, folder, store).isEmpty() and files() == now
