@@ -77,14 +77,25 @@ def repeated_words(words: Column) -> Column:
 
 
 def has_phrase(text: Column) -> Column:
+    """A phrase anywhere, also inside a word: a quick look before :func:`is_boilerplate`."""
     return let(F.lower(text), lambda low: F.greatest(*(low.contains(p) for p in BOILERPLATE)))
 
 
+def is_boilerplate(line: Column, words: Column) -> Column:
+    """Whole phrases of page furniture that make up a third of the line's words or more.
+
+    "Sign in | Help" fails; "Her design in silk won the prize." has no such phrase, and in a sentence that
+    mentions one it is a small part.
+    """
+    found = F.regexp_extract_all(F.lower(line), F.lit(r"(?<![\p{L}\p{N}])(" + "|".join(BOILERPLATE) + r")(?![\p{L}\p{N}])"), 1)
+    return let(found, lambda f: (F.size(f) > 0) & (3 * F.regexp_count(F.array_join(f, " "), F.lit("[^ ]+")) >= words))
+
+
 def line_fails(line: Column) -> Column:
     """True for lines of navigation, boilerplate or without the punctuation of prose.
 
     navigation: a separator for every four words or more, three at least;
-    boilerplate: a phrase of page furniture in a line of up to 200 characters;
+    boilerplate: phrases of page furniture, in a line of up to 200 characters, as a third of its words;
     punctuation: symbols or doubled marks at a third of the words, three at
     least, or over 200 characters without any mark of a sentence.
     """
@@ -94,7 +105,7 @@ def line_fails(line: Column) -> Column:
     return let(counts, lambda n: ((n["bars"] >= 3) & (n["bars"] * 4 >= n["words"]))
                | ((n["noise"] >= 3) & (n["noise"] * 3 >= n["words"]))
                | ((n["chars"] > 200) & ~line.rlike(f"[{MARKS}]"))
-               | ((n["chars"] <= 200) & has_phrase(line)))
+               | ((n["chars"] <= 200) & has_phrase(line) & is_boilerplate(line, n["words"])))
 
 
 def may_fail(text: Column, lines: Column) -> Column:
