@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneform.functions.columns import PASS_DECIMALS
+from laneform.functions.columns import PASS_DECIMALS, passes, ticket_string
 from laneform.operators.cleaning import payouts_dedup
 from laneform.operators.scoring import MIN_STD
 from laneform.operators.split import race_positions
@@ -206,15 +206,68 @@ def backtest_unordered(scores: DataFrame, payouts: DataFrame, threshold_r1: floa
     return reduce(DataFrame.unionByName, parts)
 
 
-def curve(settled: DataFrame, grid: Grid) -> DataFrame:
-    """Per (venue, threshold_idx) counts, return rate, hit rate and spread.
+def by_grid(grids: dict[str, Grid], make: Callable[[Grid], F.Column]) -> F.Column:
+    """``make`` of the grid that each row's ``strategy`` uses, written out once for each different grid."""
+    different = list(dict.fromkeys(grids.values()))
+    if len(different) == 1:
+        return make(different[0])
+    return reduce(lambda x, g: x.when(F.col("strategy").isin([n for n, own in grids.items() if own == g]), make(g)), different, F)
+
+
+def race_tickets(scores: DataFrame, payouts: DataFrame, strategies: list[Strategy]) -> DataFrame:
+    """Settled tickets of several strategies, tagged with ``strategy``, from one row per race.
+
+    A race's scores and payout rows travel as two arrays, so scores are shuffled once and no
+    ticket needs a join. Tickets and payments are those of :func:`build_tickets` and :func:`settle`.
+    """
+    races = scores.groupBy("venue", "race_code").agg(F.collect_list(F.struct("lane", "z_win", "z_top3")).alias("entrants"))
+    pools = sorted({s.pool for s in strategies})
+    row = F.struct("selection", "status", "amount")
+    pays = payouts_dedup(payouts).where(F.col("pool").isin(pools)).groupBy("race_code").agg(
+        *[F.collect_list(F.when(F.col("pool") == p, row)).alias(f"paid_{p}") for p in pools])
+
+    def ticket(s: Strategy, score: F.Column, *legs: F.Column) -> F.Column:
+        return F.struct(F.lit(s.name).alias("strategy"), F.lit(s.pool).alias("pool"), ticket_string(*legs).alias("ticket"), score.alias("score"))
+
+    def tickets(s: Strategy) -> F.Column:
+        allowed = F.filter("entrants", lambda e: ~e["lane"].isin(list(s.exclude))) if s.exclude else F.col("entrants")
+        if s.kind == "single":
+            return F.transform(allowed, lambda e: ticket(s, e[s.score], e["lane"]))
+        firsts = F.filter(allowed, lambda e: passes(e["z_win"], F.lit(s.first_leg_threshold())))
+        others = F.filter("entrants", lambda e: passes(e["z_top3"], F.lit(s.grid.lo)))
+
+        def rest(*lanes: F.Column) -> F.Column:
+            return F.filter(others, lambda e: ~reduce(lambda x, y: x | y, [e["lane"] == lane for lane in lanes]))
+
+        if s.kind == "exacta":
+            return F.flatten(F.transform(firsts, lambda a: F.transform(rest(a["lane"]), lambda b: ticket(s, b["z_top3"], a["lane"], b["lane"]))))
+        return F.flatten(F.flatten(F.transform(firsts, lambda a: F.transform(rest(a["lane"]), lambda b: F.transform(
+            rest(a["lane"], b["lane"]), lambda c: ticket(s, F.least(b["z_top3"], c["z_top3"]), a["lane"], b["lane"], c["lane"]))))))
+
+    live = [s for s in strategies if s.kind == "single" or s.first_leg_threshold() is not None]
+    bets = races.join(pays, "race_code", "left").select("venue", "race_code", *[f"paid_{p}" for p in pools], F.inline(F.concat(*map(tickets, live))))
+    bets = bets.withColumn("imax", by_grid({s.name: s.grid for s in live}, lambda g: g.imax(F.col("score"))))
+    rows = reduce(lambda x, p: x.when(F.col("pool") == p, F.col(f"paid_{p}")), pools, F)
+    bets = bets.where("imax >= 0").select("strategy", "venue", "race_code", "ticket", "imax", "pool", F.explode_outer(rows).alias("p"))
+    named, status = F.col("p.selection") == F.col("ticket"), F.col("p.status")
+    hit = F.coalesce(F.when(F.col("pool") == "win", ((status == "normal") & named) | (status == "special"))
+                     .otherwise(named | status.isin("special", "void")), F.lit(False))
+    return bets.select("strategy", "venue", "race_code", "ticket", "imax", hit.cast("int").alias("hits"),
+                       F.when(hit, F.col("p.amount")).otherwise(0).cast("long").alias("paid"))
+
+
+def curve(settled: DataFrame, grid: Grid | dict[str, Grid]) -> DataFrame:
+    """Per (venue, threshold_idx) counts, return rate, hit rate and spread; with several grids also per strategy.
 
     Each ticket contributes a delta at its ``imax``. Ordered by ``imax``
     descending inside its race, the first ticket marks the race as bet on,
     and each hit ticket moves the race's paid amount from ``v_prev`` to ``v``,
     adding ``v - v_prev`` and ``v^2 - v_prev^2`` to the sums behind the spread.
     """
-    w = Window.partitionBy("race_code").orderBy(F.col("imax").desc(), F.col("ticket"))
+    by = ["strategy", "venue"] if isinstance(grid, dict) else ["venue"]
+    idx = F.col("threshold_idx")
+    threshold = grid.column(idx) if isinstance(grid, Grid) else by_grid(grid, lambda g: g.column(idx))
+    w = Window.partitionBy(*by[:-1], "race_code").orderBy(F.col("imax").desc(), F.col("ticket"))
     w_cum = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_hit = F.col("hits") > 0
     hit_paid = F.when(is_hit, F.col("paid")).otherwise(F.lit(0)).cast("long")
@@ -225,7 +278,7 @@ def curve(settled: DataFrame, grid: Grid) -> DataFrame:
               .withColumn("_v", v)
               .withColumn("_first_hit", is_hit & (n_hit_rows == 1))
               .withColumn("_race", (F.row_number().over(w) == 1).cast("long"))
-              .select("venue", F.col("imax").alias("idx"),
+              .select(*by, F.col("imax").alias("idx"),
                       F.lit(1).cast("long").alias("bets"), F.col("hits").cast("long").alias("hits"),
                       F.col("paid").cast("long").alias("paid"), F.col("_race").alias("races"),
                       hit_paid.alias("s1"),
@@ -233,11 +286,11 @@ def curve(settled: DataFrame, grid: Grid) -> DataFrame:
                              - (F.col("_v") - F.col("paid")).cast(dec) * (F.col("_v") - F.col("paid")).cast(dec))
                       .otherwise(F.lit(0).cast(dec)).alias("s2"),
                       F.col("_first_hit").cast("long").alias("c")))
-    sums = deltas.groupBy("venue", "idx").agg(*[F.sum(c).alias(c) for c in
+    sums = deltas.groupBy(*by, "idx").agg(*[F.sum(c).alias(c) for c in
                                                ("bets", "hits", "paid", "races", "s1", "s2", "c")])
-    wv = Window.partitionBy("venue").orderBy(F.col("idx").desc())
+    wv = Window.partitionBy(*by).orderBy(F.col("idx").desc())
     cum = wv.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    acc = sums.select("venue", "idx", F.coalesce(F.lead("idx").over(wv), F.lit(-1)).alias("_below"),
+    acc = sums.select(*by, "idx", F.coalesce(F.lead("idx").over(wv), F.lit(-1)).alias("_below"),
                       *[F.sum(c).over(cum).alias(c) for c in ("bets", "hits", "paid", "races", "s1", "s2", "c")])
     # The running sums hold unchanged from one delta index down to the next.
     spread = acc.withColumn("threshold_idx", F.explode(F.sequence(F.col("_below") + 1, F.col("idx"))))
@@ -248,8 +301,7 @@ def curve(settled: DataFrame, grid: Grid) -> DataFrame:
                   F.when(sd < MIN_STD, F.lit(0.0)).otherwise(sd)
                   * F.sqrt(F.col("races").cast("double")) / (F.lit(float(STAKE)) * F.col("bets"))))
     return (spread.where(F.col("bets") > 0)
-            .select("venue", F.col("threshold_idx").cast("int").alias("threshold_idx"),
-                    grid.column(F.col("threshold_idx")).alias("threshold"),
+            .select(*by, idx.cast("int").alias("threshold_idx"), threshold.alias("threshold"),
                     F.col("bets").alias("n_bets"), F.col("races").alias("n_races"),
                     F.col("hits").alias("n_hits"),
                     (F.col("paid") / (F.lit(float(STAKE)) * F.col("bets"))).alias("return_rate"),
@@ -274,12 +326,12 @@ def backtest(scores: DataFrame, payouts: DataFrame, strategy: Strategy) -> DataF
 def backtest_all(scores: DataFrame, payouts: DataFrame,
                  names: list[str] | None = None) -> DataFrame:
     """Curves of several strategies in one result, tagged with ``strategy``."""
-    parts = [backtest(scores, payouts, STRATEGIES[n]).select(F.lit(n).alias("strategy"), "*")
-             for n in (names or ALL_VENUE_STRATEGIES)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    chosen = [STRATEGIES[n] for n in (names or ALL_VENUE_STRATEGIES)]
+    together = [s for s in chosen if s.kind in ("single", "exacta", "trifecta") and s.pool != "place" and s.builder is None]
+    parts = [backtest(scores, payouts, s).select(F.lit(s.name).alias("strategy"), "*") for s in chosen if s not in together]
+    if together:
+        parts.append(curve(race_tickets(scores, payouts, together), {s.name: s.grid for s in together}))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def by_half(scores: DataFrame) -> DataFrame:
