@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from laneform import tables
 from laneform.operators import encoding
+from laneform.operators import models as M
 from laneform.plans import jobs, models, reports
 
 
@@ -57,3 +58,42 @@ def test_jobs_see_the_races_that_a_refresh_appends(spark, data_root):
     jobs.refresh(spark, folder, now.store)
     assert sizes == [tables.read(spark, now, t).count() for t in tables.APPENDED] + [
         spark.read.parquet(f"{now.store}/form").count()]
+
+
+def test_models_beat_chance_and_score_alike_when_loaded(spark, data_root):
+    folder, store = os.path.join(data_root, "sf0.01"), tempfile.mkdtemp(prefix="run-models-")
+    report = models.train_models(spark, folder, store).collect()
+    large = [r.auc for r in report if r.n_holdout >= 200]
+    assert large and min(large) >= 0.55
+    t = models.trained(spark, folder)
+    hold = t.rows.where(F.col("split") == "holdout")
+    bank, racers = models.load_models(spark, f"{store}/models")
+    key = ["race_code", "lane", "target", "probability"]
+    assert M.score(bank, hold).select(*key).exceptAll(t.scores.select(*key)).isEmpty()
+    assert racers.exceptAll(t.racers).isEmpty()
+    top = models.feature_importance(spark, folder, 3).collect()
+    assert len(top) == 3 * len(report) and not {r.feature for r in top} & {"finish_pos", "race_seconds", "start_timing", "entry_course"}
+
+
+def test_archived_scores_do_not_depend_on_what_came_later(spark, data_root):
+    folder, run = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-archive-")
+    first = models.score_archived_cards(spark, folder, f"{run}/store").cache()
+    assert first.where("finish_pos IS NOT NULL").count() > 0 and first.where("probability NOT BETWEEN 0 AND 1").isEmpty()
+    days = sorted(r[0] for r in first.select(F.substring("race_code", 1, 8)).distinct().collect())
+    until = days[len(days) // 3]
+    for name in (*tables.RACE_TABLES, "page_archive"):
+        if name != "race_results":
+            os.symlink(f"{folder}/{name}.parquet", f"{run}/{name}.parquet")
+    tables.read(spark, folder, "race_results").where(F.substring("race_code", 1, 8) < until).write.parquet(f"{run}/race_results.parquet")
+    # The stored models are used again, with fewer results known.
+    again = models.score_archived_cards(spark, run, f"{run}/store")
+    before = F.substring("race_code", 1, 8) < until
+    key = ["race_code", "lane", "target", "probability"]
+    assert first.where(before).select(*key).exceptAll(again.where(before).select(*key)).isEmpty()
+    assert again.where(F.substring("race_code", 1, 8) >= until).where("finish_pos IS NOT NULL").isEmpty()
+
+
+def test_fitted_models_are_kept_for_equal_tables_only(spark, data_root):
+    results = tables.read(spark, os.path.join(data_root, "sf0.001"), "race_results")
+    assert models._content(results) == models._content(results.repartition(3))
+    assert models._content(results) != models._content(results.where("race_code != '%s'" % results.first().race_code))
