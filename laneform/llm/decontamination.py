@@ -5,7 +5,7 @@ occurs in the benchmark. Each passage is looked up by its rarest words first:
 their postings, moved by the words' offsets, must agree on where the passage would
 start. Only starts on which the two rarest words agree are compared word by word
 with the index. With ``slack`` words may be displaced by that many places, which
-finds passages with words put in or left out.
+finds passages with a word put in; one that lacks a word is found by the runs left whole.
 
 All steps are joins and aggregates over columns. Null texts have no words. Rows of
 documents are told apart even if their ids repeat or are null; repeated benchmark
