@@ -2,7 +2,7 @@
 
 The package turns daily fixed-width reports and stored web pages into typed
 tables, computes point-in-time form features for every entrant, trains and
-applies per-venue Spark ML classifiers, standardises scores within each race
+applies boosted trees per venue, standardises scores within each race
 and backtests single- and multi-leg bets against historical payouts over a
 grid of score thresholds.
 
