@@ -16,11 +16,11 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -31,35 +31,69 @@ from laneform.tables import Scratch, read
 
 #: How this vocabulary parts text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WHITE = r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+#: A space that may share a token with the white space before it, and words that begin or end in white space or are empty.
+JOINED = rf"{_WHITE} (?:{_WHITE}|\z)"
+EDGED = rf"\A(?:{_WHITE}|\z)|{_WHITE}\z"
 HEAD = np.dtype([("slot", "<i8"), ("doc_id", "<i8"), ("part", "<i4"), ("n_tokens", "<i4")])
 NO_ID = -(1 << 63)
+RUN = 32 << 20  # bytes of text whose distinct words are looked up together
 _WORDS: dict[str, "WordTokens"] = {}
 
 
-class WordTokens(dict):
-    """Token bytes of each word when a space stands before it, kept for the next time it comes up."""
+class WordTokens:
+    """Tokenizes many texts at once, each distinct word a single time."""
 
-    def __init__(self, ranks: bytes, most: int = 1_000_000):
+    def __init__(self, ranks: bytes):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self._encode = tiktoken.Encoding("shards", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
-        self._most = most
-
-    def _bytes(self, text: str) -> bytes:
-        return array("H", self._encode(text)).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self._most:
-            self.clear()
-        self[word] = found = self._bytes(" " + word)
-        return found
-
-    def tokens(self, text: str) -> bytes:
-        """Two bytes for each token. Words never share a token across a single space."""
-        if "  " in text or " \n" in text or " \t" in text or not text.isprintable() and any(
-                c.isspace() and c not in " \n\t\r" for c in set(text)):
-            return self._bytes(text)
-        first, *rest = text.split(" ")
-        return self._bytes(first) + b"".join(map(self.__getitem__, rest))
+        self._encoding = tiktoken.Encoding("shards", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self._width = np.zeros(max(table.values()) + 1, np.int64)
+        self._width[list(table.values())] = list(map(len, table))
+
+    def encode(self, text: str) -> np.ndarray:
+        return self._encoding.encode_to_numpy(text).astype("<u2")
+
+    def parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of the distinct parts of all texts, how many each part has, the part at each place, and where each text begins.
+
+        A text parts before its spaces, as tokens never reach over these, unless white space stands on
+        both sides of one; such a text is a single part.
+        """
+        whole = pc.match_substring_regex(texts, JOINED)
+        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        start = split.offsets.to_numpy()[:-1]
+        firsts = [t if w else t.partition(" ")[0] for t, w in zip(texts.to_pylist(), whole.to_pylist(), strict=True)]
+        later = np.ones(len(split.values), bool)
+        later[start] = False
+        words = split.values.filter(pa.array(later)).dictionary_encode()
+        part = np.zeros(len(later), np.int32)
+        part[later] = words.indices.to_numpy()
+        part[start] = len(words.dictionary) + np.arange(len(firsts))
+        # Words that neither begin nor end in white space cannot affect each other, so they are encoded in one go.
+        edged = pc.match_substring_regex(words.dictionary, EDGED)
+        plain = words.dictionary.filter(pc.invert(edged))
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(plain)], plain), " ")[0].as_py()
+        tokens = self.encode(" " + joined if len(plain) else "")
+        ends = np.searchsorted(np.cumsum(self._width[tokens]), np.cumsum(pc.binary_length(plain).to_numpy().astype(np.int64) + 1)) + 1
+        others = [self.encode(" " + w) for w in words.dictionary.filter(edged).to_pylist()]
+        others += map(self.encode, firsts)
+        order = np.argsort(edged.to_numpy(zero_copy_only=False), kind="stable")
+        place = np.r_[np.argsort(order), len(order) + np.arange(len(firsts))].astype(np.int32)
+        return (np.concatenate([tokens, *others]), np.r_[np.diff(np.r_[0, ends]), np.fromiter(map(len, others), np.int64, len(others))],
+                place[part], start)
+
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """How many tokens each text has."""
+        _, size, part, start = self.parts(texts)
+        return np.add.reduceat(size[part], start)
+
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts in a row, and how many each text has."""
+        found, size, part, start = self.parts(texts)
+        number = size[part]
+        at = np.repeat(((np.cumsum(size) - size)[part] - np.cumsum(number) + number).astype(np.int32), number)
+        at += np.arange(len(at), dtype=np.int32)
+        return found[at], np.add.reduceat(number, start)
 
 
 def _words(ranks: bytes) -> WordTokens:
@@ -97,15 +131,14 @@ def write_shards(docs: DataFrame, ranks_path: str, path: str, doc_id: str = "doc
     spark = docs.sparkSession
     with open(ranks_path, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
-    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
-        words = _words(ranks.value)
-        for batch in slices(batches, "text"):
-            yield batch.column("doc_id").to_pylist(), [words.tokens(x or "") for x in batch.column("text").to_pylist()]
+    def sequences(number: np.ndarray) -> np.ndarray:
+        return np.maximum(1, -(-number // length))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = sum(max(1, -(-len(t) // (2 * length))) for _, texts in cut(batches) for t in texts)
+        words = _words(ranks.value)
+        n = sum(int(sequences(words.counts(batch.column("text"))).sum()) for batch in slices(batches, "text", RUN))
         yield pa.RecordBatch.from_pylist([{"task": TaskContext.get().partitionId(), "n": n}])
 
     sizes = dict(rows.mapInArrow(count, "task long, n long").collect())  # one number for each partition
@@ -114,20 +147,22 @@ def write_shards(docs: DataFrame, ranks_path: str, path: str, doc_id: str = "doc
     total = sum(sizes.values())
 
     def laid_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
+        task, words = TaskContext.get().partitionId(), _words(ranks.value)
         at = starts[task]
-        for ids, texts in cut(batches):
-            n = np.array([max(1, -(-len(t) // (2 * length))) for t in texts], np.int64)
-            head = np.zeros(int(n.sum()), HEAD)
-            head["slot"] = slots(np.arange(at, at + len(head)), total, key)
-            head["doc_id"] = np.repeat(np.array(ids, np.int64), n)
-            head["part"] = np.arange(len(head)) - np.repeat(np.cumsum(n) - n, n)
-            pieces = [t[k:k + 2 * length] for t in texts for k in range(0, max(1, len(t)), 2 * length)]
-            head["n_tokens"] = [len(p) // 2 for p in pieces]
-            at += len(head)
-            raw = head.tobytes()
-            records = [raw[i * HEAD.itemsize:(i + 1) * HEAD.itemsize] + p.ljust(2 * length, b"\0") for i, p in enumerate(pieces)]
-            yield pa.RecordBatch.from_arrays([pa.array(head["slot"].copy()), pa.array(records, pa.binary())], ["slot", "record"])
+        for batch in slices(batches, "text", RUN):
+            tokens, number = words.tokens(batch.column("text"))
+            n = sequences(number)
+            rows = np.zeros(int(n.sum()), np.dtype([("head", HEAD), ("tokens", "<u2", length)]))
+            head = rows["head"]
+            head["slot"] = slots(np.arange(at, at + len(rows)), total, key)
+            head["doc_id"] = np.repeat(batch.column("doc_id").to_numpy(), n)
+            head["part"] = np.arange(len(rows)) - np.repeat(np.cumsum(n) - n, n)
+            head["n_tokens"] = np.minimum(length, np.repeat(number, n) - head["part"] * length)
+            rows["tokens"][np.arange(length) < head["n_tokens"][:, None]] = tokens
+            at += len(rows)
+            ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.itemsize
+            records = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(rows.tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(head["slot"].copy()), records], ["slot", "record"])
         if at != starts[task] + sizes[task]:
             raise RuntimeError(f"partition {task} changed between counting and writing; store the input first")
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from math import isclose, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,7 +42,8 @@ def test_shards_hold_every_document_in_order(spark, docs, texts, empty, tmp_path
     rows = training_shards.read_shards(spark, path, length=16).collect()
     assert sorted(r.slot for r in rows) == list(range(total)) and all(r.slot // 64 == r.shard for r in rows)
     with open(training_shards.default_ranks(), "rb") as f:
-        encode = training_shards.WordTokens(f.read())._encode
+        words = training_shards.WordTokens(f.read())
+    encode = lambda text: words.encode(text).tolist()
     got = defaultdict(list)
     for r in sorted(rows, key=lambda r: r.part):
         got[r.doc_id] += r.tokens
@@ -56,6 +58,17 @@ def test_shards_hold_every_document_in_order(spark, docs, texts, empty, tmp_path
     assert training_shards.write_shards(empty, training_shards.default_ranks(), str(tmp_path / "e")) == 0
 
 
+def test_texts_parted_at_spaces_have_the_tokens_of_whole_ones():
+    with open(training_shards.default_ranks(), "rb") as f:
+        words = training_shards.WordTokens(f.read())
+    rng = np.random.default_rng(3)
+    for letters in (" \n\t\ra1.", "  \n\u00a0\u3000b's\u00e9", " \x1c\x85 a\r\n"):
+        texts = ["".join(rng.choice(list(letters), rng.integers(12))) for _ in range(3000)]
+        tokens, number = words.tokens(pa.array(texts))
+        assert [x.tolist() for x in np.split(tokens, np.cumsum(number)[:-1])] == [words.encode(t).tolist() for t in texts]
+        assert list(words.counts(pa.array(texts))) == list(number)
+
+
 def test_sampled_pieces_are_lossless_and_repeatable(docs, texts, empty):
     model = piece_sampling.default_model()
     first = {(r.doc_id, r.n_pieces): r for r in piece_sampling.encode(docs, model, sharpness=0.3).collect()}
