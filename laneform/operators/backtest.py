@@ -341,6 +341,11 @@ def by_half(scores: DataFrame) -> DataFrame:
     return scores.join(late, "race_code").withColumn("venue", F.struct("venue", "late"))
 
 
+def return_rank() -> F.Column:
+    """Orders curve rows of one venue and strategy by return; ties go to more bets, then to the lower threshold."""
+    return F.struct(F.round("return_rate", 9), "n_bets", -F.col("threshold_idx"))
+
+
 def chosen_thresholds(curves: DataFrame, lower: int = 0) -> DataFrame:
     """Per venue and strategy the threshold that returned most in the early half, and its return in the late one.
 
@@ -348,11 +353,10 @@ def chosen_thresholds(curves: DataFrame, lower: int = 0) -> DataFrame:
     than ``lower`` early bets are considered; ties go to more bets, then to the lower
     threshold.
     """
-    rank = F.struct(F.round("return_rate", 9), "n_bets", -F.col("threshold_idx"))
     best = (curves.where(~F.col("venue.late") & (F.col("n_bets") > lower))
             .groupBy(F.col("venue.venue").alias("venue"), "strategy")
             .agg(F.max_by(F.struct("threshold_idx", "threshold", F.col("n_bets").alias("early_n_bets"),
-                                   F.col("return_rate").alias("early_return_rate")), rank).alias("best"))
+                                   F.col("return_rate").alias("early_return_rate")), return_rank()).alias("best"))
             .select("venue", "strategy", "best.*"))
     late = curves.where("venue.late").select(
         F.col("venue.venue").alias("venue"), "strategy", "threshold_idx",
@@ -362,6 +366,49 @@ def chosen_thresholds(curves: DataFrame, lower: int = 0) -> DataFrame:
         "late_hit_rate", "late_return_rate")
 
 
+def daily_bets(scores: DataFrame, payouts: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Tickets, hits and payments per strategy, venue, day and highest live threshold index."""
+    days = scores.withColumn("venue", F.struct("venue", F.to_date("race_ts").alias("race_date")))
+    bets = race_tickets(days, payouts, [STRATEGIES[n] for n in names or ALL_VENUE_STRATEGIES])
+    return bets.groupBy("strategy", "venue.venue", "venue.race_date", "imax").agg(
+        F.count("*").alias("n_bets"), F.sum("hits").alias("n_hits"), F.sum("paid").alias("paid"))
+
+
+def walk_forward(daily: DataFrame) -> DataFrame:
+    """Each strategy's running balance when every month bets at the thresholds that earlier months favour.
+
+    ``daily`` comes from :func:`daily_bets`. A venue without a bet in earlier months sits the month
+    out. All windows run over months, days or threshold indexes, whose number the calendar bounds.
+    """
+    by = ["strategy", "venue", "month"]
+    daily = daily.withColumn("month", F.trunc("race_date", "month"))
+    grid = daily.select(*by).distinct().withColumn("threshold_idx", F.explode(F.sequence(F.lit(0), F.lit(max(WIN_GRID.n, TOP3_GRID.n) - 1))))
+    sums = daily.groupBy(*by, F.col("imax").alias("threshold_idx")).agg(F.sum("n_bets").alias("n_bets"), F.sum("paid").alias("paid"))
+    earlier = Window.partitionBy(*by[:-1], "threshold_idx").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    live = Window.partitionBy(*by).orderBy(F.desc("threshold_idx")).rowsBetween(Window.unboundedPreceding, 0)
+    past = grid.join(sums, [*by, "threshold_idx"], "left")
+    for window in (earlier, live):
+        past = past.select(*by, "threshold_idx", *[F.sum(c).over(window).alias(c) for c in ("n_bets", "paid")])
+    choice = (past.where("n_bets > 0").withColumn("return_rate", F.col("paid") / (F.lit(float(STAKE)) * F.col("n_bets")))
+              .groupBy(*by).agg(F.max_by("threshold_idx", return_rank()).alias("threshold_idx")))
+    days = daily.join(choice, by).where(F.col("imax") >= F.col("threshold_idx")).groupBy("strategy", "race_date").agg(
+        *[F.sum(c).alias(c) for c in ("n_bets", "n_hits", "paid")])
+    so_far = Window.partitionBy("strategy").orderBy("race_date").rowsBetween(Window.unboundedPreceding, 0)
+    return (days.withColumn("balance", F.sum(F.col("paid") - STAKE * F.col("n_bets")).over(so_far))
+            .withColumn("drawdown", F.greatest(F.lit(0), F.max("balance").over(so_far)) - F.col("balance")))
+
+
+def bet_slip(scores: DataFrame, payouts: DataFrame, curves: DataFrame) -> DataFrame:
+    """Tickets for races still to be run, at the threshold of each venue and strategy that returned most in ``curves``.
+
+    ``payouts`` only lends its columns: nothing is settled. Venues without a past bet get no ticket.
+    """
+    best = curves.groupBy("venue", "strategy").agg(F.max_by(F.struct(
+        "threshold_idx", "threshold", F.col("n_bets").alias("past_n_bets"), F.col("return_rate").alias("past_return_rate")), return_rank()).alias("best"))
+    bets = race_tickets(scores, payouts.where("false"), [STRATEGIES[n] for n in ALL_VENUE_STRATEGIES])
+    return bets.join(best, ["venue", "strategy"]).where("imax >= best.threshold_idx").select("race_code", "strategy", "ticket", "venue", "best.*")
+
+
 def ledger(scores: DataFrame, payouts: DataFrame, strategy: Strategy,
            threshold_idx: int | None = None) -> DataFrame:
     """Every live ticket per threshold index with its return (NULL on a loss).
@@ -452,8 +499,8 @@ def _hit(pool: str, ticket: str) -> str:
         return f"((w.status = 'normal' AND w.selection = {ticket}) OR w.status = 'special')"
     return f"(w.selection = {ticket} OR w.status IN ('special', 'void'))"
 
-def backtest_sql(strategy: str) -> str:
-    """Reference SQL of one strategy's curve."""
+def _bets_sql(strategy: str) -> str:
+    """Settled tickets of one strategy at every threshold, from the scores ``s``."""
     win_grid, top3_grid = _grid(0.5, 3.5), _grid(0.0, 2.0)
     pays = "(SELECT DISTINCT * FROM payouts)"
     if strategy in ("win", "win_ex1", "win_top3", "place"):
@@ -476,7 +523,7 @@ def backtest_sql(strategy: str) -> str:
          CASE WHEN coalesce({hit}, false) THEN w.amount ELSE 0 END AS paid
   FROM s JOIN ({grid}) g ON {_passes('s.' + z, 'g.threshold')} {excl}
   LEFT JOIN (SELECT * FROM {pays} WHERE pool = 'win') w ON w.race_code = s.race_code"""
-        return _scores_cte() + _curve(settle)
+        return settle
     if strategy == "exacta_top2":
         hit = _hit("exacta", "t.ticket")
         settle = f"""
@@ -490,7 +537,7 @@ def backtest_sql(strategy: str) -> str:
         FROM s WHERE z_win IS NOT NULL GROUP BY venue, race_code HAVING count(*) >= 2) t
   JOIN ({win_grid}) g ON {_passes('t.entry', 'g.threshold')}
   LEFT JOIN (SELECT * FROM {pays} WHERE pool = 'exacta') w ON w.race_code = t.race_code"""
-        return _scores_cte() + _curve(settle)
+        return settle
     r1 = 1.9 if strategy in ("exacta", "trifecta") else 0.2
     t1 = _first_grid_value_above(r1)
     excl = "AND a.lane <> 1" if strategy.endswith("_ex1") else ""
@@ -513,7 +560,11 @@ def backtest_sql(strategy: str) -> str:
         WHERE {_passes('a.z_win', str(t1))} {excl}) t
   JOIN ({top3_grid}) g ON {_passes('t.entry', 'g.threshold')}
   LEFT JOIN (SELECT * FROM {pays} WHERE pool = '{pool}') w ON w.race_code = t.race_code"""
-    return _scores_cte() + _curve(settle)
+    return settle
+
+def backtest_sql(strategy: str) -> str:
+    """Reference SQL of one strategy's curve."""
+    return _scores_cte() + _curve(_bets_sql(strategy))
 
 BACKTEST_ALL_VENUES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS strategy, * FROM ({backtest_sql(n)})" for n in ALL_VENUE_STRATEGIES)
@@ -557,6 +608,22 @@ SELECT b.venue, b.strategy, b.threshold_idx, b.threshold, b.n_bets AS early_n_be
 FROM best b LEFT JOIN late l USING (venue, strategy, threshold_idx)
 """
 
+WALK_FORWARD_SQL = _scores_cte() + ", bets AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS strategy, venue, threshold_idx, race_code, hits, paid FROM ({_bets_sql(n)})" for n in ALL_VENUE_STRATEGIES) + """),
+dated AS (SELECT b.*, CAST(r.race_ts AS DATE) AS race_date, date_trunc('month', r.race_ts) AS month
+          FROM bets b JOIN (SELECT DISTINCT race_code, race_ts FROM s) r USING (race_code)),
+monthly AS (SELECT strategy, venue, month, threshold_idx, count(*) AS n, sum(paid) AS paid FROM dated GROUP BY ALL),
+choice AS (SELECT m.strategy, m.venue, m.month, p.threshold_idx
+           FROM (SELECT DISTINCT strategy, venue, month FROM monthly) m
+           JOIN monthly p ON p.strategy = m.strategy AND p.venue = m.venue AND p.month < m.month
+           GROUP BY m.strategy, m.venue, m.month, p.threshold_idx QUALIFY row_number() OVER (PARTITION BY m.strategy, m.venue, m.month
+             ORDER BY round(sum(p.paid) / (100.0 * sum(p.n)), 9) DESC, sum(p.n) DESC, p.threshold_idx) = 1),
+days AS (SELECT strategy, race_date, count(*) AS n_bets, sum(hits) AS n_hits, sum(paid) AS paid
+         FROM dated JOIN choice USING (strategy, venue, month, threshold_idx) GROUP BY ALL),
+purse AS (SELECT *, sum(paid - 100 * n_bets) OVER (PARTITION BY strategy ORDER BY race_date) AS balance FROM days)
+SELECT *, greatest(0, max(balance) OVER (PARTITION BY strategy ORDER BY race_date)) - balance AS drawdown FROM purse
+"""
+
 RISK_SERIES_SQL = f"""
 SELECT strategy, venue, threshold_idx, return_rate - std AS band_lo, return_rate + std AS band_hi,
        CASE WHEN std <> 0 THEN (return_rate - 1) / std END AS sharpe, hit_rate, n_races, n_bets

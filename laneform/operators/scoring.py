@@ -38,19 +38,24 @@ def holdout_races(results: DataFrame, test_size: float = 0.3) -> DataFrame:
     return time_split(results, test_size).where(F.col("split") == "holdout").select("race_code")
 
 
-def holdout_scores(results: DataFrame, programmes: DataFrame, test_size: float = 0.3,
-                   keep_finish: bool = False, finishers: bool = True) -> DataFrame:
-    """Stand-in win and top-3 scores of holdout entrants, z-scored within each race.
+def stand_in_scores(entrants: DataFrame) -> DataFrame:
+    """Add stand-in probabilities and their z-scores within each race.
 
     The stand-in probabilities are the published ratings rescaled:
     ``p_win = national_rating / 10`` and ``p_top3 = national_top2 / 100``.
     """
-    rows = scored_entrants(results, programmes, finishers).join(
-        holdout_races(results, test_size), "race_code", "left_semi")
-    rows = (rows.withColumn("p_win", F.col("national_rating") / 10.0)
+    return (entrants.withColumn("p_win", F.col("national_rating") / 10.0)
             .withColumn("p_top3", F.col("national_top2") / 100.0)
             .withColumn("z_win", race_z("p_win"))
             .withColumn("z_top3", race_z("p_top3")))
+
+
+def holdout_scores(results: DataFrame, programmes: DataFrame, test_size: float = 0.3,
+                   keep_finish: bool = False, finishers: bool = True) -> DataFrame:
+    """Stand-in win and top-3 scores of holdout entrants, z-scored within each race."""
+    rows = scored_entrants(results, programmes, finishers).join(
+        holdout_races(results, test_size), "race_code", "left_semi")
+    rows = stand_in_scores(rows)
     cols = ["race_code", "lane", "venue", "race_ts", "p_win", "p_top3", "z_win", "z_top3"]
     return rows.select(*cols, *(["finish_pos"] if keep_finish else []))
 

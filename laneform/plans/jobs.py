@@ -208,6 +208,28 @@ def choose_thresholds(spark: SparkSession, base_dir: str, lower: int = 0) -> Dat
     return B.chosen_thresholds(curves, lower)
 
 
+def walk_forward_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each strategy's running balance when thresholds are chosen from earlier months only, as a bettor could have done."""
+    daily = B.daily_bets(_scores(spark, base_dir), _t(spark, base_dir, "payouts"))
+    return B.walk_forward(tables.stage(daily, run_dir(spark, "daily_bets")))
+
+
+def upcoming_bet_slip(spark: SparkSession, base_dir: str, rejects: str | None = None) -> DataFrame:
+    """Tickets to buy for carded races without results, at the threshold that paid best in each venue's past races.
+
+    Pages that cannot be read are listed in the rejects folder.
+    """
+    from laneform.plans.pages import write_page_rejects
+    from laneform.sources import pages as P
+
+    pages = _t(spark, base_dir, "race_pages")
+    write_page_rejects(spark, P.card_rejects(pages).unionByName(P.prerace_rejects(pages)), rejects or run_dir(spark, "page_rejects"))
+    cards = P.card_ready(P.parse_cards(pages), P.parse_prerace(pages)).join(
+        _t(spark, base_dir, "race_results").select("race_code"), "race_code", "left_anti")
+    scores = scoring.stand_in_scores(cards.withColumn("venue", F.substring("race_code", 9, 3)))
+    return B.bet_slip(scores, _t(spark, base_dir, "payouts"), backtest_all_venues(spark, base_dir))
+
+
 def refresh(spark: SparkSession, base_dir: str, store: str | None = None) -> tables.Refreshed:
     """Append landed races, and their form features, under ``store``; return the tables that include them.
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from dataclasses import replace
+from itertools import permutations
+from statistics import mean, stdev
 
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from laneform.operators import backtest as B
 from laneform.operators import tickets as T
 from laneform.operators.cleaning import filter_venues
 from laneform.operators.scoring import holdout_scores
+from laneform.plans import jobs, pages
 
 
 def _inputs(spark, data_root):
@@ -67,3 +71,40 @@ def test_filter_venues_by_list_and_pattern(spark, data_root):
     assert sorted(r[0] for r in by_list.select("venue").distinct().collect()) == venues
     by_pattern = filter_venues(scores, pattern=f"^.{{8}}({'|'.join(venues)})")
     assert by_pattern.count() == by_list.count()
+
+
+def test_bet_slip_equals_plain_loops(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.01")  # large enough for past bets at the venues of upcoming races
+    slip = jobs.upcoming_bet_slip(spark, folder, str(tmp_path / "rejects")).toPandas()
+    past = jobs.backtest_all_venues(spark, folder).toPandas()
+    past["rounded"] = past.return_rate.round(9)
+    best = past.sort_values(["rounded", "n_bets", "threshold_idx"], ascending=[False, False, True]).groupby(["venue", "strategy"]).first()
+    run = {r.race_code for r in spark.read.parquet(f"{folder}/race_results.parquet").select("race_code").distinct().collect()}
+    races = defaultdict(dict)
+    for r in pages.card_ready_entrants(spark, folder).collect():
+        if r.race_code not in run:
+            races[r.race_code][r.lane] = (r.national_rating, r.national_top2)
+    want = set()
+    for code, lanes in races.items():
+        z = []
+        for k, unit in ((0, 10), (1, 100)):
+            known = {lane: v[k] / unit for lane, v in lanes.items() if v[k] is not None}
+            spread = stdev(known.values()) if len(known) > 1 else 0
+            z.append({lane: round((v - mean(known.values())) / spread, 9) for lane, v in known.items()} if spread > 1e-12 else {})
+        for name in B.ALL_VENUE_STRATEGIES:
+            if (code[8:11], name) not in best.index:
+                continue
+            rule, row = B.STRATEGIES[name], best.loc[code[8:11], name]
+            limit = round(row.threshold, 9)
+            if rule.kind == "single":
+                swept = z[0] if rule.score == "z_win" else z[1]
+                found = [(lane,) for lane, v in swept.items() if v >= limit and lane not in rule.exclude]
+            else:
+                firsts = [lane for lane, v in z[0].items() if v >= round(rule.first_leg_threshold(), 9) and lane not in rule.exclude]
+                others = [lane for lane, v in z[1].items() if v >= limit]
+                found = [(a, *rest) for a in firsts for rest in permutations(others, 1 if rule.kind == "exacta" else 2) if a not in rest]
+            want |= {(code, name, "-".join(map(str, t)), int(row.threshold_idx), int(row.n_bets)) for t in found}
+    got = list(slip[["race_code", "strategy", "ticket", "threshold_idx", "past_n_bets"]].itertuples(index=False, name=None))
+    assert len(got) == len(set(got)) > 50 and set(got) == want
+    assert list(slip.columns) == ["race_code", "strategy", "ticket", "venue", "threshold_idx", "threshold", "past_n_bets", "past_return_rate"]
+    assert set(spark.read.parquet(str(tmp_path / "rejects")).columns) == {"fetch_id", "race_code", "url", "reason"}
