@@ -2,7 +2,8 @@
 
 A page becomes one record; a payload above the chunk size continues in further
 records that name the first one and carry a segment number, as the format
-provides. Every record is one row on its way to the files, so neither writing nor
+provides; the last one states the length of the whole. Records are dated with the
+time of writing. Every record is one row on its way to the files, so neither writing nor
 reading holds more than a chunk of a payload besides the row it came from. Reading
 carries the digest and the length of each payload from chunk to chunk.
 
@@ -26,7 +27,8 @@ from laneform.tables import Scratch, read
 BREAK = "\r\n"
 END = BREAK * 2
 FIRST = f"WARC/1.1{BREAK}"
-EMPTY_DIGEST = hashlib.sha256(b"").hexdigest()
+#: How a revisit record says that its payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def records(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
@@ -43,7 +45,7 @@ def records(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
                      (F.col("digest") == F.col("same")) & (F.col("size") >= min_shared), "left")
     again = F.col("first").isNotNull() & (F.col("first") != F.col("id"))
     count = F.when(again, 1).otherwise(F.greatest(F.lit(1), F.ceil(F.length("body") / chunk_chars))).cast("int")
-    rows = rows.select("*", again.alias("again"), F.posexplode(F.sequence(F.lit(1), count)).alias("at", "chunk"))
+    rows = rows.select("*", again.alias("again"), count.alias("chunks")).withColumn("chunk", F.explode(F.sequence(F.lit(1), "chunks")))
     part = F.when(F.col("again"), "").otherwise(
         F.substring("body", (F.col("chunk") - 1) * chunk_chars + 1, F.lit(chunk_chars)))
     uri = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
@@ -54,12 +56,15 @@ def records(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
         F.lit(FIRST),
         line("WARC-Type", F.when(F.col("again"), "revisit").when(F.col("chunk") > 1, "continuation").otherwise("response")),
         line("WARC-Record-ID", own),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
-        F.when(F.col("again"), F.concat(line("WARC-Refers-To", uri(F.col("first"))),
+        F.when(F.col("again"), F.concat(line("WARC-Profile", F.lit(SAME_PAYLOAD)), line("WARC-Refers-To", uri(F.col("first"))),
                                         line("X-Payload-Length", F.col("size").cast("string")))).otherwise(""),
         F.when(F.col("chunk") > 1, line("WARC-Segment-Origin-ID", uri(F.col("id")))).otherwise(""),
-        line("WARC-Segment-Number", F.col("chunk").cast("string")),
+        F.when(F.col("chunks") > 1, line("WARC-Segment-Number", F.col("chunk").cast("string"))).otherwise(""),
+        F.when((F.col("chunk") > 1) & (F.col("chunk") == F.col("chunks")),
+               line("WARC-Segment-Total-Length", F.col("size").cast("string"))).otherwise(""),
         line("Content-Length", F.octet_length(part).cast("string")), F.lit(BREAK))
     return rows.select(F.col("id").alias("record"), "chunk", F.concat(header, part).alias("value"))
 

@@ -1,9 +1,11 @@
 """Archives, training shards, piece sampling and the language model: exact round trips and held-out accuracy."""
 
+import gzip
 import hashlib
 import os
 import zlib
 from collections import Counter, defaultdict
+from datetime import datetime
 from math import isclose, log10
 
 import numpy as np
@@ -30,6 +32,30 @@ def test_archives_return_every_payload(spark, tmp_path):
     assert all(r.payload_digest == r.declared_digest for r in got)
 
 
+def test_archive_records_have_the_fields_that_the_format_demands(spark, tmp_path):
+    rows = [(1, "http://a", "x" * 250), (2, "http://b", "x" * 250), (3, "http://c", "short")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc_archive.write_archives(warc_archive.records(pages, chunk_chars=100), str(tmp_path / "a"))
+    found = {}
+    for file in (tmp_path / "a").glob("part*.gz"):
+        data = gzip.decompress(file.read_bytes())
+        while data:
+            head, _, data = data.partition(b"\r\n\r\n")
+            version, *lines = head.decode().split("\r\n")
+            fields = dict(x.split(": ", 1) for x in lines)
+            size = int(fields["Content-Length"])
+            assert version == "WARC/1.1" and data[size:size + 4] == b"\r\n\r\n"
+            assert datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ")
+            found[fields["WARC-Record-ID"]], data = fields, data[size + 4:]
+    assert [found[f"<urn:page:{i}>"]["WARC-Type"] for i in (1, 2, 3)] == ["response", "revisit", "response"]
+    assert found["<urn:page:2>"]["WARC-Profile"] == warc_archive.SAME_PAYLOAD
+    parts = [found[f"<urn:page:{i}>"] for i in ("1", "1:2", "1:3")]
+    assert [x["WARC-Segment-Number"] for x in parts] == ["1", "2", "3"] and len(found) == 5
+    assert [x.get("WARC-Segment-Total-Length") for x in parts] == [None, None, "250"]
+    assert [x.get("WARC-Segment-Origin-ID") for x in parts] == [None, "<urn:page:1>", "<urn:page:1>"]
+    assert "WARC-Segment-Number" not in found["<urn:page:3>"]
+
+
 def test_slots_are_a_permutation():
     for total in (1, 2, 3, 1000, 4097):
         assert sorted(training_shards.slots(np.arange(total), total, 7)) == list(range(total))
