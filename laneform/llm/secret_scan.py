@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneform.llm.batches import slices
-from laneform.tables import read
+from laneform.tables import Scratch, read
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.I | re.A)
@@ -54,7 +54,7 @@ BRUTE = 1.0  # powers of ten for each character that fits no pattern
 def word_ranks(docs: DataFrame, text: str = "text", most: int = 100_000, least: int = 3) -> dict[str, int]:
     """Ranks, from 1, of the ``most`` words that the most texts have, and at least ``least``; passwords' words keep a better rank.
 
-    Only these words, a few megabytes at most, reach the driver.
+    The lists of all partitions are merged in a task, so only these words, a few megabytes at most, reach the driver.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count: Counter[str] = Counter()
@@ -72,8 +72,9 @@ def word_ranks(docs: DataFrame, text: str = "text", most: int = 100_000, least:
         yield flush()
 
     counts = docs.selectExpr(f"`{text}` text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(most).collect()
-    ranks = {row.word: i + 1 for i, row in enumerate(top)}
+    top = Scratch(docs.sparkSession, "word_ranks").stage(
+        counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(most), "top").collect()
+    ranks = {row.word: i + 1 for i, row in enumerate(sorted(top, key=lambda row: (-row.n, row.word)))}
     return ranks | {w: min(i, ranks.get(w, i)) for w, i in RANK.items()}
 
 
