@@ -114,7 +114,9 @@ class Pieces:
             share[:, end, :reach] *= ways[:, end - reach:end][:, ::-1]
             ways[:, end] = share[:, end].sum(1)
         share /= np.maximum(ways, 1e-300)[:, :, None]
-        return size, piece, np.cumsum(share, 2, np.float32)
+        share = np.cumsum(share, 2, np.float32)
+        share[share == share[:, :, -1:]] = 1  # rounded sums can stay below 1, where a draw would find no piece
+        return size, piece, share
 
     def sample(self, texts: list[str], seeds: np.ndarray) -> list[np.ndarray]:
         """The piece ids drawn for each text."""

@@ -122,6 +122,18 @@ def test_pieces_are_drawn_by_weight():
     assert piece[0, 4, 3] < len(pieces.text) and isclose(drawn[1] / 20000, whole, abs_tol=0.02)
 
 
+def test_every_draw_finds_a_piece(texts):
+    """Draws are below 1, but those close to 1 are too rare to meet in a small text."""
+    with open(piece_sampling.default_model(), "rb") as f:
+        pieces = piece_sampling.Pieces(f.read())
+    words = sorted({" " + w for _, t in texts for w in (t or "").split() if len(w) < 20})
+    size, piece, share = pieces.lattice(words)
+    for end in range(1, int(size.max()) + 1):
+        own = np.flatnonzero(size >= end)
+        pick = (share[own, end] <= np.array([1 - 2.0 ** -53])).sum(1)
+        assert (pick < min(end, share.shape[2])).all() and (piece[own, end, pick] < len(pieces.text)).all()
+
+
 def test_language_model_beats_single_words(spark, docs, texts, empty):
     rng = np.random.default_rng(3)
     state, rows = 0, []
