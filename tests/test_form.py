@@ -95,6 +95,21 @@ def test_form_features_equal_brute_force(spark):
     assert not bad, bad[:5]
 
 
+def test_busy_racers_have_the_same_form_as_others(spark, monkeypatch):
+    results = spark.createDataFrame(_rows(), HISTORY_SCHEMA)
+    plain = form.stored_form(results).toPandas()
+    monkeypatch.setattr(form, "BUSY", 10)  # racer 1 alone has more rows
+    assert_rows_equal(form.stored_form(results).toPandas(), plain)
+
+
+def test_rows_move_once_for_all_scopes(spark):
+    """Racers of ordinary size take one exchange beside the one that drops repeated deliveries."""
+    hist = form.history_rows(spark.createDataFrame(_rows(), HISTORY_SCHEMA)).localCheckpoint()
+    found = form.form_features(hist, hist.select(*form.TARGET_COLUMNS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
 def test_card_rows_never_count_as_history(spark):
     rows = _rows()
     history = spark.createDataFrame(rows, HISTORY_SCHEMA)
