@@ -9,7 +9,7 @@ from laneform import tables
 from laneform.operators import cleaning
 
 
-@pytest.mark.parametrize("job", ["results"])
+@pytest.mark.parametrize("job", ["results", "payouts"])
 def test_tasks_grow_with_the_rows(spark, monkeypatch, job):
     monkeypatch.setattr(tables, "TASK_ROWS", 50)
     rows = spark.range(1000).select(F.format_string("20240101AAA%03d", F.col("id") % 500).alias("race_code"), F.lit(1).alias("lane"))
