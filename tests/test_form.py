@@ -184,3 +184,16 @@ def test_repaired_form_equals_form_computed_anew(spark, data_root):
     assert len(before & files()) == len({d for d in os.listdir(store) if d.startswith("race_month=")}) - len({k[0][:6] for k in kinds})
     now = files()
     assert jobs.repair_form_table(spark, folder, store).isEmpty() and files() == now
+
+
+def test_form_takes_other_columns_along(spark, monkeypatch):
+    """Columns of the targets come back beside their form, for busy racers too, without moving the form again."""
+    hist = form.history_rows(spark.createDataFrame(_rows(), HISTORY_SCHEMA)).localCheckpoint()
+    targets = hist.select("*", F.concat("race_code", F.lit("!")).alias("note"))
+    found = form.form_features(hist, targets, keep=["note", "finish_pos"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+    want = form.form_features(hist, targets).join(targets.select("race_code", "lane", "note", "finish_pos"), ["race_code", "lane"]).toPandas()
+    assert_rows_equal(found.toPandas(), want)
+    monkeypatch.setattr(form, "BUSY", 10)
+    assert_rows_equal(form.form_features(hist, targets, keep=["note", "finish_pos"]).toPandas(), want)
