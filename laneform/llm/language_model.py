@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneform.llm.batches import slices
-from laneform.tables import Scratch, read
+from laneform.tables import Scratch, free_shuffles, read
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -70,15 +70,29 @@ def _cuts(hashes: np.ndarray, parts: int) -> np.ndarray:
     return np.searchsorted((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers compressed byte by byte: the high bytes of small ones take no room."""
+    data = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kind: str) -> np.ndarray:
+    """What :func:`_pack` was given."""
+    data = pa.decompress(memoryview(packed)[8:], int.from_bytes(packed[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, len(data) // np.dtype(kind).itemsize).T).view(kind).ravel()
+
+
 def chunks(docs: DataFrame, buckets: int, size: int = 2_000_000) -> DataFrame:
     """One row for each chunk of documents and bucket of words.
 
-    words and runs: distinct words and how many contexts each has; contexts, taught
-    and seen: context, count in training texts and count by pair; docs: the document
-    of every occurrence, by pair. Bucket -1 holds the ids and lengths of the chunk.
+    words and runs: distinct words and how many contexts each has; contexts: the distinct
+    contexts; places, taught and seen: place of the context among these, count in training
+    texts and count by pair; docs: the document of every occurrence, by pair. All are packed,
+    because the pairs take most of the room that a job needs. A bucket below 0 holds the ids and lengths of a chunk.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        task = TaskContext.get().partitionId()
+        number = task << 32
         ids, held, words, counts = [], [], [], []
 
         def flush() -> pa.RecordBatch:
@@ -93,24 +107,24 @@ def chunks(docs: DataFrame, buckets: int, size: int = 2_000_000) -> DataFrame:
             seen = np.diff(np.r_[first, len(key)]).astype(np.uint32)
             dish, context = names[key[first] >> 32], names[key[first] & 0xFFFFFFFF]
             cut = _cuts(dish, buckets)
-            rows = [{"chunk": number, "bucket": -1, "docs": np.array([-1 if i is None else i for i in ids], "<i8").tobytes(),
+            rows = [{"chunk": number, "bucket": -1 - task, "docs": np.array([-1 if i is None else i for i in ids], "<i8").tobytes(),
                      "seen": count.astype("<u4").tobytes(), "taught": np.array(held, np.uint8).tobytes(),
                      "runs": np.array([i is None for i in ids], np.uint8).tobytes()}]
             for b, (i, j) in enumerate(zip(cut[:-1].tolist(), cut[1:].tolist(), strict=True)):
                 if i < j:
                     own = dish[i:j]
                     new = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-                    rows.append({"chunk": number, "bucket": b, "words": own[new].tobytes(),
-                                 "runs": np.diff(np.r_[new, len(own)]).astype("<u4").tobytes(),
-                                 "contexts": context[i:j].tobytes(),
-                                 "taught": taught[i:j].tobytes(), "seen": seen[i:j].tobytes(),
-                                 "docs": doc[first[i]:(first[j] if j < len(first) else len(doc))].astype(
-                                     "<u2" if len(count) < 1 << 16 else "<u4").tobytes()})
+                    place, known = pd.factorize(context[i:j], sort=True)
+                    rows.append({"chunk": number, "bucket": b, "words": _pack(own[new]),
+                                 "runs": _pack(np.diff(np.r_[new, len(own)]).astype("<u4")),
+                                 "contexts": _pack(known), "places": _pack(place.astype("<u4")),
+                                 "taught": _pack(taught[i:j]), "seen": _pack(seen[i:j]),
+                                 "docs": _pack(doc[first[i]:(first[j] if j < len(first) else len(doc))])})
             for x in (ids, held, words, counts):
                 x.clear()
             return pa.RecordBatch.from_pylist(rows, pa.schema(
                 [("chunk", pa.int64()), ("bucket", pa.int32()), *((c, pa.binary()) for c in (
-                    "words", "runs", "contexts", "taught", "seen", "docs"))]))
+                    "words", "runs", "contexts", "places", "taught", "seen", "docs"))]))
 
         for batch in slices(batches, "text"):
             word, count = tokens(batch.column("text").to_pylist())
@@ -125,7 +139,7 @@ def chunks(docs: DataFrame, buckets: int, size: int = 2_000_000) -> DataFrame:
         if ids:
             yield flush()
 
-    return docs.mapInArrow(run, "chunk long, bucket int, words binary, runs binary, contexts binary, taught binary, "
+    return docs.mapInArrow(run, "chunk long, bucket int, words binary, runs binary, contexts binary, places binary, taught binary, "
                                 "seen binary, docs binary")
 
 
@@ -200,12 +214,13 @@ class Dishes:
     """The distinct pairs of a bucket: places of word and context among the sorted ``names`` and ``contexts``, and training counts."""
 
     def __init__(self, rows: list[dict]):
-        own = np.concatenate([np.repeat(np.frombuffer(r["words"], "<u8"), np.frombuffer(r["runs"], "<u4")) for r in rows])
-        word, self.names = pd.factorize(own, sort=True)
-        context, self.contexts = pd.factorize(np.concatenate([np.frombuffer(r["contexts"], "<u8") for r in rows]), sort=True)
+        own = [np.repeat(_unpack(r["words"], "<u8"), _unpack(r["runs"], "<u4")) for r in rows]
+        self.sizes = [len(x) for x in own]
+        word, self.names = pd.factorize(np.concatenate(own), sort=True)
+        context, self.contexts = pd.factorize(np.concatenate([_unpack(r["contexts"], "<u8")[_unpack(r["places"], "<u4")] for r in rows]), sort=True)
         pair, self.at = np.unique(word << 32 | context, return_inverse=True)
         self.word, self.context = pair >> 32, pair & 0xFFFFFFFF
-        self.count = np.bincount(self.at, np.concatenate([np.frombuffer(r["taught"], "<u4") for r in rows])).astype(np.int64)
+        self.count = np.bincount(self.at, np.concatenate([_unpack(r["taught"], "<u4") for r in rows])).astype(np.int64)
         self.several = np.flatnonzero(self.count > 1)
         self.shared = np.unique(self.context[self.several])  # contexts whose tables can change here
 
@@ -223,11 +238,11 @@ STATE_SQL = "bucket int, part int, sweep int, contexts binary, values binary, ta
 def _state(bucket: int, sweep: int, dishes: Dishes, tables: np.ndarray, top: np.ndarray, kinds: np.ndarray, contexts: np.ndarray,
            values: np.ndarray, parts: int) -> pa.Table:
     """A bucket's state (part -1, with ``kinds``, the dishes of each shared restaurant) and, by part, ``values`` to be summed by context."""
-    rows = [{"bucket": bucket, "part": -1, "sweep": sweep, "values": kinds.astype("<i8").tobytes(), "tables": tables.astype("<u4").tobytes(),
-             "top": top.astype("<u4").tobytes(),
+    rows = [{"bucket": bucket, "part": -1, "sweep": sweep, "values": _pack(kinds.astype("<i8")), "tables": _pack(tables.astype("<u4")),
+             "top": _pack(top.astype("<u4")),
              "sums": [int(dishes.above(tables).sum()), int(top.sum()), int((top > 0).sum()), int(dishes.count.sum())]}]
     cut = _cuts(contexts, parts).tolist()
-    rows += [{"bucket": bucket, "part": p, "sweep": sweep, "contexts": contexts[i:j].tobytes(), "values": values[:, i:j].astype("<i8").tobytes()}
+    rows += [{"bucket": bucket, "part": p, "sweep": sweep, "contexts": _pack(contexts[i:j]), "values": _pack(values[:, i:j].astype("<i8").ravel())}
              for p, (i, j) in enumerate(zip(cut[:-1], cut[1:], strict=True)) if i < j]
     return pa.Table.from_pylist(rows, STATE)
 
@@ -239,16 +254,16 @@ def _totals(found: list[DataFrame], sweeps: list[int]) -> DataFrame:
 
     def add_up(table: pa.Table) -> pa.Table:
         rows = table.select(["bucket", "part", "sweep", "contexts", "values"]).to_pylist()
-        at, names = pd.factorize(np.concatenate([np.frombuffer(r["contexts"], "<u8") for r in rows]))
+        at, names = pd.factorize(np.concatenate([_unpack(r["contexts"], "<u8") for r in rows]))
         total, start, asked = np.zeros((height, len(names)), np.int64), 0, []
         for r in rows:
-            values = np.frombuffer(r["values"], "<i8").reshape(2 if r["sweep"] == 0 else 1, -1)
+            values = _unpack(r["values"], "<i8").reshape(2 if r["sweep"] == 0 else 1, -1)
             own = at[start:start + values.shape[1]]
             start += len(own)
             total[begin[r["sweep"]]:begin[r["sweep"]] + len(values), own] += values
             if r["sweep"] == sweeps[0]:
                 asked.append((r, own))
-        return pa.Table.from_pylist([{"bucket": r["bucket"], "part": r["part"], "sweep": r["sweep"], "values": total[:, own].tobytes()}
+        return pa.Table.from_pylist([{"bucket": r["bucket"], "part": r["part"], "sweep": r["sweep"], "values": _pack(total[:, own].ravel())}
                                      for r, own in asked], STATE)
 
     return reduce(DataFrame.unionAll, found).where("part >= 0").groupBy("part").applyInArrow(add_up, STATE_SQL)
@@ -257,7 +272,7 @@ def _totals(found: list[DataFrame], sweeps: list[int]) -> DataFrame:
 def _received(rows: list[dict], height: int) -> np.ndarray:
     """What :func:`_totals` sent to a bucket, by context."""
     parts = sorted((r for r in rows if r["part"] >= 0), key=lambda r: r["part"])
-    return np.concatenate([np.zeros((height, 0), np.int64), *(np.frombuffer(r["values"], "<i8").reshape(height, -1) for r in parts)], 1)
+    return np.concatenate([np.zeros((height, 0), np.int64), *(_unpack(r["values"], "<i8").reshape(height, -1) for r in parts)], 1)
 
 
 def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Model | None = None, sweeps: int = 4,
@@ -272,15 +287,15 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Mo
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, -(-size // bucket_bytes))
     scratch = Scratch(docs.sparkSession, "language_model")
-    cut = scratch.stage(chunks(rows, buckets), "chunks")
-    stats = cut.where("bucket >= 0").select("chunk", "bucket", "words", "runs", "contexts", "taught")
     # Only a plan that is not adaptive hands its partitioning on, which saves a shuffle of all pairs in every sweep.
     adaptive = docs.sparkSession.conf.get("spark.sql.adaptive.enabled")
     docs.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        stats = stats.repartition(buckets, "bucket").checkpoint()
+        cut = chunks(rows, buckets).repartition(buckets, "bucket").checkpoint()
     finally:
         docs.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
+    free_shuffles(docs.sparkSession)
+    stats = cut.where("bucket >= 0").select("chunk", "bucket", "words", "runs", "contexts", "places", "taught")
 
     def seat(rows: pa.Table) -> pa.Table:
         """The first state has one table for each dish."""
@@ -296,10 +311,10 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Mo
             if number == 1:
                 kinds = total = _received(got, 2)[1][dishes.shared]
             else:
-                kinds = np.frombuffer(old["values"], "<i8")
+                kinds = _unpack(old["values"], "<i8")
                 total = kinds + _received(got, 1)[0]
             place = np.searchsorted(dishes.shared, dishes.context[dishes.several])
-            tables, top = model.draw(dishes, np.frombuffer(old["tables"], "<u4"), np.frombuffer(old["top"], "<u4"), total[place], parent, number)
+            tables, top = model.draw(dishes, _unpack(old["tables"], "<u4"), _unpack(old["top"], "<u4"), total[place], parent, number)
             more = np.bincount(place, tables - 1, len(dishes.shared))[None]
             return _state(old["bucket"], number, dishes, tables, top, kinds, dishes.contexts[dishes.shared], more, buckets)
         return run
@@ -316,6 +331,7 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Mo
         parents.append(sums(states[-1]))
         if 1 < k <= burn_in + 1:
             scratch.remove(f"sweep{k - 1}")
+        free_shuffles(docs.sparkSession)
     kept = list(range(burn_in + 1, burn_in + sweeps + 1))
 
     def answer(table: pa.Table, back: pa.Table) -> pa.Table:
@@ -323,28 +339,26 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Mo
         dishes = Dishes(rows)
         customers, kinds, *more = _received(got, 2 + sweeps)
         state = {r["sweep"]: r for r in got if r["part"] < 0}
-        chance = sum(model.predict(dishes, np.frombuffer(state[k]["tables"], "<u4"), np.frombuffer(state[k]["top"], "<u4"), customers,
+        chance = sum(model.predict(dishes, _unpack(state[k]["tables"], "<u4"), _unpack(state[k]["top"], "<u4"), customers,
                                    kinds + x, parents[k]) for k, x in zip(kept, more, strict=True)) / sweeps
         known = np.bincount(dishes.word, dishes.count)[dishes.word].astype("<u4")
         log, start, out = np.log10(chance).astype("<f4"), 0, []
-        for r in rows:
-            own = dishes.at[start:start + len(r["contexts"]) // 8]
-            start += len(own)
-            out.append({"chunk": r["chunk"], "bucket": r["bucket"], "log": log[own].tobytes(), "known": known[own].tobytes()})
+        for r, size in zip(rows, dishes.sizes, strict=True):
+            own = dishes.at[start:start + size]
+            start += size
+            out.append({"chunk": r["chunk"], "bucket": r["bucket"], "log": log[own].tobytes(), "known": _pack(known[own])})
         return pa.Table.from_pylist(out, pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("log", pa.binary()), ("known", pa.binary())]))
 
     n, vocabulary = int(parents[0][3]), int(parents[0][2])
 
     def add_up(asked: pa.Table, answers: pa.Table) -> pa.Table:
         asked = {r["bucket"]: r for r in asked.to_pylist()}
-        own = asked.pop(-1)
+        own = asked.pop(min(asked))
         ids, lengths = np.frombuffer(own["docs"], "<i8"), np.frombuffer(own["seen"], "<u4").astype(np.int64)
         totals = np.zeros((3, len(ids)))
         for r in answers.to_pylist():
             ask = asked[r["bucket"]]
-            seen = np.frombuffer(ask["seen"], "<u4")
-            doc = np.frombuffer(ask["docs"], "<u2" if len(ids) < 1 << 16 else "<u4")
-            known = np.frombuffer(r["known"], "<u4")
+            seen, doc, known = _unpack(ask["seen"], "<u4"), _unpack(ask["docs"], "<u4"), _unpack(r["known"], "<u4")
             for k, value in enumerate((np.frombuffer(r["log"], "<f4"), np.log10((known + 1.0) / (n + vocabulary + 1)), known > 0)):
                 totals[k] += np.bincount(doc, np.repeat(value, seen), len(ids))
         return pa.table({

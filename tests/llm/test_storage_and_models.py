@@ -169,6 +169,18 @@ def test_each_previous_word_is_a_context_of_its_own(spark):
     assert sum(r.score for r in held) > -0.5 * sum(r.n_tokens for r in held)
 
 
+def test_word_pairs_take_few_bytes(spark):
+    """The pairs of a corpus are kept in a few bytes each, and come back unchanged."""
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(f"w{int(w)}" for w in rng.integers(0, 500, 400))) for i in range(200)]
+    found = language_model.chunks(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 2).where("bucket >= 0").collect()
+    pairs = sum(int(language_model._unpack(r.runs, "<u4").sum()) for r in found)
+    assert pairs == len({p for _, t in rows for p in zip(["\n", *t.split()], [*t.split(), "\n"], strict=True)})
+    assert sum(len(x) for r in found for x in (r.words, r.runs, r.contexts, r.places, r.taught)) < 4 * pairs
+    numbers = np.array([0, 1, 2**40, 7], "<u8")
+    assert (language_model._unpack(language_model._pack(numbers), "<u8") == numbers).all()
+
+
 def test_table_counts_follow_their_distribution():
     seating, rng = language_model.Seating(0.5), np.random.default_rng(1)
     # Two customers share a table with weight 1 - 0.5 against the weight of a new one.
