@@ -197,3 +197,16 @@ def test_form_takes_other_columns_along(spark, monkeypatch):
     assert_rows_equal(found.toPandas(), want)
     monkeypatch.setattr(form, "BUSY", 10)
     assert_rows_equal(form.form_features(hist, targets, keep=["note", "finish_pos"]).toPandas(), want)
+
+
+def test_history_rows_can_be_targets_without_a_second_copy(spark, monkeypatch):
+    """A condition marks history rows as targets; their form equals that of the same rows given apart, for busy racers too."""
+    hist = form.history_rows(spark.createDataFrame(_rows(), HISTORY_SCHEMA)).localCheckpoint()
+    marked = F.col("lane") != 2
+    want = form.form_features(hist, hist.where(marked).select(*form.TARGET_COLUMNS)).toPandas()
+    found = form.form_features(hist, marked)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Union" not in plan
+    assert_rows_equal(found.toPandas(), want)
+    monkeypatch.setattr(form, "BUSY", 3)  # twelve rows in five stretches
+    assert_rows_equal(form.form_features(hist, marked).toPandas(), want)
