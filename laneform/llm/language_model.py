@@ -9,7 +9,8 @@ scores average the predictive probabilities over the sweeps after a burn-in.
 
 Words are spread over buckets by hash. Each chunk of documents sends a bucket only
 its distinct (word, context) pairs with their counts and gets their probabilities
-back, so a word that makes up a third of the corpus weighs no more than others.
+back, so a word that makes up a third of the corpus weighs no more than others. The
+bucket keeps each pair once, whatever the number of chunks that have it.
 The customers and tables of each restaurant are summed over the buckets in Spark,
 by parts of the contexts' hashes, and sent back to the buckets that serve it. Only
 four sums of the parent pass through the driver.
@@ -96,9 +97,10 @@ def chunks(docs: DataFrame, buckets: int, size: int = 2_000_000) -> DataFrame:
         ids, held, words, counts = [], [], [], []
 
         def flush() -> pa.RecordBatch:
-            word, count = np.concatenate(words), np.concatenate(counts)
+            count = np.concatenate(counts)
             doc = np.repeat(np.arange(len(count), dtype=np.uint32), count)
-            code, names = pd.factorize(word, sort=True)
+            code, names = pd.factorize(np.concatenate(words), sort=True)
+            words.clear()
             key = code << 32 | np.r_[np.searchsorted(names, END), code[:-1]]
             order = np.argsort(key, kind="stable")
             key, doc = key[order], doc[order]
@@ -120,7 +122,7 @@ def chunks(docs: DataFrame, buckets: int, size: int = 2_000_000) -> DataFrame:
                                  "contexts": _pack(known), "places": _pack(place.astype("<u4")),
                                  "taught": _pack(taught[i:j]), "seen": _pack(seen[i:j]),
                                  "docs": _pack(doc[first[i]:(first[j] if j < len(first) else len(doc))])})
-            for x in (ids, held, words, counts):
+            for x in (ids, held, counts):
                 x.clear()
             return pa.RecordBatch.from_pylist(rows, pa.schema(
                 [("chunk", pa.int64()), ("bucket", pa.int32()), *((c, pa.binary()) for c in (
@@ -210,17 +212,36 @@ class Model:
         return (dishes.count - self.discount * own + back) / (self.strength + customers[dishes.context])
 
 
+def _gathered(table: pa.Table) -> pa.Table:
+    """The rows of :func:`chunks` for one bucket, with its distinct pairs in a row of their own (chunk -1).
+
+    That row has words, contexts and the places of contexts as gaps to the one before. In the other rows ``places`` says which pairs a chunk has.
+    """
+    rows = table.to_pylist()
+    if rows[0]["bucket"] < 0:
+        return table
+    own = [np.repeat(_unpack(r["words"], "<u8"), _unpack(r["runs"], "<u4")) for r in rows]
+    ends = np.cumsum([len(x) for x in own])
+    word, names = pd.factorize(np.concatenate(own), sort=True)
+    context, contexts = pd.factorize(np.concatenate([_unpack(r["contexts"], "<u8")[_unpack(r["places"], "<u4")] for r in rows]), sort=True)
+    pair, at = np.unique(word << 32 | context, return_inverse=True)
+    count = np.bincount(at, np.concatenate([_unpack(r["taught"], "<u4") for r in rows]))
+    found = [{"chunk": -1, "bucket": rows[0]["bucket"], "words": _pack(np.diff(names, prepend=np.uint64(0))),
+              "runs": _pack(np.bincount(pair >> 32).astype("<u4")), "contexts": _pack(np.diff(contexts, prepend=np.uint64(0))),
+              "places": _pack(np.diff(pair & 0xFFFFFFFF, prepend=0).astype("<i4")), "taught": _pack(count.astype("<i8"))}]
+    found += [{"chunk": r["chunk"], "bucket": r["bucket"], "places": _pack(np.diff(x, prepend=0).astype("<u4")), "seen": r["seen"], "docs": r["docs"]}
+              for r, x in zip(rows, np.split(at, ends[:-1]), strict=True)]
+    return pa.Table.from_pylist(found, table.schema)
+
+
 class Dishes:
     """The distinct pairs of a bucket: places of word and context among the sorted ``names`` and ``contexts``, and training counts."""
 
-    def __init__(self, rows: list[dict]):
-        own = [np.repeat(_unpack(r["words"], "<u8"), _unpack(r["runs"], "<u4")) for r in rows]
-        self.sizes = [len(x) for x in own]
-        word, self.names = pd.factorize(np.concatenate(own), sort=True)
-        context, self.contexts = pd.factorize(np.concatenate([_unpack(r["contexts"], "<u8")[_unpack(r["places"], "<u4")] for r in rows]), sort=True)
-        pair, self.at = np.unique(word << 32 | context, return_inverse=True)
-        self.word, self.context = pair >> 32, pair & 0xFFFFFFFF
-        self.count = np.bincount(self.at, np.concatenate([_unpack(r["taught"], "<u4") for r in rows])).astype(np.int64)
+    def __init__(self, row: dict):
+        self.names, self.contexts = (np.cumsum(_unpack(row[c], "<u8")) for c in ("words", "contexts"))
+        self.word = np.repeat(np.arange(len(self.names)), _unpack(row["runs"], "<u4"))
+        self.context = np.cumsum(_unpack(row["places"], "<i4"), dtype=np.int64)
+        self.count = _unpack(row["taught"], "<i8")
         self.several = np.flatnonzero(self.count > 1)
         self.shared = np.unique(self.context[self.several])  # contexts whose tables can change here
 
@@ -287,26 +308,22 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Mo
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, -(-size // bucket_bytes))
     scratch = Scratch(docs.sparkSession, "language_model")
-    # Only a plan that is not adaptive hands its partitioning on, which saves a shuffle of all pairs in every sweep.
-    adaptive = docs.sparkSession.conf.get("spark.sql.adaptive.enabled")
-    docs.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        cut = chunks(rows, buckets).repartition(buckets, "bucket").checkpoint()
-    finally:
-        docs.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
+    cut = chunks(rows, buckets)
+    cut = scratch.stage(cut.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_gathered, cut.schema), "pairs")
     free_shuffles(docs.sparkSession)
-    stats = cut.where("bucket >= 0").select("chunk", "bucket", "words", "runs", "contexts", "places", "taught")
+    known = cut.where("bucket >= 0").select("chunk", "bucket", "words", "runs", "contexts", "places", "taught").repartition(buckets, "bucket")
+    stats = known.where("chunk < 0")
 
     def seat(rows: pa.Table) -> pa.Table:
         """The first state has one table for each dish."""
-        dishes = Dishes(rows.to_pylist())
+        dishes = Dishes(rows.to_pylist()[0])
         tables = np.ones(len(dishes.several), np.int64)
         values = np.stack([np.bincount(dishes.context, x, len(dishes.contexts)) for x in (dishes.count, dishes.count > 0)])
         return _state(rows["bucket"][0].as_py(), 0, dishes, tables, np.minimum(dishes.above(tables), 1), np.zeros(0), dishes.contexts, values, buckets)
 
     def sweep(number: int, parent: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
         def run(rows: pa.Table, back: pa.Table) -> pa.Table:
-            dishes, got = Dishes(rows.to_pylist()), back.to_pylist()
+            dishes, got = Dishes(rows.to_pylist()[0]), back.to_pylist()
             old = next(r for r in got if r["part"] < 0)
             if number == 1:
                 kinds = total = _received(got, 2)[1][dishes.shared]
@@ -335,18 +352,17 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Mo
     kept = list(range(burn_in + 1, burn_in + sweeps + 1))
 
     def answer(table: pa.Table, back: pa.Table) -> pa.Table:
-        rows, got = table.to_pylist(), back.to_pylist()
-        dishes = Dishes(rows)
+        rows, got = sorted(table.to_pylist(), key=lambda r: r["chunk"]), back.to_pylist()
+        dishes = Dishes(rows[0])
         customers, kinds, *more = _received(got, 2 + sweeps)
         state = {r["sweep"]: r for r in got if r["part"] < 0}
         chance = sum(model.predict(dishes, _unpack(state[k]["tables"], "<u4"), _unpack(state[k]["top"], "<u4"), customers,
                                    kinds + x, parents[k]) for k, x in zip(kept, more, strict=True)) / sweeps
-        known = np.bincount(dishes.word, dishes.count)[dishes.word].astype("<u4")
-        log, start, out = np.log10(chance).astype("<f4"), 0, []
-        for r, size in zip(rows, dishes.sizes, strict=True):
-            own = dishes.at[start:start + size]
-            start += size
-            out.append({"chunk": r["chunk"], "bucket": r["bucket"], "log": log[own].tobytes(), "known": _pack(known[own])})
+        uses = np.bincount(dishes.word, dishes.count)[dishes.word].astype("<i8")
+        log, out = np.log10(chance).astype("<f4"), []
+        for r in rows[1:]:
+            own = np.cumsum(_unpack(r["places"], "<u4"))
+            out.append({"chunk": r["chunk"], "bucket": r["bucket"], "log": _pack(log[own]), "known": _pack(uses[own])})
         return pa.Table.from_pylist(out, pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("log", pa.binary()), ("known", pa.binary())]))
 
     n, vocabulary = int(parents[0][3]), int(parents[0][2])
@@ -358,8 +374,8 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Mo
         totals = np.zeros((3, len(ids)))
         for r in answers.to_pylist():
             ask = asked[r["bucket"]]
-            seen, doc, known = _unpack(ask["seen"], "<u4"), _unpack(ask["docs"], "<u4"), _unpack(r["known"], "<u4")
-            for k, value in enumerate((np.frombuffer(r["log"], "<f4"), np.log10((known + 1.0) / (n + vocabulary + 1)), known > 0)):
+            seen, doc, known = _unpack(ask["seen"], "<u4"), _unpack(ask["docs"], "<u4"), _unpack(r["known"], "<i8")
+            for k, value in enumerate((_unpack(r["log"], "<f4"), np.log10((known + 1.0) / (n + vocabulary + 1)), known > 0)):
                 totals[k] += np.bincount(doc, np.repeat(value, seen), len(ids))
         return pa.table({
             "doc_id": pa.array(ids, mask=np.frombuffer(own["runs"], np.uint8).astype(bool)),
@@ -368,10 +384,15 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", model: Mo
             "score": totals[0], "perplexity": 10 ** (-totals[0] / lengths)})
 
     back = _totals([states[0], *(states[k] for k in kept)], [0, *kept])
-    back = reduce(DataFrame.unionAll, (states[k].where("part < 0") for k in kept), back)
-    answers = stats.groupBy("bucket").cogroup(back.groupBy("bucket")).applyInArrow(
-        answer, "chunk long, bucket int, log binary, known binary")
-    asked = cut.select("chunk", "bucket", "seen", "docs", F.when(F.col("bucket") < 0, F.col("taught")).alias("taught"),
+    back = scratch.stage(reduce(DataFrame.unionAll, (states[k].where("part < 0") for k in kept), back), "totals")
+    for k in (0, *kept):
+        scratch.remove(f"sweep{k}")
+    free_shuffles(docs.sparkSession)
+    answers = scratch.stage(known.groupBy("bucket").cogroup(back.groupBy("bucket")).applyInArrow(
+        answer, "chunk long, bucket int, log binary, known binary"), "answers")
+    scratch.remove("totals")
+    free_shuffles(docs.sparkSession)
+    asked = cut.where("chunk >= 0").select("chunk", "bucket", "seen", "docs", F.when(F.col("bucket") < 0, F.col("taught")).alias("taught"),
                        F.when(F.col("bucket") < 0, F.col("runs")).alias("runs"))
     return asked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "

@@ -181,6 +181,19 @@ def test_word_pairs_take_few_bytes(spark):
     assert (language_model._unpack(language_model._pack(numbers), "<u8") == numbers).all()
 
 
+def test_word_pairs_are_kept_once_for_all_chunks(spark):
+    """A pair that many chunks of documents have is stored once, and each chunk finds its own pairs again."""
+    texts = ["a b c a b", "b c d", "a b c a b"]
+    found = language_model.chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), 1, size=1)
+    rows = found.union(found.selectExpr("chunk + 1000", *found.columns[1:])).where("bucket = 0").toArrow()
+    before = [np.repeat(language_model._unpack(r["words"], "<u8"), language_model._unpack(r["runs"], "<u4")) for r in rows.to_pylist()]
+    pairs, *chunks = language_model._gathered(rows).to_pylist()
+    dishes = language_model.Dishes(pairs)
+    assert len(dishes.count) == len({p for t in texts for p in zip(["\n", *t.split()], [*t.split(), "\n"], strict=True)})
+    for words, r in zip(before, chunks, strict=True):
+        assert (dishes.names[dishes.word[np.cumsum(language_model._unpack(r["places"], "<u4"))]] == words).all()
+
+
 def test_table_counts_follow_their_distribution():
     seating, rng = language_model.Seating(0.5), np.random.default_rng(1)
     # Two customers share a table with weight 1 - 0.5 against the weight of a new one.
